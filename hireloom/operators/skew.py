@@ -1,0 +1,132 @@
+"""Building blocks that stay balanced when one key holds a large share of all rows."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from hireloom.errors import InputError
+from hireloom.sources import files
+from hireloom.sources.scratch import materialize, scratch_path
+
+# The largest stored size of a lookup table that is broadcast whole.
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# The most keys that are broadcast from a larger one.
+MAX_HOT_KEYS = 50_000
+# The most copies of one row that a task makes in one go.
+COPY_BLOCK = 10_000
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a table of settings or classes, and fail if it is too large to be one."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise InputError(f"There are more than {limit:,} {what}")
+    return collected
+
+
+def _keep_one(
+    rows: DataFrame, key: str, order_by: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    position = F.struct(*order_by)
+    return rows.groupBy(key).agg(
+        *(pick(name, position).alias(name) for name in rows.columns if name != key)
+    )
+
+
+def keep_first(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The first row of each key. Rows that tie in ``order_by`` must be copies of each other.
+
+    Every task reduces its rows before the shuffle, so a hot key sends one row per task, and
+    columns that the caller does not use are never read.
+    """
+    return _keep_one(rows, key, order_by, F.min_by)
+
+
+def keep_last(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The last row of each key; see :func:`keep_first`."""
+    return _keep_one(rows, key, order_by, F.max_by)
+
+
+class Lookup:
+    """A table with one row per key, stored for joining to rows whose keys are skewed.
+
+    A small table is broadcast. Of a large one only the hot keys are, and the other rows meet it in
+    a shuffle. ``weight`` names the column that says how many rows carry each key. A key is hot when
+    it has at least ``1 / MAX_HOT_KEYS`` of the total weight, which bounds both the broadcast and
+    the largest key left in the shuffle.
+    """
+
+    def __init__(self, table: DataFrame, key: str, weight: str):
+        path = scratch_path(table.sparkSession, "lookup")
+        self.table = materialize(table, path)
+        self._key = key
+        self._hot = None
+        if files.size_in_bytes(table.sparkSession, path) > MAX_BROADCAST_BYTES:
+            total = self.table.agg(F.sum(weight)).scalar()
+            self._hot = materialize(self.table.where(F.col(weight) >= total / MAX_HOT_KEYS))
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, with the table's columns added."""
+        if self._hot is None:
+            return rows.join(F.broadcast(self.table), self._key)
+        hot_rows = rows.join(F.broadcast(self._hot), self._key)
+        other_rows = rows.join(F.broadcast(self._hot.select(self._key)), self._key, "left_anti")
+        return hot_rows.unionByName(other_rows.join(self.table, self._key))
+
+
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, replacing that column by ``copy``, numbered from 1.
+
+    This undoes the counting of identical rows. A large count is first cut into blocks that are
+    spread over the cluster.
+    """
+    blocks = rows.withColumn(
+        "block", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPY_BLOCK)))
+    )
+    last = F.least("copies", F.col("block") + (COPY_BLOCK - 1))
+    return (
+        blocks.repartition(*blocks.columns)
+        .withColumn("copy", F.explode(F.sequence("block", last)))
+        .drop("block", "copies")
+    )
+
+
+def range_buckets(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Add ``bucket``, which cuts the sorted rows into ranges of about equal size.
+
+    A window over a key and its bucket fits one task even if the key does not. The input is stored
+    first because choosing the ranges reads it twice, and the output so that they are chosen once.
+    """
+    ranges = materialize(rows).repartitionByRange(*order_by)
+    return materialize(ranges.withColumn("bucket", F.spark_partition_id()))
+
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Add the weight of the group's rows ``before`` each row, and the group's ``total`` weight.
+
+    ``rows`` needs a column ``bucket`` that never falls along ``order_by``, such as that of
+    :func:`range_buckets`. Each bucket is summed up on its own and shifted by the buckets before it,
+    so no group is sorted in one task. The group columns must not be null.
+    """
+    cell = [*group, "bucket"]
+    earlier = (Window.unboundedPreceding, -1)
+    all_buckets = Window.partitionBy(*group)
+    earlier_buckets = all_buckets.orderBy("bucket").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*cell).orderBy(*order_by).rowsBetween(*earlier)
+    offsets = (
+        rows.groupBy(*cell)
+        .agg(F.sum(weight).alias("subtotal"))
+        .select(
+            *cell,
+            F.zeroifnull(F.sum("subtotal").over(earlier_buckets)).alias("offset"),
+            F.sum("subtotal").over(all_buckets).alias("total"),
+        )
+    )
+    return (
+        rows.join(offsets, cell)
+        .withColumn("before", F.col("offset") + F.zeroifnull(F.sum(weight).over(earlier_rows)))
+        .drop("bucket", "offset")
+    )

@@ -1,0 +1,41 @@
+"""Scratch space on the cluster's shared storage, for intermediate results."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hireloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``.
+
+    All paths of one Spark application share a parent folder, which can be dropped once the
+    application has ended. Only a local session falls back to a temporary folder.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/hireloom-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once into a new Parquet table, by default in scratch space, and read it.
+
+    This cuts the lineage in a way that survives lost executors, and gives later steps column
+    pruning and a true size to plan their joins with.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
