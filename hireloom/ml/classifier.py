@@ -7,16 +7,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.errors import IncompleteOutputError, InputError
 from hireloom.ml.features import TfidfModel, cached_for_fitting
+from hireloom.ml.regression import (
+    MAX_ITERATIONS,
+    TOLERANCE,
+    class_coefficients,
+    fit_logistic_regression,
+)
 from hireloom.operators.labeling import SEED, view_text
 from hireloom.operators.splitting import assign_folds, balanced_weights, class_sizes
 from hireloom.sources import files
@@ -24,9 +29,6 @@ from hireloom.sources.scratch import materialize
 from hireloom.sources.sheets import LABEL
 from hireloom.sources.tables import local_table
 
-MAX_ITERATIONS = 2000
-TOLERANCE = 1e-6
-
 _SETTINGS_FILE = "settings.json"
 
 
@@ -53,11 +55,7 @@ class RoleClassifier:
         max_iterations: int = MAX_ITERATIONS,
         tolerance: float = TOLERANCE,
     ) -> "RoleClassifier":
-        """Learn vocabulary, class weights and coefficients from stored examples.
-
-        The fit minimizes the class-weighted sum of log losses plus half the squared coefficients.
-        Spark averages the loss instead of summing it, hence a penalty of one over the row count.
-        """
+        """Learn vocabulary, class weights and coefficients from stored examples."""
         sizes = class_sizes(examples)
         total = sum(sizes.values())
         tfidf = TfidfModel.fit(examples, view_text(), stop_words, total)
@@ -71,16 +69,9 @@ class RoleClassifier:
             .withColumn("weight", F.col("weight") * F.col("copies"))
             .select("posting_id", "label", "weight", "features")
         )
-        regression = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / total,
-            standardization=False,
-            maxIter=max_iterations,
-            tol=tolerance,
-            maxBlockSizeInMB=16.0,
-        )
         with cached_for_fitting(rows, total, "posting_id", "label") as cached:
-            return cls(list(sizes), tfidf, regression.fit(cached))
+            regression = fit_logistic_regression(cached, total, max_iterations, tolerance)
+        return cls(list(sizes), tfidf, regression)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Create or replace the stored model, with its vocabulary, stop words and classes."""
@@ -124,11 +115,8 @@ class RoleClassifier:
     def top_terms(self, spark: SparkSession, limit: int = 20) -> DataFrame:
         """Per class, the terms with the largest coefficients, numbered by ``place``."""
         terms = self.tfidf.vocabulary
-        coefficients = self.regression.coefficientMatrix.toArray()
-        if len(self.classes) == 2:
-            coefficients = np.vstack([-coefficients, coefficients])
         rows = []
-        for label, values in zip(self.classes, coefficients, strict=True):
+        for label, values in zip(self.classes, class_coefficients(self.regression), strict=True):
             best = heapq.nsmallest(limit, zip((-values).tolist(), terms, strict=True))
             rows += [(label, place, term, -value) for place, (value, term) in enumerate(best, 1)]
         return local_table(

@@ -99,7 +99,8 @@ def extract_skills(
     ``keep`` names further columns of the postings to carry along, which saves joining them back.
     """
     matcher = SkillMatcher(taxonomy)
-    return matcher.mentions(matcher.tag(postings), ("job_id", *keep))
+    mentions = matcher.mentions(matcher.tag(postings), ("job_id", *keep))
+    return mentions.select("job_id", "skill", "category", *keep)
 
 
 def skill_mentions(

@@ -25,6 +25,16 @@ POSITION_COLUMNS = ("file_id", "file", "record_no", "row_no")
 SCRAPE_COLUMNS = ("scrape_id", "scraped_at", "received_at")
 SCRAPE_ORDER = ("scraped_at", "scrape_id")
 
+STAGED_SCHEMA = (
+    "job_id string, title string, company string, location string, rating double, "
+    "posted_date date, posted_date_raw string, salary_raw string, job_link string, "
+    "description_short string, description_full string, role_family string"
+)
+STAGED_SCRAPE_SCHEMA = (
+    f"{STAGED_SCHEMA}, "
+    "scrape_id bigint, scraped_at timestamp, received_at timestamp, scrape_date date"
+)
+
 
 def clean_text_columns(records: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Even out the spacing of text columns and replace their nulls by ``''``."""

@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from hireloom.operators.listings import latest_states, listing_states
 from hireloom.operators.skew import keep_first, keep_last
 from hireloom.operators.skills import SkillMatcher
-from hireloom.operators.staging import SCRAPE_ORDER
+from hireloom.operators.staging import SCRAPE_ORDER, STAGED_SCHEMA
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS
 from hireloom.sources.versioned import KeyedTable
 
 # The staging table plus the scrape that each posting came from, which is null for the snapshot.
-POSTING_SCHEMA = (
-    "job_id string, title string, company string, location string, rating double, "
-    "posted_date date, posted_date_raw string, salary_raw string, job_link string, "
-    "description_short string, description_full string, role_family string, "
-    "scrape_id bigint, scraped_at timestamp"
-)
+POSTING_SCHEMA = f"{STAGED_SCHEMA}, scrape_id bigint, scraped_at timestamp"
 JOB_SKILLS_SCHEMA = "job_id string, skill string, category string"
 LISTING_SCHEMA = (
     "job_link string, scrape_id bigint, title string, company string, location string, "

@@ -17,7 +17,7 @@ def stage_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every scrape, staged against its own day, in a table divided by day."""
     warehouse = Warehouse.in_scratch(spark)
     build.stage_scrapes(warehouse, Inputs(spark, data_dir).table(SCRAPES))
-    return warehouse.read(STAGED_SCRAPES).select(
+    return warehouse.read(STAGED_SCRAPES, staging.STAGED_SCRAPE_SCHEMA).select(
         "scrape_id",
         "scrape_date",
         "job_id",

@@ -1,4 +1,4 @@
 -- uses: scrapes, taxonomy_table
 SELECT scrape_id, skill, category
-FROM scrapes JOIN taxonomy_table ON contains(text, skill)
-  AND regexp_matches(text, '(^|[^a-z0-9])' || regexp_escape(skill) || '([^a-z0-9]|$)')
+FROM scrapes JOIN taxonomy_table ON CASE WHEN contains(text, skill)
+  THEN regexp_matches(text, '(^|[^a-z0-9])' || regexp_escape(skill) || '([^a-z0-9]|$)') END

@@ -24,11 +24,11 @@ PREDICTIONS = "pred_role_family"
 LISTING_SKETCHES = "daily_listing_sketches"
 
 
-def scan_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Read a stored table, whole or by column; a half-written table is refused."""
+def scan_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a stored table, with its own schema or a declared one; a half-written one is refused."""
     if not files.is_complete(spark, path):
         raise IncompleteOutputError(f"No complete table at {path}; run the job that writes it")
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.load(path, "parquet", schema)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
@@ -66,9 +66,9 @@ class Warehouse:
         """Where the table, sheet or model of this name is kept."""
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The stored table of this name."""
-        return scan_table(self.spark, self.path(name))
+        return scan_table(self.spark, self.path(name), schema)
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Create or wholly replace the table of this name, and report the rows written."""
