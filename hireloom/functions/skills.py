@@ -23,7 +23,7 @@ def _literal(text: str) -> str:
 
 
 def _prefix_tree(texts: Sequence[str]) -> str:
-    """A pattern for sorted, distinct texts that tests shared prefixes once and prefers the longest."""
+    """A pattern for sorted, distinct texts that tests each prefix once and prefers the longest."""
     stem = commonprefix(texts)
     if len(texts) == 1:
         return _literal(stem)
@@ -69,8 +69,8 @@ def tokens(text: Column) -> Column:
 
 def anchor_token(skill: Column) -> Column:
     """The skill's longest token: a text can only have the skill if it has this token."""
-    by_length = F.transform(tokens(skill), lambda token: F.struct(F.length(token), token.alias("t")))
-    return F.array_max(by_length)["t"]
+    by_length = F.transform(tokens(skill), lambda t: F.struct(F.length(t), t.alias("token")))
+    return F.array_max(by_length)["token"]
 
 
 def has_skill(text: Column, skill: Column) -> Column:

@@ -11,7 +11,7 @@ WHITE_SPACE = (
     "           "
     "    　"
 )
-_WHITE_SPACE_RUN = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
+_WHITE_SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 # A word is a maximal run of at least two letters, numbers or underscores, in any script.
 _WORD = r"[\p{L}\p{N}_]{2,}"
@@ -24,7 +24,7 @@ def text_or_empty(column: str) -> Column:
 
 def clean_text(column: str) -> Column:
     """Null becomes ``''``, each run of white space becomes one space, and the ends are trimmed."""
-    return F.trim(F.regexp_replace(text_or_empty(column), _WHITE_SPACE_RUN, " "))
+    return F.trim(F.regexp_replace(text_or_empty(column), f"[{_WHITE_SPACE_CLASS}]+", " "))
 
 
 def strip_text(text: Column | str) -> Column:
@@ -32,6 +32,11 @@ def strip_text(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(column: str) -> Column:
+    """Whether anything would be left after cleaning; much cheaper than cleaning a long text."""
+    return F.col(column).rlike(f"[^{_WHITE_SPACE_CLASS}]")
+
+
 def null_if_empty(text: Column | str) -> Column:
     """Null in place of ``''``, so that aggregates skip values that were never filled in."""
     return F.nullif(text, F.lit(""))
@@ -58,5 +63,6 @@ def words(text: Column | str, stop_words: Collection[str]) -> Column:
 def words_and_pairs(word_column: str) -> Column:
     """The words of an array column, followed by every two neighbours joined by one space."""
     followers = F.slice(word_column, 2, F.size(word_column))
-    pairs = F.transform(followers, lambda word, i: F.concat_ws(" ", F.get(word_column, i), word))
+    space = F.lit(" ")
+    pairs = F.transform(followers, lambda word, i: F.concat(F.get(word_column, i), space, word))
     return F.concat(word_column, pairs)

@@ -23,6 +23,7 @@ from hireloom.ml.regression import (
     fit_logistic_regression,
 )
 from hireloom.operators.labeling import SEED, view_text
+from hireloom.operators.skew import use_all_cores
 from hireloom.operators.splitting import assign_folds, balanced_weights, class_sizes
 from hireloom.sources import files
 from hireloom.sources.scratch import materialize
@@ -69,7 +70,7 @@ class RoleClassifier:
             .withColumn("weight", F.col("weight") * F.col("copies"))
             .select("posting_id", "label", "weight", "features")
         )
-        with cached_for_fitting(rows, total, "posting_id", "label") as cached:
+        with cached_for_fitting(rows, total, ["posting_id", "label"]) as cached:
             regression = fit_logistic_regression(cached, total, max_iterations, tolerance)
         return cls(list(sizes), tfidf, regression)
 
@@ -133,7 +134,7 @@ def cross_validate(
     label worth a second look. The folds are fitted side by side.
     """
     require_several_classes(class_sizes(examples))
-    dealt = materialize(assign_folds(examples, folds, seed))
+    dealt = use_all_cores(materialize(assign_folds(examples, folds, seed)), "posting_id")
 
     @inheritable_thread_target(examples.sparkSession)
     def score_fold(fold: int) -> DataFrame:

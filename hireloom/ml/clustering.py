@@ -68,7 +68,7 @@ def cluster_unmatched_postings(
     count = vectors.count()
     if not count:
         return unclustered
-    with cached_for_fitting(vectors, count, "job_id") as cached:
+    with cached_for_fitting(vectors, count, ["job_id"]) as cached:
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(cached)
     assigned = materialize(model.transform(vectors))
     return titles.join(_distances_to_means(assigned), "job_id", "left")

@@ -1,7 +1,6 @@
 """TF-IDF vectors for the models."""
 
 import logging
-import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,9 +20,6 @@ log = logging.getLogger(__name__)
 # The most features a model has. Its vocabulary and coefficients are sent to every task.
 MAX_FEATURES = 2_000_000
 
-# An iterative fit sends one gradient per partition and pass, so tiny partitions only cost time.
-_ROWS_PER_FIT_PARTITION = 5_000
-
 
 class EmptyVocabularyError(InputError):
     """No term is both common and rare enough to learn from."""
@@ -36,12 +32,17 @@ def term_counter(spark: SparkSession, terms: Sequence[str], output: str) -> Coun
 
 
 @contextmanager
-def cached_for_fitting(rows: DataFrame, count: int, *identity: str) -> Iterator[DataFrame]:
-    """Cache ``count`` rows for an iterative fit, in an order that does not depend on the input's."""
+def cached_for_fitting(
+    rows: DataFrame, count: int, identity: Sequence[str], min_rows: int = 5_000
+) -> Iterator[DataFrame]:
+    """Cache ``count`` rows for an iterative fit, in an order that does not depend on the input's.
+
+    Every partition sends a model-sized update in every pass, so each gets at least ``min_rows``.
+    """
     spark = rows.sparkSession
     shuffle_width = spark.conf.get("spark.sql.shuffle.partitions")
     most = max(spark.sparkContext.defaultParallelism, int(shuffle_width))
-    partitions = min(max(math.ceil(count / _ROWS_PER_FIT_PARTITION), 1), most)
+    partitions = min(max(count // min_rows, 1), most)
     cached = rows.repartition(partitions, *identity).sortWithinPartitions(*identity).persist()
     try:
         yield cached

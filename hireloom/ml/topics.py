@@ -19,7 +19,7 @@ MODEL_WORDS = 20_000
 BOILERPLATE_SHARE = 0.3
 
 _MINI_BATCHES = 30
-_MINI_BATCH_ROWS = 2_000
+_MINI_BATCH_ROWS = 500
 
 
 def description_topics(
@@ -56,22 +56,18 @@ def description_topics(
     allocation = LDA(
         k=topics, seed=seed, maxIter=_MINI_BATCHES, subsamplingRate=batch_share, learningOffset=1.0
     )
-    with cached_for_fitting(vectors, count, "job_id") as cached:
+    with cached_for_fitting(vectors, count, ["job_id"], min_rows=250) as cached:
         model = allocation.fit(cached)
     vocabulary = counter.vocabulary
     names = [
         ", ".join(vocabulary[index] for index in topic.termIndices)
         for topic in model.describeTopics(words_shown).orderBy("topic").take(topics)
     ]
-    shares = vector_to_array("topicDistribution")
+    mix = F.when(F.array_max("shares") > 0, F.col("shares"))
     return (
         model.transform(vectors)
-        .select("job_id", shares.alias("shares"))
-        .select(
-            "job_id",
-            F.posexplode_outer(F.when(F.array_max("shares") > 0, F.col("shares"))).alias(
-                "topic", "share"
-            ),
-        )
-        .select("job_id", "topic", F.get(F.lit(names), F.col("topic")).alias("topic_words"), "share")
+        .withColumn("shares", vector_to_array("topicDistribution"))
+        .select("job_id", F.posexplode_outer(mix).alias("topic", "share"))
+        .withColumn("topic_words", F.get(F.lit(names), F.col("topic")))
+        .select("job_id", "topic", "topic_words", "share")
     )

@@ -54,7 +54,7 @@ def date_bounds(postings: DataFrame) -> DataFrame:
 
 
 def view_options(views: DataFrame, postings: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per ``filter_id``, the roles and dates of all postings and the skills of the view's mentions."""
+    """Per ``filter_id``, the roles and dates of all postings and the skills of that view."""
     choices = F.array_prepend(F.sort_array(F.collect_list("role_family")), filters.ALL)
     roles = distinct_roles(postings).agg(F.array_join(choices, ", ")).scalar()
     bounds = date_bounds(postings).select(F.struct("*")).scalar()
@@ -110,12 +110,13 @@ def skill_trend(
     """
     wanted = F.lit(skill).cast("string")
     candidates = counts.where(wanted.isNull() | (F.col("skill") == wanted))
-    alphabetical = Window.partitionBy(*by).orderBy("skill")
+    first = F.min("skill")
+    shown = first.over(Window.partitionBy(*by)) if by else candidates.agg(first).scalar()
     return (
         _totals(candidates, *by, "posted_date", "skill")
-        .withColumn("place", F.rank().over(alphabetical))
-        .where((F.col("place") == 1) & F.col("posted_date").isNotNull())
-        .drop("place")
+        .withColumn("shown", shown)
+        .where((F.col("skill") == F.col("shown")) & F.col("posted_date").isNotNull())
+        .drop("shown")
     )
 
 

@@ -47,7 +47,7 @@ def skill_coverage_by_role(tagged: DataFrame) -> DataFrame:
 
 
 def skill_lift_by_role(tagged: DataFrame) -> DataFrame:
-    """Each skill's ``share`` of a role's postings, and its ``lift`` over the share in the market."""
+    """Each skill's ``share`` of a role's postings, and its ``lift`` over its market share."""
     return (
         _postings_per_skill(tagged, "role_family")
         .withColumn("market", F.sum("postings").over(Window.partitionBy("skill")))

@@ -66,7 +66,7 @@ def label_sample(view: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) ->
 def prefill_labels(
     sheet: DataFrame, table: DataFrame, id_column: str = "job_id", label_column: str = "role_family"
 ) -> DataFrame:
-    """Overwrite every label with its posting's rule-based role, or ``''`` if there is no posting."""
+    """Overwrite every label with its posting's rule-based role, or ``''`` for an unknown id."""
     require_columns(table, (id_column, label_column), "the postings")
     known = table.select(
         F.col(id_column).cast("string").alias("posting_id"),
@@ -127,7 +127,10 @@ def label_audit(sheet: DataFrame, view: DataFrame) -> DataFrame:
         )
         .join(view.select("posting_id", F.lit(True).alias("known")), "posting_id", "left")
         .select(
-            "posting_id", "sheet_rows", sorted_list("labels").alias("labels"), status.alias("status")
+            "posting_id",
+            "sheet_rows",
+            sorted_list("labels").alias("labels"),
+            status.alias("status"),
         )
     )
 
@@ -154,6 +157,7 @@ def checked_examples(view: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def training_set(view: DataFrame, sheet: DataFrame) -> DataFrame:
-    """One row per filled sheet row that matches a posting, with its label, location and ``text``."""
+    """One row per filled sheet row that matches a posting, with label, location and ``text``."""
     examples = checked_examples(view, sheet).withColumn("text", view_text())
-    return repeat_rows(examples.select("posting_id", LABEL, "location", "text", "copies")).drop("copy")
+    rows = examples.select("posting_id", LABEL, "location", "text", "copies")
+    return repeat_rows(rows).drop("copy")

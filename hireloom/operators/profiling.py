@@ -60,7 +60,7 @@ def duplicate_postings(raw: DataFrame) -> DataFrame:
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named table, its ``row_count`` and the distinct ``postings`` among its ``job_id`` values."""
+    """Per named table, its ``row_count`` and its ``postings``: the distinct ``job_id`` values."""
     counts = (
         table.agg(
             F.lit(name).alias("table_name"),
@@ -73,7 +73,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unmatched_titles(postings: DataFrame, limit: int = 100) -> DataFrame:
-    """The commonest lower-cased titles that no role rule catches, and how many employers use each."""
+    """The commonest lower-cased titles that no role rule catches, and the employers using each."""
     return (
         postings.where((F.col("role_family") == OTHER) & (F.col("title") != ""))
         .groupBy(F.lower("title").alias("title"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.ranking import top_rows
-from hireloom.operators.skew import Lookup
+from hireloom.operators.skew import Lookup, use_all_cores
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table
 
@@ -27,15 +27,22 @@ MAX_EXACT_SKILLS = 12
 _SHUFFLES = 24
 _SAMPLE_SIZES = (2, 3, 4, 6, 9, 13)
 
+# A subset is known by two 64-bit hashes of its skills' codes.
+_SUBSET = ["hash_a", "hash_b"]
 
-def _shortlist(rows: DataFrame, key: str, order_by: Sequence[str], matches: int) -> DataFrame:
-    """The few rows per key that contain its best ``matches`` whichever one company is ruled out."""
+
+def _shortlist(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], matches: int
+) -> DataFrame:
+    """The few rows per key that hold its best ``matches`` whichever one company is ruled out."""
     order = [*order_by, "job_id"]
-    per_company = top_rows(rows, order, matches, [key, "company"])
-    return top_rows(per_company, order, 2 * matches, [key]).drop("place")
+    per_company = top_rows(rows, order, matches, [*key, "company"])
+    return top_rows(per_company, order, 2 * matches, key)
 
 
 def _all_subsets(lists: DataFrame, min_similarity: float, min_skills: int) -> DataFrame:
+    """File each short list under every subset that could be its whole overlap with a match."""
+
     def reachable(size: int, shared: int) -> bool:
         return shared / (size + max(min_skills - shared, 0)) >= min_similarity
 
@@ -45,36 +52,77 @@ def _all_subsets(lists: DataFrame, min_similarity: float, min_skills: int) -> Da
         for mask in range(1, 2**size)
         if reachable(size, mask.bit_count())
     ]
-    masks = local_table(lists.sparkSession, choices, "size int, mask int")
-    picked = (
+    masks = local_table(lists.sparkSession, choices, "rank int, mask int")
+    picked = [
         F.when(F.bit_get("mask", F.lit(i)) == 1, F.get("codes", i)).otherwise(0)
         for i in range(MAX_EXACT_SKILLS)
-    )
-    return (
-        lists.withColumn("size", F.size("codes"))
-        .join(F.broadcast(masks), "size")
-        .select(
-            *lists.columns,
-            reduce(lambda key, code: key.bitwiseXOR(code), picked).alias("subset"),
-            F.col("size").alias("rank"),
-        )
+    ]
+    return lists.join(F.broadcast(masks), F.size("codes") == F.col("rank")).select(
+        *lists.columns,
+        reduce(lambda key, code: key.bitwiseXOR(code), picked).alias("hash_a"),
+        sum(F.shiftright(code, MAX_EXACT_SKILLS.bit_length()) for code in picked).alias("hash_b"),
+        "rank",
+        F.bit_count("mask").alias("shared"),
     )
 
 
 def _sampled_subsets(lists: DataFrame, min_similarity: float) -> DataFrame:
     """File the long lists, and those long enough to match one; the long ones rank first."""
-    shortest_long = MAX_EXACT_SKILLS + 1
-    shuffled = F.sort_array(F.transform("codes", lambda code: F.xxhash64(code, "shuffle")))
+    is_long = F.size("codes") > MAX_EXACT_SKILLS
+    shuffled = F.sort_array(F.transform("codes", lambda code: F.xxhash64(code, "hash_b")))
     samples = F.array(*(F.xxhash64(F.slice("shuffled", 1, size)) for size in _SAMPLE_SIZES))
-    return (
-        lists.where(F.size("codes") / shortest_long >= min_similarity)
-        .withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(_SHUFFLES))))
+    filed = (
+        lists.where(F.size("codes") / (MAX_EXACT_SKILLS + 1) >= min_similarity)
+        .withColumn("hash_b", F.explode(F.sequence(F.lit(1), F.lit(_SHUFFLES))))
         .withColumn("shuffled", shuffled)
-        .select(
-            *lists.columns,
-            F.explode(F.array_distinct(samples)).alias("subset"),
-            (-F.least(F.size("codes"), F.lit(shortest_long))).alias("rank"),
-        )
+        .withColumn("hash_a", F.explode(F.array_distinct(samples)))
+        .select(*lists.columns, *_SUBSET, (~is_long).cast("int").alias("rank"))
+    )
+    of_long_lists = filed.groupBy(*_SUBSET).agg(
+        F.count("*").alias("count"), F.bool_or(is_long).alias("wanted")
+    )
+    wanted = Lookup(of_long_lists.where("wanted"), _SUBSET, "count")
+    return wanted.join(filed).select(*filed.columns)
+
+
+def _rate_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """Keep the pairs of ``codes`` and ``other`` posting that match, and add their ``similarity``.
+
+    Under a sampled subset the lists are compared. Otherwise the subset is taken for the whole
+    overlap, which gives a lower bound. A posting on the short list of a subset is also on that of
+    the whole overlap, so the largest bound for a pair is its true similarity.
+    """
+    size, other_size = F.size("codes"), F.col("other.size")
+    shorter, longer = F.least(size, other_size), F.greatest(size, other_size)
+    worth_comparing = (longer > MAX_EXACT_SKILLS) & (shorter / longer >= min_similarity)
+    compared = F.when(worth_comparing, F.size(F.array_intersect("codes", "other.codes")))
+    shared = F.coalesce("shared", compared)
+    rated = pairs.withColumn("similarity", shared / (size + other_size - shared))
+    return rated.where(F.col("similarity") >= min_similarity)
+
+
+def _candidates(filed: DataFrame, matches: int, min_similarity: float) -> DataFrame:
+    """For each distinct skill list, the postings on its subsets' short lists that match it."""
+    shared_subsets = filed.groupBy(*_SUBSET).count().where(F.col("count") > 1)
+    filed = materialize(Lookup(shared_subsets, _SUBSET, "count").join(filed))
+    entry = F.struct(
+        "job_id",
+        "company",
+        F.size("codes").alias("size"),
+        F.when(F.col("shared").isNull(), F.col("codes")).alias("codes"),
+    )
+    shortlists = (
+        _shortlist(filed, _SUBSET, ["rank"], matches)
+        .groupBy(*_SUBSET)
+        .agg(F.collect_list(entry).alias("others"), F.max("count").alias("holders"))
+    )
+    return (
+        Lookup(shortlists, _SUBSET, "holders")
+        .join(filed.where(F.col("place") == 1))
+        .withColumn("other", F.explode("others"))
+        .transform(_rate_pairs, min_similarity)
+        .groupBy("codes", "other.job_id", "other.company")
+        .agg((-F.max("similarity")).alias("rank"))
     )
 
 
@@ -86,35 +134,15 @@ def similar_postings(
     ``similarity`` is the number of skills in both postings over the number in either. Postings
     with fewer than ``min_skills`` skills take no part. Equal skill lists are searched for once.
     """
-
-    def filed(lists: DataFrame) -> DataFrame:
-        exact = _all_subsets(lists, min_similarity, min_skills)
-        return exact.unionByName(_sampled_subsets(lists, min_similarity))
-
     codes = F.transform("skills", lambda skill: F.xxhash64(skill)).alias("codes")
-    postings = materialize(tagged.select("job_id", "company", codes))
+    postings = materialize(tagged.select("job_id", F.xxhash64("company").alias("company"), codes))
     postings = postings.where(F.size("codes") >= min_skills)
-    delegates = materialize(_shortlist(postings, "codes", [], matches))
-
-    shortlists = (
-        _shortlist(filed(delegates), "subset", ["rank"], matches)
-        .groupBy("subset")
-        .agg(F.collect_list(F.struct("job_id", "company", "codes")).alias("others"))
-    )
-    shared_subsets = filed(delegates).groupBy("subset").count().where(F.col("count") > 1)
-    shared = F.size(F.array_intersect("codes", "other.codes"))
-    similarity = shared / (F.size("codes") + F.size("other.codes") - shared)
-    candidates = (
-        Lookup(shortlists.join(shared_subsets, "subset"), "subset", "count")
-        .join(filed(delegates.select("codes").distinct()))
-        .select("codes", F.explode("others").alias("other"))
-        .where(similarity >= min_similarity)
-        .select("codes", "other.job_id", "other.company", (-similarity).alias("rank"))
-        .distinct()
+    delegates = use_all_cores(materialize(_shortlist(postings, ["codes"], [], matches)), "job_id")
+    filed = _all_subsets(delegates, min_similarity, min_skills).unionByName(
+        _sampled_subsets(delegates, min_similarity), allowMissingColumns=True
     )
-
     best = (
-        _shortlist(candidates, "codes", ["rank"], matches)
+        _shortlist(_candidates(filed, matches, min_similarity), ["codes"], ["rank"], matches)
         .groupBy("codes")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "job_id", "company"))).alias("others"))
     )

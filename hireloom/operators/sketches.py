@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size, where exact counts would need a wide shuffle."""
+"""Estimates from small mergeable summaries, where exact counts would need a wide shuffle."""
 
 from collections.abc import Collection, Sequence
 

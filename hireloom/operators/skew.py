@@ -25,6 +25,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def use_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Spread a stored table of fewer files than there are cores, ahead of costly work per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
+
+
 def _keep_one(
     rows: DataFrame, key: str, order_by: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
@@ -57,7 +63,7 @@ class Lookup:
     the largest key left in the shuffle.
     """
 
-    def __init__(self, table: DataFrame, key: str, weight: str):
+    def __init__(self, table: DataFrame, key: str | list[str], weight: str):
         path = scratch_path(table.sparkSession, "lookup")
         self.table = materialize(table, path)
         self._key = key
@@ -109,7 +115,7 @@ def running_total(
 
     ``rows`` needs a column ``bucket`` that never falls along ``order_by``, such as that of
     :func:`range_buckets`. Each bucket is summed up on its own and shifted by the buckets before it,
-    so no group is sorted in one task. The group columns must not be null.
+    so no group is sorted in one task. The group columns, if any, must not be null.
     """
     cell = [*group, "bucket"]
     earlier = (Window.unboundedPreceding, -1)

@@ -55,7 +55,7 @@ class SkillMatcher:
         self._entries = entries if len(entries) <= MAX_INLINE_SKILLS else None
 
     def tag(self, postings: DataFrame, key: str = "job_id") -> DataFrame:
-        """Add ``skills``, each row's distinct skills in code point order. ``key`` must be unique."""
+        """Add ``skills``: each row's distinct skills, sorted. ``key`` names a unique column."""
         text = F.lower(posting_text())
         if self._entries is None:
             return self._tag_by_join(postings, key, text)
@@ -113,7 +113,7 @@ def skill_mentions(
 
 
 def attach_skills(postings: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """Add ``skills`` as :meth:`SkillMatcher.tag` does, and ``mentions``, from a stored skills table."""
+    """Add ``mentions``, and ``skills`` as :meth:`SkillMatcher.tag` does, from a skills table."""
     per_posting = job_skills.groupBy("job_id").agg(
         F.count("*").alias("mentions"), F.sort_array(F.collect_set("skill")).alias("skills")
     )

@@ -57,7 +57,7 @@ def balanced_weights(train_rows: Mapping[str, int]) -> dict[str, float]:
 
 
 def class_weights(examples: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Per class, its labelled rows, train rows and training ``weight`` (null without train rows)."""
+    """Per class, its labelled rows, train rows and ``weight`` (null without train rows)."""
     sizes = class_sizes(examples)
     quotas = train_quotas(sizes, test_share)
     weights = balanced_weights(quotas)
@@ -83,11 +83,11 @@ def training_summary(examples: DataFrame, test_share: float = TEST_SHARE) -> Dat
     )
 
 
-def _shuffled(rows: DataFrame, group: str, draw: Column, identity: Sequence[str]) -> DataFrame:
+def _shuffled(rows: DataFrame, group: Sequence[str], draw: Column) -> DataFrame:
     """Add ``before``: each row's position, from 0, in a random order of its group."""
     bucket = F.shiftright(draw, 64 - _DRAW_BUCKET_BITS)
     drawn = rows.withColumns({"draw": draw, "bucket": bucket})
-    return running_total(drawn, [group], ["draw", *identity], F.lit(1))
+    return running_total(drawn, group, ["draw", *rows.columns], F.lit(1))
 
 
 def split_examples(
@@ -102,11 +102,12 @@ def split_examples(
     quotas = train_quotas(sizes, test_share)
     if one_sided := [label for label, size in sizes.items() if quotas[label] in (0, size)]:
         log.warning("Classes too small for both train and test: %s", ", ".join(one_sided))
-    quota_table = local_table(examples.sparkSession, quotas.items(), f"{LABEL} string, quota bigint")
+    quota_schema = f"{LABEL} string, quota bigint"
+    quota_table = local_table(examples.sparkSession, quotas.items(), quota_schema)
     rows = materialize(repeat_rows(examples.select("posting_id", LABEL, "copies")))
     draw = seeded_draw("split", seed, "posting_id", LABEL, "copy")
     train_copies = (
-        _shuffled(rows, LABEL, draw, ["posting_id", "copy"])
+        _shuffled(rows, [LABEL], draw)
         .join(F.broadcast(quota_table), LABEL)
         .groupBy("posting_id", LABEL)
         .agg(F.count_if(F.col("before") < F.col("quota")).alias("in_train"))
@@ -129,7 +130,7 @@ def stratified_split(
 
 def assign_folds(examples: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1: the postings are shuffled and dealt out, each with all of its rows."""
-    postings = examples.select("posting_id", F.lit(0).alias("deck")).distinct()
-    dealt = _shuffled(postings, "deck", seeded_draw("fold", seed, "posting_id"), ["posting_id"])
+    postings = examples.select("posting_id").distinct()
+    dealt = _shuffled(postings, [], seeded_draw("fold", seed, "posting_id"))
     fold = (F.col("before") % folds + 1).cast("int").alias("fold")
     return examples.join(dealt.select("posting_id", fold), "posting_id")

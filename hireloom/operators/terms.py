@@ -41,11 +41,24 @@ def each_term(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def text_terms(postings: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """One row per posting and distinct ``term``, with its ``occurrences``."""
+    """One row per posting and distinct ``term``, with its ``occurrences``.
+
+    Terms are counted within their row, as runs of the sorted array, so nothing is shuffled.
+    """
+    positions = F.sequence(F.lit(0), F.size("terms"))
+    edges = F.filter(positions, lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i - 1)))
+    start = F.get("edges", F.col("run") - 1)
     return (
-        each_term(with_terms(postings, stop_words), "job_id")
-        .groupBy("job_id", "term")
-        .agg(F.count("*").alias("occurrences"))
+        with_terms(postings, stop_words)
+        .select("job_id", F.sort_array("terms").alias("terms"))
+        .withColumn("edges", edges)
+        .select("*", F.posexplode_outer("edges").alias("run", "end"))
+        .where(F.col("run") > 0)
+        .select(
+            "job_id",
+            F.get("terms", start).alias("term"),
+            (F.col("end") - start).cast("long").alias("occurrences"),
+        )
     )
 
 
@@ -55,7 +68,7 @@ def select_vocabulary(
     min_postings: int = MIN_POSTINGS,
     max_share: float = MAX_SHARE,
 ) -> DataFrame:
-    """Keep the terms whose number of ``postings`` is within bounds, and add their smoothed ``idf``."""
+    """Keep the terms whose number of ``postings`` is within bounds, and add the smoothed idf."""
     postings = F.col("postings")
     most = F.lit(str(max_share)).cast("decimal(10, 9)") * all_postings
     idf = F.log((1 + all_postings) / (1 + postings)) + 1

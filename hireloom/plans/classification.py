@@ -11,6 +11,7 @@ from hireloom.ml.classifier import RoleClassifier, require_several_classes
 from hireloom.operators import evaluation, labeling, splitting
 from hireloom.operators.labeling import SAMPLE_SIZE, SEED, STAGED_COLUMNS, PostingColumns
 from hireloom.operators.predictions import prediction_distribution
+from hireloom.operators.skew import use_all_cores
 from hireloom.operators.splitting import TEST, TEST_SHARE, TRAIN
 from hireloom.plans.resume import folder_fingerprint, run_unless_current
 from hireloom.sources.csv_files import export_csv
@@ -70,6 +71,7 @@ def fit_role_classifier(
     quotas = splitting.train_quotas(sizes, test_share)
     require_several_classes([label for label, rows in quotas.items() if rows])
     split = materialize(splitting.split_examples(examples, test_share, seed))
+    split = use_all_cores(split, "posting_id")
     model = RoleClassifier.fit(split.where(F.col("side") == TRAIN), stop_words)
     return Training(model, split, list(sizes))
 
@@ -105,7 +107,7 @@ def train_role_classifier(
 def predict_roles(
     table: DataFrame, model_path: str, output: str, columns: PostingColumns = STAGED_COLUMNS
 ) -> int:
-    """Score every posting with a stored model into the table ``output``; return the rows written."""
+    """Score every posting with a stored model into the table ``output``, and return its rows."""
     model = RoleClassifier.load(table.sparkSession, model_path)
     return replace_table(model.predict(labeling.posting_view(table, columns)), output)
 

@@ -14,7 +14,7 @@ from hireloom.operators.listings import latest_states, listing_states
 from hireloom.operators.skew import keep_first, keep_last
 from hireloom.operators.skills import SkillMatcher
 from hireloom.operators.staging import SCRAPE_ORDER, STAGED_SCHEMA
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import materialize, temporary_scratch
 from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS
 from hireloom.sources.versioned import KeyedTable
 
@@ -28,7 +28,7 @@ LISTING_SCHEMA = (
 
 
 def arrival_batches(deliveries: DataFrame, count: int) -> Sequence[DataFrame]:
-    """Cut deliveries by ``received_at`` into ``count`` batches of about equal size, oldest first."""
+    """Cut deliveries by ``received_at`` into ``count`` batches of similar size, oldest first."""
     shares = [step / count for step in range(1, count)]
     if not shares:
         return [deliveries]
@@ -51,30 +51,26 @@ def winning_scrapes(scrapes: DataFrame, stored: DataFrame, key: str, earliest: b
     return best.join(held, (F.col(key) == F.col("held_key")) & stays, "left_anti")
 
 
-def posting_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The staging table in ``folder`` that merges keep up to date."""
-    return KeyedTable(spark, f"{folder}/{STAGED_POSTINGS}", POSTING_SCHEMA, ["job_id"])
-
-
 class PostingStore:
     """The staging and skills tables, kept in step while scrapes are merged into them.
 
-    A merge writes the skills first and the postings second, under the same version. Both tables
-    are read at the version of the postings, so a merge that stopped in between is not seen.
+    A merge writes the postings first and the skills second, under the same version. Both tables
+    are read at the version of the skills, so a merge that stopped in between is not seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, taxonomy: DataFrame):
-        self._postings = posting_table(spark, folder)
-        self._skills = KeyedTable(spark, f"{folder}/{JOB_SKILLS}", JOB_SKILLS_SCHEMA, ["job_id"])
+        key = ["job_id"]
+        self._postings = KeyedTable(spark, f"{folder}/{STAGED_POSTINGS}", POSTING_SCHEMA, key)
+        self._skills = KeyedTable(spark, f"{folder}/{JOB_SKILLS}", JOB_SKILLS_SCHEMA, key)
         self._matcher = SkillMatcher(taxonomy)
 
     def postings(self) -> DataFrame:
         """The stored postings, with the ``scrape_id`` and ``scraped_at`` that each came from."""
-        return self._postings.read()
+        return self._postings.read(self._skills.version())
 
     def job_skills(self) -> DataFrame:
         """The mentions of the stored postings."""
-        return self._skills.read(self._postings.version())
+        return self._skills.read()
 
     def load_snapshot(self, staged: DataFrame) -> None:
         """Store the staged postings of a snapshot, which no scrape will replace."""
@@ -89,11 +85,10 @@ class PostingStore:
         self._store(winning_scrapes(scrapes, self.postings(), "job_id", earliest=True))
 
     def _store(self, postings: DataFrame) -> None:
-        version = self._postings.version() + 1
-        postings = materialize(postings.select(*self._postings.columns))
-        mentions = self._matcher.mentions(self._matcher.tag(postings))
-        self._skills.replace(version, mentions, remove=postings)
-        self._postings.replace(version, postings)
+        version = self._skills.version() + 1
+        stored = self._postings.replace(version, postings)
+        mentions = self._matcher.mentions(self._matcher.tag(stored))
+        self._skills.replace(version, mentions, remove=stored if version else None)
         self._skills.compact_if_due()
         self._postings.compact_if_due()
 
@@ -105,7 +100,8 @@ def listing_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def upsert_listings(table: KeyedTable, scrapes: DataFrame) -> None:
     """Fold scrapes into the listings that they belong to; other listings are not written."""
-    arrived = materialize(latest_states(listing_states(scrapes)))
-    stored = table.read().join(arrived, "job_link", "left_semi")
-    table.replace(table.version() + 1, latest_states(stored.unionByName(arrived)))
+    with temporary_scratch(table.spark):
+        arrived = materialize(latest_states(listing_states(scrapes)))
+        stored = table.read().join(arrived, "job_link", "left_semi")
+        table.replace(table.version() + 1, latest_states(stored.unionByName(arrived)))
     table.compact_if_due()

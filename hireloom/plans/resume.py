@@ -21,8 +21,8 @@ def table_fingerprint(table: DataFrame) -> str:
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes whenever a file at or below the path is added, edited or removed."""
-    listing = list_files(spark, [path]).select("path", "length", "modificationTime")
+    """A short text that changes whenever a file below the path is added, edited or removed."""
+    listing = list_files(spark, path).select("path", "length", "modificationTime")
     return table_fingerprint(listing)
 
 

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def ingest_postings(warehouse: Warehouse, csv_path: str) -> int:
     """Load a CSV export, or a folder of them, as the raw table and list the rejected files."""
-    load = read_exports(warehouse.spark, [csv_path])
+    load = read_exports(warehouse.spark, csv_path)
     if rejected := warehouse.replace(REJECTED_FILES, rejected_files(load)):
         log.warning("Rejected %d files; see %s", rejected, warehouse.path(REJECTED_FILES))
     return warehouse.replace(RAW_POSTINGS, load.rows)
@@ -86,7 +86,7 @@ def build_warehouse(
 
 
 def retag_skills(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
-    """Bring the stored skills table in line with an edited taxonomy, and return the changed rows."""
+    """Bring the stored skills table in line with an edited taxonomy; return the changed rows."""
     stored = warehouse.read(JOB_SKILLS)
     changes = materialize(
         skills.taxonomy_changes(warehouse.read(STAGED_POSTINGS), stored, taxonomy)

@@ -1,8 +1,8 @@
 """Every job as a function of ``(spark, data_dir)`` that runs it from the input tables.
 
-``data_dir`` holds the input tables as ``<name>.parquet``. Each call stands alone: whatever it stores
-goes to a new folder in scratch space. To keep tables and models between jobs, give the functions in
-``hireloom.plans`` a warehouse folder, or use the command line.
+``data_dir`` holds the input tables as ``<name>.parquet``. Each call stands alone: whatever it
+stores goes to a new folder in scratch space. To keep tables and models between jobs, give the
+functions in ``hireloom.plans`` a warehouse folder, or use the command line.
 
 The folder ``sql`` states many of the results in plain DuckDB SQL, which the tests compare against.
 """

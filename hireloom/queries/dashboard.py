@@ -87,7 +87,8 @@ def filter_location_pattern(
     """The mentions of the postings whose location matches a regular expression."""
     inputs = Inputs(spark, data_dir)
     kept = filters.filter_location(inputs.staged(), pattern)
-    return skills.extract_skills(kept, inputs.taxonomy(), ("location", "role_family", "posted_date"))
+    attached = ("location", "role_family", "posted_date")
+    return skills.extract_skills(kept, inputs.taxonomy(), attached)
 
 
 def skill_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

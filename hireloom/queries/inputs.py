@@ -59,7 +59,7 @@ class Inputs:
         return staging.stage_scrapes(self.table(SCRAPES))
 
     def warehouse(self, with_skills: bool = False) -> Warehouse:
-        """A new warehouse in scratch space with the staging table, and the skills table if asked."""
+        """A new scratch warehouse with the staging table, and the skills table if asked."""
         warehouse = Warehouse.in_scratch(self.spark)
         build.stage_postings(warehouse, raw=self.raw())
         if with_skills:

@@ -30,7 +30,7 @@ def label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the draft sheet with each posting's rule-based role filled in, to be checked by hand."""
+    """Write the draft sheet with each posting's rule-based role filled in, for checking by hand."""
     inputs = Inputs(spark, data_dir)
     sheet = labeling.prefill_labels(inputs.table(DRAFT_LABELS), inputs.staged())
     write_sheet(sheet, scratch_path(spark, "prefilled-sheet"))
@@ -59,7 +59,7 @@ def label_sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows per label under each of the two clean-ups, to judge class balance before training."""
+    """The rows per label under each of the two clean-ups, to see class balance before training."""
     sheet = Inputs(spark, data_dir).table(DRAFT_LABELS)
     standardized = labeling.label_distribution(labeling.standardize_labels(sheet))
     recoded = labeling.label_distribution(labeling.recode_labels(sheet))

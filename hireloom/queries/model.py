@@ -16,7 +16,7 @@ from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS
 
 
 class ModelRun:
-    """A new warehouse with the snapshot staged in it, and a classifier fitted on the final sheet."""
+    """A new warehouse with the staged snapshot, and a classifier fitted on the final sheet."""
 
     def __init__(self, spark: SparkSession, data_dir: str, with_skills: bool = False):
         inputs = Inputs(spark, data_dir)

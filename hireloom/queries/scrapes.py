@@ -37,14 +37,17 @@ def merge_staged_postings(spark: SparkSession, data_dir: str, batches: int = BAT
     inputs = Inputs(spark, data_dir)
     store = incremental.PostingStore(spark, scratch_path(spark, "postings"), inputs.taxonomy())
     store.load_snapshot(inputs.staged())
-    for batch in incremental.arrival_batches(staging.stage_deliveries(inputs.table(SCRAPES)), batches):
+    deliveries = staging.stage_deliveries(inputs.table(SCRAPES))
+    for batch in incremental.arrival_batches(deliveries, batches):
         store.merge(batch)
     return attach_skills(store.postings(), store.job_skills()).select(
         "job_id", "scrape_id", "title", "salary_raw", "posted_date", "role_family", "mentions"
     )
 
 
-def upsert_current_listings(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def upsert_current_listings(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Upsert the scrapes batch by batch into a table with the latest state of every listing."""
     deliveries = staging.stage_deliveries(Inputs(spark, data_dir).table(SCRAPES))
     table = incremental.listing_table(spark, scratch_path(spark, "listings"))
@@ -66,14 +69,14 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_skill_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each skill's weekly share of the listings and its growth, to spot rising and fading skills."""
+    """Each skill's weekly share of the listings and its growth, to spot rising and fading ones."""
     inputs = Inputs(spark, data_dir)
     tagged = SkillMatcher(inputs.taxonomy()).tag(inputs.scrapes(), key="scrape_id")
     return demand.weekly_skill_growth(tagged)
 
 
 def approx_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated listings per role over the last 1, 7 and 28 days, from stored daily sketches."""
+    """Estimated listings per role over the last 1, 7 and 28 days, from stored daily sketches."""
     warehouse = Warehouse.in_scratch(spark)
     daily = sketches.daily_listing_sketches(Inputs(spark, data_dir).scrapes())
     warehouse.replace(LISTING_SKETCHES, daily)

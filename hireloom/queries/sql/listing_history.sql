@@ -9,7 +9,9 @@ WITH compared AS (
   WHERE job_link <> ''
 ),
 numbered AS (
-  SELECT *, count(*) FILTER (edited) OVER (PARTITION BY job_link ORDER BY scraped_at, scrape_id) AS nth
+  SELECT
+    *,
+    count(*) FILTER (edited) OVER (PARTITION BY job_link ORDER BY scraped_at, scrape_id) AS nth
   FROM compared
 )
 SELECT

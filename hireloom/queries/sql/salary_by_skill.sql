@@ -1,5 +1,7 @@
 -- uses: annual_salaries, posting_skills
-WITH paid AS (SELECT job_id, role_family, annual_pay FROM annual_salaries JOIN postings USING (job_id))
+WITH paid AS (
+  SELECT job_id, role_family, annual_pay FROM annual_salaries JOIN postings USING (job_id)
+)
 SELECT
   role_family,
   skill,

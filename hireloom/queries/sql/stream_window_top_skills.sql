@@ -8,7 +8,8 @@ SELECT
     PARTITION BY window_start, role_family ORDER BY count(DISTINCT job_link) DESC, skill
   ) AS INTEGER) AS place
 FROM (
-  SELECT scrape_id, job_link, role_family, scrape_date - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start
+  SELECT
+    scrape_id, job_link, role_family, scrape_date - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start
   FROM scrapes WHERE job_link <> ''
 )
 JOIN scrape_skills USING (scrape_id)

@@ -72,7 +72,7 @@ def stream_window_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how long listings stay online; one that returns after over a week starts a new spell."""
+    """Track how long listings stay online; a return after over a week starts a new spell."""
     return _run_on_scrapes(Inputs(spark, data_dir), monitors.ListingSpells)
 
 

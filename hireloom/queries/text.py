@@ -53,7 +53,8 @@ def suggest_skill_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_unmatched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar postings that no title rule catches: candidates for new role families."""
     inputs = Inputs(spark, data_dir)
-    texts = materialize(inputs.staged().select("job_id", "role_family", "title", "description_full"))
+    columns = ("job_id", "role_family", "title", "description_full")
+    texts = materialize(inputs.staged().select(*columns))
     return clustering.cluster_unmatched_postings(texts, inputs.stop_words())
 
 

@@ -71,7 +71,7 @@ def retag_after_taxonomy_edit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and distinct postings of the raw, staging and skills tables, to reconcile a build."""
+    """Rows and distinct postings of the raw, staging and skills tables, to reconcile a build."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(with_skills=True)
     return profiling.table_row_counts(
@@ -89,7 +89,7 @@ def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``job_id`` of every raw record and the fields behind it, to trace a posting to its rows."""
+    """Every raw record's ``job_id`` and the fields behind it, to trace a posting to its rows."""
     keyed = staging.assign_job_id(Inputs(spark, data_dir).raw())
     return keyed.select("row_no", "job_id", *KEY_COLUMNS)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireloom.sources import files
-from hireloom.sources.csv_files import OK, CsvLoad, check_files, read_csv
-from hireloom.sources.csv_records import split_contents
+from hireloom.sources.csv_files import OK, CsvLoad, check_files, load_columns
+from hireloom.sources.csv_records import read_records, split_contents
 
 # The header names that an export must have, with the raw table's name for each.
 EXPORT_COLUMNS = {
@@ -42,13 +42,18 @@ def _finite_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
-def read_exports(spark: SparkSession, paths: Sequence[str]) -> CsvLoad:
-    """The records of all sound exports at or below the paths, in the layout of ``RAW_SCHEMA``.
+def read_exports(spark: SparkSession, path: str) -> CsvLoad:
+    """The :func:`load_exports` of one export, or of all files below a folder."""
+    return load_exports(read_records(spark, path))
+
+
+def load_exports(records: DataFrame) -> CsvLoad:
+    """The CSV records of all sound exports as postings, in the layout of ``RAW_SCHEMA``.
 
     ``file_id`` is the number that ends a file's name, as in ``postings_17.csv``, and gives the
     order of the files. It is null for other names, which are then ordered by their ``file`` path.
     """
-    load = read_csv(spark, paths, list(EXPORT_COLUMNS))
+    load = load_columns(records, list(EXPORT_COLUMNS))
     file_id = F.regexp_extract("file", _FILE_NUMBER, 1).try_cast("long")
     rows = (
         load.rows.withColumnsRenamed(EXPORT_COLUMNS)
@@ -59,7 +64,7 @@ def read_exports(spark: SparkSession, paths: Sequence[str]) -> CsvLoad:
 
 
 def rejected_files(load: CsvLoad) -> DataFrame:
-    """The files that :func:`read_exports` set aside, in the layout of ``REJECTED_SCHEMA``."""
+    """The files that :func:`load_exports` set aside, in the layout of ``REJECTED_SCHEMA``."""
     return load.verdicts.where(F.col("status") != OK).to(StructType.fromDDL(REJECTED_SCHEMA))
 
 

@@ -1,28 +1,30 @@
 """Small file operations on whichever file system a path belongs to (local, HDFS, object store)."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path belongs to, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing, and return its full address including the scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
@@ -39,14 +41,14 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly below ``folder`` whose write ran to its end."""
-    file_system, location = _locate(spark, f"{folder}/*/_SUCCESS")
+    file_system, location = locate(spark, f"{folder}/*/_SUCCESS")
     markers = file_system.globStatus(location) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -56,7 +58,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"No such file: {path}")
     stream = file_system.open(location)

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireloom.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,10 +30,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``.
 
     All paths of one Spark application share a parent folder, which can be dropped once the
-    application has ended. Only a local session falls back to a temporary folder.
+    application has ended. Only a local session falls back to a folder of the machine.
     """
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/hireloom-{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{_shared_folder(spark)}/hireloom-{application}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch results of a block into a new folder, and remove that folder afterwards.
+
+    This is for work whose results are stored elsewhere by then, such as one micro-batch.
+    """
+    folder = scratch_path(spark, "temporary")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.errors import InputError
-from hireloom.sources.csv_files import OK, export_csv, read_csv
+from hireloom.sources.csv_files import OK, export_csv, load_columns
+from hireloom.sources.csv_records import read_records
 
 LABEL = "role_family_label"
 SHEET_COLUMNS = ("posting_id", "title", "location", "description", LABEL)
@@ -21,7 +22,7 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     Every column is text, so ids such as ``1234567890123e45`` survive. Only the id and the label
     have to be present. A damaged file is an error, because skipping it would lose labels unnoticed.
     """
-    load = read_csv(spark, [path], SHEET_COLUMNS, required=("posting_id", LABEL))
+    load = load_columns(read_records(spark, path), SHEET_COLUMNS, required=("posting_id", LABEL))
     damaged = load.verdicts.where(F.col("status") != OK).first()
     if damaged:
         problem = f"{damaged.status} {damaged.missing}".strip()

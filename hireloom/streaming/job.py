@@ -2,12 +2,14 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.sources.exports import POSTING_FIELDS
-from hireloom.sources.scratch import materialize, scratch_path
+from hireloom.sources.scratch import materialize, scratch_path, temporary_scratch
+from hireloom.sources.versioned import AppendTable, KeyedTable, VersionedTable
 
 SCRAPE_SCHEMA = f"scrape_id bigint, scraped_at timestamp, received_at timestamp, {POSTING_FIELDS}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -23,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._compacted: list[VersionedTable] = []
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._apply_cached)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -48,11 +51,25 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+    def _append_table(self, name: str, schema: str, compact: bool = True) -> AppendTable:
+        table = AppendTable(self.spark, f"{self.folder}/{name}", schema)
+        if compact:
+            self._compacted.append(table)
+        return table
+
+    def _keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        self._compacted.append(table)
+        return table
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self.apply(batch.persist(), batch_id)
+            with temporary_scratch(self.spark):
+                self.apply(batch.persist(), batch_id)
         finally:
             batch.unpersist()
+        for table in self._compacted:
+            table.compact_if_due()
 
 
 def watch_scrapes(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:

@@ -10,11 +10,9 @@ from hireloom.functions.dates import more_hours_apart
 from hireloom.operators.listings import SPELL_GAP_HOURS, join_spells, listed, short_spells
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skills import SkillMatcher, each_skill
-from hireloom.operators.staging import stage_deliveries
-from hireloom.sources.scratch import materialize
-from hireloom.sources.versioned import AppendTable, KeyedTable
+from hireloom.operators.staging import STAGED_SCRAPE_SCHEMA, stage_deliveries
 from hireloom.streaming.job import StreamJob
-from hireloom.streaming.memory import add_counts, days_of, remember, unseen_rows
+from hireloom.streaming.memory import add_counts, days_of, remember, unseen_scrapes
 
 # A scrape is late if it arrives more than this long after the page was seen.
 LATE_HOURS = 48
@@ -34,46 +32,35 @@ class SkillTrend(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, taxonomy: DataFrame):
         super().__init__(spark, folder)
         self._matcher = SkillMatcher(taxonomy)
-        self._late = AppendTable(
-            spark,
-            f"{folder}/late_scrapes",
-            "scrape_id bigint, scrape_date date, scraped_at timestamp, received_at timestamp, "
-            "job_link string, title string, description_full string",
+        self._late = self._append_table("late_scrapes", STAGED_SCRAPE_SCHEMA)
+        self._scrapes = self._append_table(
+            "seen_scrapes",
+            "scrape_date date, scrape_id bigint, job_link string, skills array<string>",
         )
-        self._scrapes = AppendTable(
-            spark,
-            f"{folder}/seen_scrapes",
-            "scrape_id bigint, scrape_date date, job_link string, skills array<string>",
+        self._listings = self._append_table(
+            "seen_listings", "scrape_date date, skill string, job_link string"
         )
-        self._listings = AppendTable(
-            spark, f"{folder}/seen_listings", "scrape_date date, skill string, job_link string"
-        )
-        self._counts = KeyedTable(
-            spark,
-            f"{folder}/skill_trend",
+        self._counts = self._keyed_table(
+            "skill_trend",
             "scrape_date date, skill string, scrapes bigint, listings bigint",
             ["scrape_date", "skill"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stage_deliveries(stream).select(*self._late.columns)
+        return stage_deliveries(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_of(batch)
-        these_days = days.cover("scrape_date")
-
-        def new_in(table: AppendTable, scrapes: DataFrame) -> DataFrame:
-            return unseen_rows(scrapes, table.read(batch_id - 1).where(these_days), ["scrape_id"])
-
-        self._late.append(batch_id, new_in(self._late, batch.where(_is_late())))
-        on_time = new_in(self._scrapes, listed(batch).where(~_is_late()))
+        late = unseen_scrapes(self._late, batch_id, batch.where(_is_late()), days)
+        self._late.append(batch_id, late)
+        on_time = unseen_scrapes(self._scrapes, batch_id, listed(batch).where(~_is_late()), days)
         tagged = self._scrapes.append(batch_id, self._matcher.tag(on_time, key="scrape_id"))
         found = each_skill(tagged, "scrape_date", "job_link")
         new_listings = remember(self._listings, batch_id, found, days)
         increments = _ones(found, self._counts.key, "scrapes").unionByName(
             _ones(new_listings, self._counts.key, "listings"), allowMissingColumns=True
         )
-        add_counts(self._counts, batch_id, increments, these_days)
+        add_counts(self._counts, batch_id, increments, days.cover("scrape_date"))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -98,14 +85,12 @@ class WindowTopSkills(StreamJob):
         self._matcher = SkillMatcher(taxonomy)
         self._reach = window_days - 1
         self._limit = limit
-        self._sightings = AppendTable(
-            spark,
-            f"{folder}/sightings",
+        self._sightings = self._append_table(
+            "sightings",
             "scrape_date date, role_family string, skill string, job_link string",
         )
-        self._counts = KeyedTable(
-            spark,
-            f"{folder}/window_counts",
+        self._counts = self._keyed_table(
+            "window_counts",
             "window_start date, role_family string, skill string, listings bigint",
             ["window_start", "role_family", "skill"],
         )
@@ -152,14 +137,12 @@ class ListingSpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = SPELL_GAP_HOURS):
         super().__init__(spark, folder)
         self._gap_hours = gap_hours
-        self._scrapes = AppendTable(
-            spark,
-            f"{folder}/seen_scrapes",
-            "scrape_id bigint, scrape_date date, scraped_at timestamp, job_link string",
+        self._scrapes = self._append_table(
+            "seen_scrapes",
+            "scrape_date date, scrape_id bigint, scraped_at timestamp, job_link string",
         )
-        self._spells = KeyedTable(
-            spark,
-            f"{folder}/listing_spells",
+        self._spells = self._keyed_table(
+            "listing_spells",
             "job_link string, first_seen timestamp, last_seen timestamp, scrapes bigint",
             ["job_link"],
         )
@@ -170,29 +153,28 @@ class ListingSpells(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = remember(self._scrapes, batch_id, batch, days_of(batch))
         if self._spells.version() < batch_id:
-            arrived = materialize(short_spells(fresh, self._gap_hours))
-            stored = self._spells.read().join(arrived, "job_link", "left_semi")
-            self._spells.replace(batch_id, join_spells(stored.unionByName(arrived), self._gap_hours))
-        self._spells.compact_if_due()
+            touched = fresh.select("job_link").distinct()
+            stored = self._spells.read().join(touched, "job_link", "left_semi")
+            spells = stored.unionByName(short_spells(fresh, self._gap_hours))
+            self._spells.replace(batch_id, join_spells(spells, self._gap_hours))
 
     def result(self) -> DataFrame:
         return self._spells.read()
 
 
 class ScrapeHealth(StreamJob):
-    """Counts per day the deliveries, the distinct scrapes, and those that are late or lost a field."""
+    """Counts each day's deliveries, distinct scrapes, and those that are late or lost a field."""
 
     _FAULTS = ("late", "no_link", "no_description", "undated")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         faults = ", ".join(f"{name} bigint" for name in self._FAULTS)
-        self._scrapes = AppendTable(
-            spark, f"{folder}/seen_scrapes", f"scrape_id bigint, scrape_date date, {faults}"
+        self._scrapes = self._append_table(
+            "seen_scrapes", f"scrape_date date, scrape_id bigint, {faults}"
         )
-        self._counts = KeyedTable(
-            spark,
-            f"{folder}/scrape_health",
+        self._counts = self._keyed_table(
+            "scrape_health",
             f"scrape_date date, deliveries bigint, scrapes bigint, {faults}",
             ["scrape_date"],
         )

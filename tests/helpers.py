@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from hireloom.queries.catalog import all_queries
 from hireloom.queries.sql import statement
 
+# Write options that leave a table as a killed job would: with data files but no success marker.
+UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def sql_result(name, data_dir):
     with duckdb.connect() as connection:

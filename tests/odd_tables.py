@@ -129,7 +129,8 @@ def export(records, header=tuple(EXPORT_COLUMNS), line_end="\n"):
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(header)
-    writer.writerows([record.get(EXPORT_COLUMNS.get(name)) for name in header] for record in records)
+    columns = [EXPORT_COLUMNS.get(name) for name in header]
+    writer.writerows([record.get(column) for column in columns] for record in records)
     return text.getvalue()
 
 

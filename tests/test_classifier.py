@@ -27,7 +27,7 @@ def themed_rows(classes):
     rng = random.Random(classes)
     labels = rng.choices(range(classes), weights=range(1, classes + 1), k=80)
     texts = (" the ".join(f"word{3 * k + rng.randrange(8)}" for _ in range(6)) for k in labels)
-    rows = [(text, f"class{k}", rng.choice([1, 1, 2])) for text, k in zip(texts, labels, strict=True)]
+    rows = [(t, f"class{k}", rng.choice([1, 1, 2])) for t, k in zip(texts, labels, strict=True)]
     return [*rows, ("", "class0", 1), (rows[0][0], "class1", 50)]
 
 
@@ -70,7 +70,7 @@ def test_a_hashed_model_still_learns_and_survives_storage(spark, tmp_path, monke
 
 def test_training_needs_two_classes_and_a_vocabulary(spark):
     table = spark.range(10).selectExpr(
-        "CAST(id AS STRING) AS job_id", "'' AS title", "'' AS location", "'same' AS description_full"
+        "string(id) AS job_id", "'' AS title", "'' AS location", "'same' AS description_full"
     )
     for label, message in (("'bi'", "two classes"), ("CAST(job_id % 2 AS STRING)", "vocabulary")):
         sheet = table.selectExpr("job_id AS posting_id", f"{label} AS {LABEL}")

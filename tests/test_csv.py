@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hireloom.errors import InputError
 from hireloom.queries import streams, warehouse
 from hireloom.sources import csv_records
-from hireloom.sources.csv_files import MISSING_MARKERS, read_csv
+from hireloom.sources.csv_files import MISSING_MARKERS, load_columns
 from hireloom.sources.exports import EXPORT_COLUMNS, read_exports
 from hireloom.sources.sheets import SHEET_COLUMNS, read_labels, write_sheet
 from hireloom.sources.tables import local_table
@@ -95,7 +95,7 @@ def test_random_text_is_read_as_python_reads_it(spark, tmp_path, monkeypatch, wh
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        load = read_csv(spark, [str(tmp_path)], ["a", "b"])
+        load = load_columns(csv_records.read_records(spark, str(tmp_path)), ["a", "b"])
     number = F.regexp_extract("file", r"(\d+)\.csv", 1).cast("int")
     expected = [parse(content, ["a", "b"]) for content in contents]
     assert len({status for status, _, _ in expected}) == 5
@@ -113,7 +113,7 @@ def test_random_text_is_read_as_python_reads_it(spark, tmp_path, monkeypatch, wh
 def test_a_huge_field_full_of_quotes_is_read_whole(spark, tmp_path):
     text = 'a "quoted",\nword ' * 50_000
     (tmp_path / "one [odd] name%20é.csv").write_text(odd_tables.export([{"descriptions": text}]))
-    (row,) = read_exports(spark, [str(tmp_path / "one [odd] name%20é.csv")]).rows.collect()
+    (row,) = read_exports(spark, str(tmp_path / "one [odd] name%20é.csv")).rows.collect()
     assert (row.file_id, row.descriptions) == (None, text)
 
 
@@ -121,13 +121,13 @@ def test_only_finite_decimal_numbers_are_ratings(spark, tmp_path):
     ratings = {"4": 4.0, "3.9": 3.9, "-.5": -0.5}
     ratings |= dict.fromkeys(["3,9", "4d", "inf", "Infinity", "1e999", "0x1p2", "four"])
     (tmp_path / "a_1.csv").write_text(odd_tables.export([{"rating": text} for text in ratings]))
-    rows = read_exports(spark, [str(tmp_path)]).rows.orderBy("record_no").collect()
+    rows = read_exports(spark, str(tmp_path)).rows.orderBy("record_no").collect()
     assert [row.rating for row in rows] == list(ratings.values())
 
 
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
-        read_exports(spark, [str(tmp_path / "nowhere")])
+        read_exports(spark, str(tmp_path / "nowhere"))
 
 
 CELLS = st.none() | st.sampled_from(MISSING_MARKERS) | st.text('"\\,\r\n\0#\t a﻿ 😀')

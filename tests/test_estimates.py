@@ -132,7 +132,7 @@ def test_pay_estimates_ignore_the_pay_of_held_out_postings(spark, odd_dir):
 def test_topics_find_planted_themes(spark):
     rng = random.Random(5)
     rows = [
-        (f"{theme}-{n}", " ".join(f"{theme}{rng.randrange(12)}" for _ in range(30)) + " boilerplate")
+        (f"{theme}-{n}", " ".join(f"{theme}{rng.randrange(12)}" for _ in range(30)) + " always")
         for theme in ("oven", "sail", "code", "farm")
         for n in range(40)
     ]

@@ -54,12 +54,13 @@ def exact(result, fit):
     return fit(result("train_role_classifier").query("side == 'train'"))
 
 
-def test_training_scores_every_row_and_beats_guessing(result, exact, postings, held_out, medium_dir):
+def test_training_scores_all_rows_and_beats_guessing(result, exact, postings, held_out, medium_dir):
     scored = result("train_role_classifier")
     expected = sql_frame("training_set", medium_dir)
     assert rows(scored, "posting_id", LABEL) == rows(expected, "posting_id", LABEL)
     assert len(held_out) == -(-len(scored) // 5)
-    exact.assert_predicts(postings.text[scored.posting_id], scored.pred_label, scored.pred_confidence)
+    texts = postings.text[scored.posting_id]
+    exact.assert_predicts(texts, scored.pred_label, scored.pred_confidence)
     accuracy = (held_out.pred_label == held_out[LABEL]).mean()
     assert accuracy > 2 * held_out[LABEL].value_counts(normalize=True).max()
 

@@ -21,7 +21,7 @@ from hireloom.sources.tables import (
     Warehouse,
 )
 from tests import odd_tables
-from tests.helpers import Stopped, assert_same_rows, sql_result, stop_on_call, tuples
+from tests.helpers import UNFINISHED, Stopped, assert_same_rows, sql_result, stop_on_call, tuples
 from tests.test_csv import expected_records
 
 TABLES = (RAW_POSTINGS, STAGED_POSTINGS, JOB_SKILLS)
@@ -80,7 +80,7 @@ def test_a_build_resumes_and_redoes_only_what_changed(
 
 def test_no_stage_reads_a_half_written_table(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    unfinished = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished = spark.range(3).write.options(**UNFINISHED)
     unfinished.parquet(warehouse.path(RAW_POSTINGS))
     with pytest.raises(IncompleteOutputError):
         stages.stage_postings(warehouse)
