@@ -22,7 +22,8 @@ from hireloom.plans.classification import BLANK_SHEET, FINAL_SHEET, MODEL, PREFI
 from hireloom.queries.catalog import all_queries
 from hireloom.session import get_session
 from hireloom.sources import files
-from hireloom.sources.sheets import read_labels, write_sheet
+from hireloom.sources.scratch import temporary_scratch
+from hireloom.sources.sheets import read_labels
 from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS, Warehouse
 from hireloom.sources.taxonomy import read_taxonomy
 from hireloom.streaming import monitors, postings
@@ -118,16 +119,15 @@ def view(warehouse: Warehouse, args: Namespace) -> None:
 
 def sample(warehouse: Warehouse, args: Namespace) -> None:
     """Draw postings at random into a blank label sheet."""
-    table = labeling.posting_view(warehouse.read(args.table), _columns(args))
-    sheet = labeling.label_sample(table, args.size, args.seed)
-    write_sheet(sheet, args.output or warehouse.path(BLANK_SHEET))
+    table, path = warehouse.read(args.table), args.output or warehouse.path(BLANK_SHEET)
+    classification.write_blank_sheet(table, path, _columns(args), args.size, args.seed)
 
 
 def prefill(warehouse: Warehouse, args: Namespace) -> None:
     """Fill a label sheet with the rule-based roles."""
     blank, table = _sheet(warehouse, args, BLANK_SHEET), warehouse.read(args.table)
-    sheet = labeling.prefill_labels(blank, table, args.id_column, args.label_column)
-    write_sheet(sheet, args.output or warehouse.path(PREFILLED_SHEET))
+    path = args.output or warehouse.path(PREFILLED_SHEET)
+    classification.write_prefilled_sheet(blank, table, path, args.id_column, args.label_column)
 
 
 def standardize(warehouse: Warehouse, args: Namespace) -> None:
@@ -276,7 +276,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hireloom").setLevel(logging.INFO)
+    spark = get_session()
     try:
-        args.command(Warehouse(get_session(), args.warehouse), args)
+        with temporary_scratch(spark):
+            args.command(Warehouse(spark, args.warehouse), args)
     except (InputError, IncompleteOutputError, FileNotFoundError) as error:
         raise SystemExit(f"hireloom: {error}") from error

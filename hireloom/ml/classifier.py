@@ -59,7 +59,7 @@ class RoleClassifier:
         """Learn vocabulary, class weights and coefficients from stored examples."""
         sizes = class_sizes(examples)
         total = sum(sizes.values())
-        tfidf = TfidfModel.fit(examples, view_text(), stop_words, total)
+        tfidf = TfidfModel.fit(examples, view_text(), stop_words, total, len(sizes))
         classes = local_table(
             examples.sparkSession,
             [(float(i), *entry) for i, entry in enumerate(balanced_weights(sizes).items())],
@@ -76,6 +76,7 @@ class RoleClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Create or replace the stored model, with its vocabulary, stop words and classes."""
+        files.require_replaceable(spark, path)
         PipelineModel([*self.tfidf.stages.stages, self.regression]).write().overwrite().save(path)
         settings = {
             "classes": self.classes,

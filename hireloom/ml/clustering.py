@@ -60,7 +60,7 @@ def cluster_unmatched_postings(
     )
     try:
         texts = postings.withColumn("copies", F.lit(1))
-        tfidf = TfidfModel.fit(texts, posting_text(), stop_words, postings.count())
+        tfidf = TfidfModel.fit(texts, posting_text(), stop_words, postings.count(), clusters)
     except EmptyVocabularyError:
         return unclustered
     vectors = materialize(tfidf.transform(unmatched, posting_text()).select("job_id", "features"))

@@ -17,8 +17,8 @@ from hireloom.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# The most features a model has. Its vocabulary and coefficients are sent to every task.
-MAX_FEATURES = 2_000_000
+# The most numbers in a model, which is sent to every task: its terms times its classes or clusters.
+MAX_MODEL_SIZE = 10_000_000
 
 
 class EmptyVocabularyError(InputError):
@@ -63,15 +63,15 @@ def _terms(
     return rows.withColumn("terms", F.transform("terms", bucket))
 
 
-def _inverse_frequencies(rows: DataFrame, total: int) -> dict[str, float] | None:
-    """The idf of each vocabulary term, or ``None`` if there are more than ``MAX_FEATURES``."""
+def _inverse_frequencies(rows: DataFrame, total: int, limit: int) -> dict[str, float] | None:
+    """The idf of each vocabulary term, or ``None`` if there are more than ``limit``."""
     frequencies = (
         rows.select("copies", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.sum("copies").alias("postings"))
     )
-    vocabulary = select_vocabulary(frequencies, total).limit(MAX_FEATURES + 1).toArrow()
-    if len(vocabulary) > MAX_FEATURES:
+    vocabulary = select_vocabulary(frequencies, total).limit(limit + 1).toArrow()
+    if len(vocabulary) > limit:
         return None
     return dict(zip(vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist(), strict=True))
 
@@ -80,8 +80,8 @@ def _inverse_frequencies(rows: DataFrame, total: int) -> dict[str, float] | None
 class TfidfModel:
     """Turns text into unit-length vectors with the weights of ``operators.terms.tfidf_features``.
 
-    If the vocabulary outgrows ``MAX_FEATURES``, no term is dropped: terms are hashed into that many
-    ``buckets``, which are named like ``#17``.
+    If the vocabulary is too large for ``MAX_MODEL_SIZE``, no term is dropped: terms are hashed
+    into as many ``buckets`` as fit, which are named like ``#17``.
     """
 
     stop_words: Sequence[str]
@@ -90,15 +90,18 @@ class TfidfModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, text: Column, stop_words: Collection[str], total: int
+        cls, rows: DataFrame, text: Column, stop_words: Collection[str], total: int, classes: int
     ) -> "TfidfModel":
-        """Learn vocabulary and idf from rows that stand for ``copies`` texts, ``total`` in all."""
-        buckets = None
-        idf = _inverse_frequencies(_terms(rows, text, stop_words, buckets), total)
+        """Learn vocabulary and idf from rows that stand for ``copies`` texts, ``total`` in all.
+
+        ``classes`` is how many numbers per term the model on top of the vectors will have.
+        """
+        buckets, limit = None, MAX_MODEL_SIZE // max(classes, 1)
+        idf = _inverse_frequencies(_terms(rows, text, stop_words, buckets), total, limit)
         if idf is None:
-            buckets = MAX_FEATURES
+            buckets = limit
             log.warning("The vocabulary has over %d terms, so terms are hashed", buckets)
-            idf = _inverse_frequencies(_terms(rows, text, stop_words, buckets), total)
+            idf = _inverse_frequencies(_terms(rows, text, stop_words, buckets), total, limit)
         if not idf:
             raise EmptyVocabularyError("The vocabulary is empty: every term is too rare or common")
         counter = term_counter(rows.sparkSession, list(idf), "counts")

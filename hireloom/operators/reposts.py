@@ -24,7 +24,7 @@ def _pick_leaders(edges: DataFrame, step: int) -> Lookup:
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    """Replace both ends of every edge by their leaders, swapping the ends to get at each in turn."""
+    """Replace both ends of every edge by their leaders, swapping the ends to reach each in turn."""
     for _ in range(2):
         edges = leaders.join(edges).select(
             F.col("other").alias("node"), F.col("leader").alias("other")

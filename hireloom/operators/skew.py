@@ -10,7 +10,7 @@ from hireloom.sources import files
 from hireloom.sources.scratch import materialize, scratch_path
 
 # The largest stored size of a lookup table that is broadcast whole.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 # The most keys that are broadcast from a larger one.
 MAX_HOT_KEYS = 50_000
 # The most copies of one row that a task makes in one go.

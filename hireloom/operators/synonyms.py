@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.skills import has_skill
 from hireloom.functions.text import posting_text, words
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skew import Lookup
@@ -62,6 +63,7 @@ def suggest_skill_synonyms(
     alike. ``score`` is the mean of that ``context_similarity`` (a cosine) and the
     ``spelling_similarity``. Unknown words take part if they look like tools, that is, stand beside
     a skill in at least ``min_tool_score`` of their postings. ``in_taxonomy`` tells the two apart.
+    A name that is merely a word of the other, as "power" is of "power bi", is not suggested.
     """
     tagged = materialize(tagged.select("title", "description_full", "skills"))
     tool_words = skill_candidates(tagged, stop_words, min_postings).where(
@@ -84,13 +86,14 @@ def suggest_skill_synonyms(
     contexts = vectors.groupBy("skill").agg(
         F.collect_list(known).alias("known"), F.count("*").alias("names")
     )
+    skill, synonym = F.col("skill"), F.col("synonym")
     return (
         Lookup(contexts, "skill", "names")
         .join(vectors)
         .select(F.col("name").alias("synonym"), "in_taxonomy", "weight", F.explode("known"))
         .groupBy(F.col("col.name").alias("skill"), "synonym", "in_taxonomy")
         .agg(F.round(F.sum(F.col("weight") * F.col("col.weight")), 9).alias("context_similarity"))
-        .where(F.col("skill") != F.col("synonym"))
+        .where(~has_skill(skill, synonym) & ~has_skill(synonym, skill))
         .withColumn("spelling_similarity", _spelling_similarity("skill", "synonym"))
         .withColumn("score", (F.col("context_similarity") + F.col("spelling_similarity")) / 2)
         .transform(top_rows, [F.desc("score"), "synonym"], suggestions, ["skill"])

@@ -36,6 +36,32 @@ ERROR_SET = "reports/misclassified"
 _LABELS_LOGGED = 100
 
 
+def write_blank_sheet(
+    table: DataFrame,
+    path: str,
+    columns: PostingColumns = STAGED_COLUMNS,
+    size: int = SAMPLE_SIZE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Write and return a sheet of postings drawn at random, for labelling by hand."""
+    sheet = materialize(labeling.label_sample(labeling.posting_view(table, columns), size, seed))
+    write_sheet(sheet.hint("rebalance"), path)
+    return sheet
+
+
+def write_prefilled_sheet(
+    sheet: DataFrame,
+    table: DataFrame,
+    path: str,
+    id_column: str = "job_id",
+    label_column: str = "role_family",
+) -> DataFrame:
+    """Write and return the sheet with its labels overwritten by those of the table."""
+    prefilled = labeling.prefill_labels(sheet, table, id_column, label_column)
+    write_sheet(prefilled.hint("rebalance"), path)
+    return prefilled
+
+
 def write_final_sheet(sheet: DataFrame, path: str) -> dict[str, int]:
     """Write a tidied sheet, and log and return the rows of each of its commonest labels."""
     write_sheet(sheet, path)
@@ -133,10 +159,10 @@ def label_train_score(
     )
 
     def sample() -> None:
-        write_sheet(labeling.label_sample(labeling.posting_view(staged), sample_size, seed), blank)
+        write_blank_sheet(staged, blank, size=sample_size, seed=seed)
 
     def prefill() -> None:
-        write_sheet(labeling.prefill_labels(read_labels(spark, blank), staged), prefilled)
+        write_prefilled_sheet(read_labels(spark, blank), staged, prefilled)
 
     def recode() -> None:
         write_final_sheet(labeling.recode_labels(read_labels(spark, prefilled)), final)

@@ -8,12 +8,16 @@ from hireloom.operators.skills import SkillMatcher, taxonomy_table
 from hireloom.operators.terms import stop_word_list
 from hireloom.plans import warehouse as build
 from hireloom.sources.tables import RAW_POSTINGS, Warehouse
+from hireloom.streaming.job import replay_scrapes
 
 SCRAPES = "posting_scrapes"
 EXPORT_ARCHIVE = "posting_files"
 DRAFT_LABELS = "draft_labels"
 FINAL_LABELS = "reviewed_labels"
 
+# Incremental and streaming jobs take their input in this many batches.
+BATCHES = 3
+
 
 class Inputs:
     """The tables in ``data_dir``. Nothing is cached between calls."""
@@ -58,6 +62,10 @@ class Inputs:
         """The staged scrapes, each once."""
         return staging.stage_scrapes(self.table(SCRAPES))
 
+    def scrape_stream(self) -> DataFrame:
+        """The deliveries of the scrapes as a stream."""
+        return replay_scrapes(self.spark, self.path(SCRAPES), BATCHES)
+
     def warehouse(self, with_skills: bool = False) -> Warehouse:
         """A new scratch warehouse with the staging table, and the skills table if asked."""
         warehouse = Warehouse.in_scratch(self.spark)

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators import evaluation, labeling, splitting
-from hireloom.plans.classification import write_final_sheet
+from hireloom.plans.classification import (
+    write_blank_sheet,
+    write_final_sheet,
+    write_prefilled_sheet,
+)
 from hireloom.queries.inputs import DRAFT_LABELS, FINAL_LABELS, Inputs
 from hireloom.sources.scratch import materialize, scratch_path
 from hireloom.sources.sheets import read_labels, write_sheet
@@ -22,19 +26,18 @@ def posting_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).view()
 
 
-def label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 250 postings at random and write them as a blank sheet for labelling by hand."""
-    sheet = materialize(labeling.label_sample(Inputs(spark, data_dir).view()))
-    write_sheet(sheet, scratch_path(spark, "blank-sheet"))
-    return sheet
+def label_sample(
+    spark: SparkSession, data_dir: str, size: int = labeling.SAMPLE_SIZE, seed: int = labeling.SEED
+) -> DataFrame:
+    """Draw postings at random and write them as a blank sheet for labelling by hand."""
+    path = scratch_path(spark, "blank-sheet")
+    return write_blank_sheet(Inputs(spark, data_dir).staged(), path, size=size, seed=seed)
 
 
 def prefill_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the draft sheet with each posting's rule-based role filled in, for checking by hand."""
-    inputs = Inputs(spark, data_dir)
-    sheet = labeling.prefill_labels(inputs.table(DRAFT_LABELS), inputs.staged())
-    write_sheet(sheet, scratch_path(spark, "prefilled-sheet"))
-    return sheet
+    inputs, path = Inputs(spark, data_dir), scratch_path(spark, "prefilled-sheet")
+    return write_prefilled_sheet(inputs.table(DRAFT_LABELS), inputs.staged(), path)
 
 
 def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:

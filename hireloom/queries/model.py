@@ -8,43 +8,45 @@ from hireloom.ml.classifier import RoleClassifier, cross_validate
 from hireloom.operators import evaluation, labeling, predictions
 from hireloom.operators.skew import repeat_rows
 from hireloom.plans import classification
-from hireloom.plans.classification import ERROR_SET, MODEL, QUEUE_SHEET, SCORED_EXAMPLES
+from hireloom.plans.classification import QUEUE_SHEET, SCORED_EXAMPLES
 from hireloom.queries.inputs import FINAL_LABELS, Inputs
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import materialize, scratch_path
 from hireloom.sources.sheets import LABEL, write_sheet
-from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS
+from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS, Warehouse
+from hireloom.streaming.postings import PredictRoles
 
 
-class ModelRun:
-    """A new warehouse with the staged snapshot, and a classifier fitted on the final sheet."""
+def _fit(inputs: Inputs, postings: DataFrame | None = None) -> classification.Training:
+    postings = inputs.staged() if postings is None else postings
+    sheet = inputs.table(FINAL_LABELS)
+    return classification.fit_role_classifier(postings, sheet, inputs.stop_words())
+
+
+def _store(spark: SparkSession, training: classification.Training) -> str:
+    path = scratch_path(spark, "model")
+    training.model.save(spark, path)
+    return path
+
+
+class _ScoringRun:
+    """A new warehouse with the staging table and the predictions of a freshly stored model."""
 
     def __init__(self, spark: SparkSession, data_dir: str, with_skills: bool = False):
         inputs = Inputs(spark, data_dir)
         self.warehouse = inputs.warehouse(with_skills)
         self.postings = self.warehouse.read(STAGED_POSTINGS)
-        self.sheet = inputs.table(FINAL_LABELS)
-        self.training = classification.fit_role_classifier(
-            self.postings, self.sheet, inputs.stop_words()
-        )
-
-    def store_model(self) -> str:
-        """Save the model and return its path."""
-        self.training.model.save(self.warehouse.spark, self.warehouse.path(MODEL))
-        return self.warehouse.path(MODEL)
-
-    def store_predictions(self) -> DataFrame:
-        """Score all postings with the saved model and return the stored predictions table."""
+        training = _fit(inputs, self.postings)
+        self.classes = training.classes
         output = self.warehouse.path(PREDICTIONS)
-        classification.predict_roles(self.postings, self.store_model(), output)
-        return self.warehouse.read(PREDICTIONS)
+        classification.predict_roles(self.postings, _store(spark, training), output)
+        self.predictions = self.warehouse.read(PREDICTIONS)
 
 
 def train_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the final sheet, store model and reports, and return every labelled row's score."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.in_scratch(spark)
     classification.train_role_classifier(
-        warehouse, warehouse.read(STAGED_POSTINGS), inputs.table(FINAL_LABELS), inputs.stop_words()
+        warehouse, inputs.staged(), inputs.table(FINAL_LABELS), inputs.stop_words()
     )
     columns = ("posting_id", LABEL, "side", "pred_label", "pred_confidence")
     return repeat_rows(warehouse.read(SCORED_EXAMPLES).select(*columns, "copies")).drop("copy")
@@ -52,24 +54,25 @@ def train_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows by true and predicted class."""
-    training = ModelRun(spark, data_dir).training
+    training = _fit(Inputs(spark, data_dir))
     return evaluation.confusion_matrix(training.test_scores(), training.classes)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class on the held-out rows, with accuracy and both averages."""
-    return evaluation.classification_report(ModelRun(spark, data_dir).training.test_scores())
+    return evaluation.classification_report(_fit(Inputs(spark, data_dir)).test_scores())
 
 
 def misclassified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the held-out rows that the model got wrong, most confident first."""
-    run = ModelRun(spark, data_dir)
-    return classification.write_error_set(run.training.test_scores(), run.warehouse.path(ERROR_SET))
+    scores = _fit(Inputs(spark, data_dir)).test_scores()
+    return classification.write_error_set(scores, scratch_path(spark, "error-set"))
 
 
 def top_terms_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that speak most strongly for each class of the stored model."""
-    return RoleClassifier.load(spark, ModelRun(spark, data_dir).store_model()).top_terms(spark)
+    model_path = _store(spark, _fit(Inputs(spark, data_dir)))
+    return RoleClassifier.load(spark, model_path).top_terms(spark)
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,52 +86,58 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the predicted role and confidence of every staged posting."""
-    return ModelRun(spark, data_dir).store_predictions()
+    return _ScoringRun(spark, data_dir).predictions
+
+
+def stream_predict_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score scrapes with the stored role classifier as they arrive."""
+    inputs = Inputs(spark, data_dir)
+    job = PredictRoles(spark, scratch_path(spark, "stream"), _store(spark, _fit(inputs)))
+    return job.catch_up(inputs.scrape_stream()).drop("scrape_date")
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings per predicted role, as a check on a scoring run."""
-    return predictions.prediction_distribution(ModelRun(spark, data_dir).store_predictions())
+    return predictions.prediction_distribution(_ScoringRun(spark, data_dir).predictions)
 
 
 def postings_with_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged posting with its predicted role beside the rule-based one."""
-    run = ModelRun(spark, data_dir)
-    return predictions.with_predictions(run.postings, run.store_predictions()).drop("posting_id")
+    run = _ScoringRun(spark, data_dir)
+    return predictions.with_predictions(run.postings, run.predictions).drop("posting_id")
 
 
 def predictions_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skill mention with the predicted role of its posting."""
-    run = ModelRun(spark, data_dir, with_skills=True)
+    run = _ScoringRun(spark, data_dir, with_skills=True)
     job_skills = run.warehouse.read(JOB_SKILLS)
-    return predictions.with_predictions(job_skills, run.store_predictions()).drop("posting_id")
+    return predictions.with_predictions(job_skills, run.predictions).drop("posting_id")
 
 
 def role_mix_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 rows of the postings per location and predicted role."""
-    run = ModelRun(spark, data_dir)
-    return predictions.role_mix_by_location(run.postings, run.store_predictions())
+    run = _ScoringRun(spark, data_dir)
+    return predictions.role_mix_by_location(run.postings, run.predictions)
 
 
 def skill_demand_by_predicted_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 rows of the mentions per predicted role and skill."""
-    run = ModelRun(spark, data_dir, with_skills=True)
+    run = _ScoringRun(spark, data_dir, with_skills=True)
     job_skills = run.warehouse.read(JOB_SKILLS)
-    return predictions.skill_demand_by_predicted_role(job_skills, run.store_predictions())
+    return predictions.skill_demand_by_predicted_role(job_skills, run.predictions)
 
 
 def rule_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model and the title rules disagree, and what it makes of the rules' ``other``."""
-    run = ModelRun(spark, data_dir)
-    scored = run.store_predictions()
-    return predictions.rule_model_agreement(run.postings, scored, run.training.classes)
+    run = _ScoringRun(spark, data_dir)
+    return predictions.rule_model_agreement(run.postings, run.predictions, run.classes)
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 250 unlabelled postings that the model is least sure of as the next blank sheet."""
-    run = ModelRun(spark, data_dir)
-    view = labeling.posting_view(run.postings)
-    queue = materialize(predictions.review_queue(view, run.store_predictions(), run.sheet))
+    run = _ScoringRun(spark, data_dir)
+    view, labeled = labeling.posting_view(run.postings), Inputs(spark, data_dir).table(FINAL_LABELS)
+    queue = materialize(predictions.review_queue(view, run.predictions, labeled))
     sheet = queue.orderBy("place").withColumn(LABEL, F.lit(""))
     write_sheet(sheet, run.warehouse.path(QUEUE_SHEET))
     return queue

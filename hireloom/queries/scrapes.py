@@ -6,12 +6,10 @@ from hireloom.operators import demand, listings, reposts, sketches, staging
 from hireloom.operators.skills import SkillMatcher, attach_skills
 from hireloom.plans import incremental
 from hireloom.plans import warehouse as build
-from hireloom.queries.inputs import SCRAPES, Inputs
+from hireloom.queries.inputs import BATCHES, SCRAPES, Inputs
 from hireloom.sources.scratch import scratch_path
 from hireloom.sources.tables import LISTING_SKETCHES, STAGED_SCRAPES, Warehouse
 
-BATCHES = 3
-
 
 def stage_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every scrape, staged against its own day, in a table divided by day."""

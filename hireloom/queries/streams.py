@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.functions.keys import KEY_COLUMNS, job_id
 from hireloom.functions.text import clean_text
-from hireloom.queries.inputs import EXPORT_ARCHIVE, SCRAPES, Inputs
-from hireloom.queries.model import ModelRun
-from hireloom.queries.scrapes import BATCHES
+from hireloom.queries.inputs import BATCHES, EXPORT_ARCHIVE, Inputs
 from hireloom.sources.exports import unpack_exports
 from hireloom.sources.scratch import scratch_path
 from hireloom.streaming import monitors, postings
-from hireloom.streaming.job import StreamJob, replay_scrapes, watch_exports
+from hireloom.streaming.job import StreamJob, watch_exports
 
 
 def _run_on_scrapes(inputs: Inputs, job: type[StreamJob], *settings: object) -> DataFrame:
-    spark = inputs.spark
-    stream = replay_scrapes(spark, inputs.path(SCRAPES), BATCHES)
-    return job(spark, scratch_path(spark, "stream"), *settings).catch_up(stream)
+    folder = scratch_path(inputs.spark, "stream")
+    return job(inputs.spark, folder, *settings).catch_up(inputs.scrape_stream())
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +49,6 @@ def stream_listing_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_scrapes(inputs, postings.ListingSkills, inputs.taxonomy())
 
 
-def stream_predict_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score scrapes with the stored role classifier as they arrive."""
-    model_path = ModelRun(spark, data_dir).store_model()
-    scored = _run_on_scrapes(Inputs(spark, data_dir), postings.PredictRoles, model_path)
-    return scored.drop("scrape_date")
-
-
 def stream_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily demand counts for every skill, setting aside scrapes more than two days late."""
     inputs = Inputs(spark, data_dir)

@@ -1,8 +1,20 @@
 """Small file operations on whichever file system a path belongs to (local, HDFS, object store)."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from hireloom.errors import InputError
+
+# What Spark leaves in the folder of a table or model, whether or not the write has finished.
+_TRACES_OF_A_JOB = "{_SUCCESS,_temporary,part-*,*=*/part-*,metadata/_*}"
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark does not take its brackets and stars for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that a path belongs to, and the path as that file system takes it."""
@@ -39,6 +51,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/_SUCCESS", "")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if the path holds data that no job wrote, so that a mistyped output destroys nothing."""
+    file_system, traces = locate(spark, f"{literal_path(path)}/{_TRACES_OF_A_JOB}")
+    if exists(spark, path) and not file_system.globStatus(traces) and size_in_bytes(spark, path):
+        raise InputError(f"Will not replace {path}: it holds files that no job wrote")
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly below ``folder`` whose write ran to its end."""
     file_system, location = locate(spark, f"{folder}/*/_SUCCESS")

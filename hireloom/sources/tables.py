@@ -36,6 +36,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     ``rows`` must not be read from ``path``; use a ``KeyedTable`` to change a table in place.
     """
+    files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path).count()

@@ -53,7 +53,7 @@ def test_the_fit_reaches_the_exact_optimum(spark, rows):
 
 
 def test_a_hashed_model_still_learns_and_survives_storage(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(features, "MAX_FEATURES", 60)
+    monkeypatch.setattr(features, "MAX_MODEL_SIZE", 3 * 60)
     rows = themed_rows(3)[:80]
     model = RoleClassifier.fit(examples(spark, rows[:60]), STOP_WORDS)
     assert model.tfidf.buckets == 60

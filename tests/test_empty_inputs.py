@@ -15,7 +15,7 @@ FIXED_ROWS = {
     "title_rule_report": 3,
     "training_summary": 1,
 }
-NEED_DATA = {"stream_predict_roles", "term_vocabulary", "training_set"} | {
+NEED_DATA = {"term_vocabulary", "training_set"} | {
     name for name, query in all_queries().items() if query.__module__ == model.__name__
 }
 

@@ -20,7 +20,7 @@ def rows(frame, *columns):
 @pytest.fixture(scope="module")
 def result(spark, medium_dir):
     names = [name for name, query in all_queries().items() if query.__module__ == model.__name__]
-    results = start_queries(spark, [*names, "stream_predict_roles"], medium_dir)
+    results = start_queries(spark, names, medium_dir)
     return lambda name: results[name].result().to_pandas()
 
 

@@ -5,13 +5,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.errors import IncompleteOutputError
+from hireloom.errors import IncompleteOutputError, InputError
 from hireloom.operators.skills import extract_skills
 from hireloom.plans import warehouse as stages
 from hireloom.queries import warehouse as queries
 from hireloom.queries.inputs import EXPORT_ARCHIVE, SCRAPES, Inputs
 from hireloom.sources.exports import unpack_exports
-from hireloom.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from hireloom.sources.files import exists
+from hireloom.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    temporary_scratch,
+)
 from hireloom.sources.tables import (
     JOB_SKILLS,
     RAW_POSTINGS,
@@ -86,6 +92,27 @@ def test_no_stage_reads_a_half_written_table(spark, tmp_path):
         stages.stage_postings(warehouse)
 
 
+def test_only_the_output_of_a_job_is_ever_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    spark.range(3).write.options(**UNFINISHED).parquet(warehouse.path("unfinished"))
+    assert warehouse.replace("unfinished", spark.range(2)) == 2
+
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "todo.txt").write_text("keep me")
+    for name in ("notes", "notes/todo.txt", ""):
+        with pytest.raises(InputError, match="Will not replace"):
+            warehouse.replace(name, spark.range(2))
+    assert (tmp_path / "notes" / "todo.txt").exists()
+
+
+def test_temporary_scratch_removes_its_own_results_only(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        temporary = materialize(kept).inputFiles()
+    assert temporary and not any(exists(spark, path) for path in temporary)
+    assert materialize(kept).count() == 3
+
+
 def test_retagging_leaves_the_table_of_a_full_rebuild(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     warehouse, revised = inputs.warehouse(with_skills=True), inputs.taxonomy("revised_taxonomy")
