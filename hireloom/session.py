@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same few hundred plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,6 +27,12 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            # A megabyte of compressed text is seconds of work, so small inputs are cut finer.
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # Listing a local disk is quicker than starting a task per folder.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         }
     )

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,9 +38,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     ``rows`` must not be read from ``path``; use a ``KeyedTable`` to change a table in place.
     """
     files.require_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    observation = Observation()
+    counted = rows.observe(observation, F.count("*").alias("rows"))
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    written = observation.get["rows"]
     log.info("Wrote %d rows and %d columns to %s", written, len(rows.columns), path)
     return written
 
