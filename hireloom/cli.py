@@ -108,7 +108,7 @@ def view(warehouse: Warehouse, args: Namespace) -> None:
         warehouse.read(JOB_SKILLS),
         role=args.role,
         location=args.location,
-        date_range=(args.start, args.end),
+        date_range=(None, None) if args.undated else (args.start, args.end),
         top_n=args.top,
         trend_skill=args.skill,
         literal_location=not args.regex,
@@ -214,6 +214,7 @@ _OPTIONS = {
     "--regex": {"action": "store_true", "help": "read the location as a regular expression"},
     "--start": {"type": date.fromisoformat, "default": date.min},
     "--end": {"type": date.fromisoformat, "default": date.max},
+    "--undated": {"action": "store_true", "help": "ignore dates, so undated postings count too"},
     "--top": {"type": int, "default": dashboard.TOP_SKILLS},
     "--skill": {"help": "the skill whose trend is shown"},
     "--table": {"default": STAGED_POSTINGS, "help": "the warehouse table of postings"},
@@ -245,7 +246,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     stage: ("--snapshot-date",),
     tag: ("--taxonomy",),
     retag: ("--taxonomy",),
-    view: ("--role", "--location", "--regex", "--start", "--end", "--top", "--skill"),
+    view: ("--role", "--location", "--regex", "--start", "--end", "--undated", "--top", "--skill"),
     sample: (*_TABLE, "--size", "--seed", "--output"),
     prefill: ("--sheet", "--table", "--id-column", "--label-column", "--output"),
     standardize: ("--sheet", "--output"),

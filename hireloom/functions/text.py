@@ -1,6 +1,6 @@
 """Cleaning posting text and breaking it into words and terms."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,9 +60,17 @@ def words(text: Column | str, stop_words: Collection[str]) -> Column:
     return F.filter(found, lambda word: ~word.isin(sorted(stop_words)))
 
 
-def words_and_pairs(word_column: str) -> Column:
-    """The words of an array column, followed by every two neighbours joined by one space."""
-    followers = F.slice(word_column, 2, F.size(word_column))
-    space = F.lit(" ")
-    pairs = F.transform(followers, lambda word, i: F.concat(F.get(word_column, i), space, word))
-    return F.concat(word_column, pairs)
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Spark may otherwise recompute the value for each element of a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
+def words_and_pairs(text: Column | str, stop_words: Collection[str]) -> Column:
+    """The terms of a text: its :func:`words`, then every two neighbours joined by one space."""
+
+    def with_pairs(found: Column) -> Column:
+        followers, space = F.slice(found, 2, F.size(found)), F.lit(" ")
+        pairs = F.transform(followers, lambda word, i: F.concat(F.get(found, i), space, word))
+        return F.concat(found, pairs)
+
+    return evaluate_once(words(text, stop_words), with_pairs)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.errors import require_columns
 from hireloom.functions.skills import anchor_token, find_skills, has_skill, tokens
-from hireloom.functions.text import posting_text, strip_text
+from hireloom.functions.text import evaluate_once, posting_text, strip_text
 from hireloom.operators.skew import Lookup
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table
@@ -81,7 +81,8 @@ class SkillMatcher:
             .groupBy(key)
             .agg(F.flatten(F.collect_list("skills")).alias("skills"))
         )
-        found = F.filter(F.coalesce("skills", F.array()), lambda skill: has_skill(text, skill))
+        possible = F.coalesce("skills", F.array())
+        found = evaluate_once(text, lambda t: F.filter(possible, lambda skill: has_skill(t, skill)))
         return postings.join(candidates, key, "left").withColumn("skills", F.sort_array(found))
 
     def _categorize_by_join(self, found: DataFrame) -> DataFrame:

@@ -28,9 +28,7 @@ def with_terms(
 ) -> DataFrame:
     """Add ``terms``: every word of the text that is not a stop word, and every two neighbours."""
     text = posting_text() if text is None else text
-    return postings.withColumn("terms", words(text, stop_words)).withColumn(
-        "terms", words_and_pairs("terms")
-    )
+    return postings.withColumn("terms", words_and_pairs(text, stop_words))
 
 
 def each_term(rows: DataFrame, *keep: str) -> DataFrame:

@@ -79,8 +79,8 @@ class Training:
     classes: Sequence[str]
 
     def test_scores(self) -> DataFrame:
-        """The held-out examples with the model's predictions."""
-        return self.model.score(self.examples.where(F.col("side") == TEST))
+        """The held-out examples with the model's predictions, stored so they are scored once."""
+        return materialize(self.model.score(self.examples.where(F.col("side") == TEST)))
 
 
 def fit_role_classifier(

@@ -34,7 +34,8 @@ RAW_SCHEMA = f"file_id bigint, record_no bigint, {POSTING_FIELDS}, file string"
 REJECTED_SCHEMA = "file_id bigint, status string, missing string, file string"
 
 _DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
-_FILE_NUMBER = r"[/_](-?[0-9]+)\.(?i:csv)\z"
+_NUMBER_IN_NAME = r"[/_](-?[0-9]+)\.(?i:csv)\z"
+_NUMBER_IN_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
 
 
 def _finite_number(text: Column) -> Column:
@@ -50,11 +51,12 @@ def read_exports(spark: SparkSession, path: str) -> CsvLoad:
 def load_exports(records: DataFrame) -> CsvLoad:
     """The CSV records of all sound exports as postings, in the layout of ``RAW_SCHEMA``.
 
-    ``file_id`` is the number that ends a file's name, as in ``postings_17.csv``, and gives the
-    order of the files. It is null for other names, which are then ordered by their ``file`` path.
+    ``file_id`` is the number that ends a file's name, as in ``postings_17.csv``, or that of its
+    folder ``file_id=17``. It gives the order of the files; those without one go by ``file`` path.
     """
     load = load_columns(records, list(EXPORT_COLUMNS))
-    file_id = F.regexp_extract("file", _FILE_NUMBER, 1).try_cast("long")
+    numbers = (F.regexp_extract("file", p, 1) for p in (_NUMBER_IN_FOLDER, _NUMBER_IN_NAME))
+    file_id = F.coalesce(*(number.try_cast("long") for number in numbers))
     rows = (
         load.rows.withColumnsRenamed(EXPORT_COLUMNS)
         .withColumns({"file_id": file_id, "rating": _finite_number(F.col("rating"))})
@@ -75,14 +77,7 @@ def validate_exports(archive: DataFrame) -> DataFrame:
     return verdicts.withColumnRenamed("file", "file_id")
 
 
-def unpack_exports(archive: DataFrame, folder: str) -> int:
-    """Write each archived ``content`` byte for byte as ``postings_<file_id>.csv``; count the files.
-
-    The executors write the files. Each appears under its name only when whole, and a retried task
-    writes the same bytes again, so the folder may be watched meanwhile.
-    """
-    address = files.make_folder(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
-
+def _write_with_arrow(contents: DataFrame, address: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
         draft = f"{root}/.attempt-{TaskContext.get().taskAttemptId()}"
@@ -93,4 +88,19 @@ def unpack_exports(archive: DataFrame, folder: str) -> int:
                 file_system.move(draft, f"{root}/postings_{file_id}.csv")
             yield batch.select(["file_id"])
 
-    return archive.select("file_id", "content").mapInArrow(write, "file_id bigint").count()
+    return contents.mapInArrow(write, "file_id bigint").count()
+
+
+def unpack_exports(archive: DataFrame, folder: str) -> int:
+    """Write each archived ``content`` as a CSV file numbered by its ``file_id``; count the files.
+
+    The executors write the files, and each appears only when whole. On a mounted disk they are
+    named ``postings_17.csv``. On other storage Spark's own writer puts each in a folder of its own,
+    ``file_id=17``, which is slower to list but needs no second set of credentials.
+    """
+    contents = archive.select("file_id", "content")
+    address = files.make_folder(archive.sparkSession, folder)
+    if address.startswith("file:"):
+        return _write_with_arrow(contents, address)
+    contents.write.mode("append").partitionBy("file_id").text(folder)
+    return contents.count()

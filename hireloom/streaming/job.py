@@ -81,7 +81,7 @@ def watch_scrapes(spark: SparkSession, folder: str, files_per_batch: int = 1_000
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The files that appear in a folder, as a stream. A file must be whole when it appears."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return reader.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
 
 def replay_scrapes(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from hireloom.errors import IncompleteOutputError, InputError
 from hireloom.ml import features
-from hireloom.ml.classifier import RoleClassifier
+from hireloom.ml.classifier import RoleClassifier, cross_validate
 from hireloom.plans import classification
 from hireloom.plans.warehouse import stage_postings
 from hireloom.queries.inputs import Inputs
@@ -68,6 +68,13 @@ def test_a_hashed_model_still_learns_and_survives_storage(spark, tmp_path, monke
     assert tuples(loaded.predict(held_out)) == tuples(model.predict(held_out))
 
 
+def test_a_class_that_the_other_folds_lack_gets_no_probability(spark):
+    rows = [(text, "common", 1) for text in ("aa bb", "cc dd") * 6] + [("aa dd", "rare", 1)]
+    scored = cross_validate(examples(spark, rows), STOP_WORDS).where(f"{LABEL} = 'rare'")
+    columns = ("pred_label", "pred_confidence", "label_probability")
+    assert scored.select(*columns).collect() == [("common", 1.0, 0.0)]
+
+
 def test_training_needs_two_classes_and_a_vocabulary(spark):
     table = spark.range(10).selectExpr(
         "string(id) AS job_id", "'' AS title", "'' AS location", "'same' AS description_full"

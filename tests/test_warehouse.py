@@ -10,6 +10,7 @@ from hireloom.operators.skills import extract_skills
 from hireloom.plans import warehouse as stages
 from hireloom.queries import warehouse as queries
 from hireloom.queries.inputs import EXPORT_ARCHIVE, SCRAPES, Inputs
+from hireloom.sources import scratch
 from hireloom.sources.exports import unpack_exports
 from hireloom.sources.files import exists
 from hireloom.sources.scratch import (
@@ -27,7 +28,15 @@ from hireloom.sources.tables import (
     Warehouse,
 )
 from tests import odd_tables
-from tests.helpers import UNFINISHED, Stopped, assert_same_rows, sql_result, stop_on_call, tuples
+from tests.helpers import (
+    UNFINISHED,
+    Stopped,
+    assert_same_rows,
+    sql_result,
+    start_queries,
+    stop_on_call,
+    tuples,
+)
 from tests.test_csv import expected_records
 
 TABLES = (RAW_POSTINGS, STAGED_POSTINGS, JOB_SKILLS)
@@ -134,6 +143,17 @@ def test_rebuilding_a_day_leaves_the_others_alone(spark, odd_dir, tmp_path):
     assert_same_rows(warehouse.read(STAGED_SCRAPES), others)
 
 
+def test_jobs_run_on_storage_that_is_not_a_local_disk(spark, odd_dir, tmp_path, monkeypatch):
+    names = ["build_warehouse", "label_sheet_round_trip", "stream_ingest_files"]
+    local = start_queries(spark, names, odd_dir)
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: "viewfs://cluster/shared")
+    for name, mounted in start_queries(spark, names, odd_dir).items():
+        assert_same_rows(mounted.result(), local[name].result())
+    assert list(tmp_path.glob("*/exports-*/file_id=-10"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
