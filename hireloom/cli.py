@@ -21,13 +21,13 @@ from hireloom.plans import warehouse as stages
 from hireloom.plans.classification import BLANK_SHEET, FINAL_SHEET, MODEL, PREFILLED_SHEET
 from hireloom.queries.catalog import all_queries
 from hireloom.session import get_session
-from hireloom.sources import files
-from hireloom.sources.scratch import temporary_scratch
 from hireloom.sources.sheets import read_labels
 from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS, Warehouse
 from hireloom.sources.taxonomy import read_taxonomy
 from hireloom.streaming import monitors, postings
 from hireloom.streaming.job import watch_exports, watch_scrapes
+from hireloom.support import files
+from hireloom.support.scratch import temporary_scratch
 
 Command = Callable[[Warehouse, Namespace], None]
 

@@ -23,12 +23,12 @@ from hireloom.ml.regression import (
     fit_logistic_regression,
 )
 from hireloom.operators.labeling import SEED, view_text
-from hireloom.operators.skew import use_all_cores
 from hireloom.operators.splitting import assign_folds, balanced_weights, class_sizes
-from hireloom.sources import files
-from hireloom.sources.scratch import materialize
 from hireloom.sources.sheets import LABEL
 from hireloom.sources.tables import local_table
+from hireloom.support import files
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import use_all_cores
 
 _SETTINGS_FILE = "settings.json"
 

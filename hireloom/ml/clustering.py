@@ -10,8 +10,8 @@ from hireloom.functions.roles import OTHER
 from hireloom.functions.text import posting_text
 from hireloom.ml.features import EmptyVocabularyError, TfidfModel, cached_for_fitting
 from hireloom.operators.labeling import SEED
-from hireloom.operators.skew import Lookup
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup
 
 
 def _distances_to_means(assigned: DataFrame) -> DataFrame:

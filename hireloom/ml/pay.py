@@ -9,7 +9,7 @@ from hireloom.ml.features import term_counter
 from hireloom.operators.salaries import with_annual_pay
 from hireloom.operators.splitting import TEST, TRAIN
 from hireloom.operators.terms import each_term
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
 
 # Postings whose id ends in one of these digits are held out: 3 in 16.
 TEST_DIGITS = ("0", "1", "2")

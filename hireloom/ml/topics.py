@@ -11,7 +11,7 @@ from hireloom.functions.text import words
 from hireloom.ml.features import cached_for_fitting, term_counter
 from hireloom.operators.labeling import SEED
 from hireloom.operators.terms import select_vocabulary
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
 
 # Themes are described by this many words, the commonest that are not boilerplate.
 MODEL_WORDS = 20_000

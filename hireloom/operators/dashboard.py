@@ -16,7 +16,7 @@ from hireloom.operators import filters
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skills import skill_mentions
 from hireloom.operators.staging import coerce_dates
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
 
 TOP_SKILLS = 20
 TOP_SKILLS_PER_ROLE = 10

@@ -12,7 +12,7 @@ from hireloom.functions.text import null_if_empty
 from hireloom.operators.filters import ALL
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skills import ANY_SKILL, each_skill, each_skill_and_any
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
 
 CUBE_DIMENSIONS = ("role_family", "work_mode", "category")
 

@@ -16,9 +16,9 @@ from hireloom.functions.text import (
     strip_text,
     text_or_empty,
 )
-from hireloom.operators.skew import Lookup, repeat_rows
-from hireloom.sources.scratch import materialize
 from hireloom.sources.sheets import LABEL
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup, repeat_rows
 
 SAMPLE_SIZE = 250
 SEED = 42

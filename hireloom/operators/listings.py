@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import more_hours_apart
 from hireloom.functions.keys import content_digest
-from hireloom.operators.skew import range_buckets
 from hireloom.operators.staging import SCRAPE_ORDER
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import range_buckets
 
 STATE_COLUMNS = ("scrape_id", "title", "company", "location", "salary_raw", "role_family")
 VERSION_COLUMNS = ("title", "location", "salary_raw")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.keys import content_digest, seeded_draw
 from hireloom.operators.listings import listed
-from hireloom.operators.skew import Lookup
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup
 
 SIGNATURE_COLUMNS = ("title", "company", "location")
 

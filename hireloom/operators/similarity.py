@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.ranking import top_rows
-from hireloom.operators.skew import Lookup, use_all_cores
-from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup, use_all_cores
 
 # The longest skill list that is filed under all of its large subsets.
 MAX_EXACT_SKILLS = 12

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hireloom.errors import require_columns
 from hireloom.functions.skills import anchor_token, find_skills, has_skill, tokens
 from hireloom.functions.text import evaluate_once, posting_text, strip_text
-from hireloom.operators.skew import Lookup
-from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import local_table
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup
 
 # The largest taxonomy, in rows, that is compiled into one pattern and sent to every task.
 MAX_INLINE_SKILLS = 20_000

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from hireloom.errors import InputError
 from hireloom.functions.keys import seeded_draw
 from hireloom.operators.labeling import SEED
-from hireloom.operators.skew import collect_at_most, repeat_rows, running_total
-from hireloom.sources.scratch import materialize
 from hireloom.sources.sheets import LABEL
 from hireloom.sources.tables import local_table
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import collect_at_most, repeat_rows, running_total
 
 log = logging.getLogger(__name__)
 

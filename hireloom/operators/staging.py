@@ -11,7 +11,7 @@ from hireloom.functions import dates
 from hireloom.functions.keys import KEY_COLUMNS, job_id
 from hireloom.functions.roles import TITLE_RULES, RolePhrases, role_from_title
 from hireloom.functions.text import clean_text
-from hireloom.operators.skew import keep_first
+from hireloom.support.skew import keep_first
 
 # The day on which the snapshot was scraped; its relative dates count back from here.
 SNAPSHOT_DATE = date(2022, 11, 20)

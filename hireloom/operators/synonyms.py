@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hireloom.functions.skills import has_skill
 from hireloom.functions.text import posting_text, words
 from hireloom.operators.ranking import top_rows
-from hireloom.operators.skew import Lookup
 from hireloom.operators.skills import ANY_SKILL, each_skill_and_any
 from hireloom.operators.terms import skill_candidates
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup
 
 
 def _spelling_similarity(left: str, right: str) -> Column:

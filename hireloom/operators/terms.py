@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hireloom.errors import InputError
 from hireloom.functions.text import posting_text, words, words_and_pairs
-from hireloom.operators.skew import Lookup, collect_at_most
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup, collect_at_most
 
 # A vocabulary term occurs in at least this many postings, and in at most this share of them.
 MIN_POSTINGS = 2

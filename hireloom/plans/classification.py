@@ -11,13 +11,13 @@ from hireloom.ml.classifier import RoleClassifier, require_several_classes
 from hireloom.operators import evaluation, labeling, splitting
 from hireloom.operators.labeling import SAMPLE_SIZE, SEED, STAGED_COLUMNS, PostingColumns
 from hireloom.operators.predictions import prediction_distribution
-from hireloom.operators.skew import use_all_cores
 from hireloom.operators.splitting import TEST, TEST_SHARE, TRAIN
 from hireloom.plans.resume import folder_fingerprint, run_unless_current
 from hireloom.sources.csv_files import export_csv
-from hireloom.sources.scratch import materialize
 from hireloom.sources.sheets import LABEL, read_labels, write_sheet
 from hireloom.sources.tables import PREDICTIONS, STAGED_POSTINGS, Warehouse, replace_table
+from hireloom.support.scratch import materialize
+from hireloom.support.skew import use_all_cores
 
 log = logging.getLogger(__name__)
 

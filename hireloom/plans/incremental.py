@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators.listings import latest_states, listing_states
-from hireloom.operators.skew import keep_first, keep_last
 from hireloom.operators.skills import SkillMatcher
 from hireloom.operators.staging import SCRAPE_ORDER, STAGED_SCHEMA
-from hireloom.sources.scratch import materialize, temporary_scratch
 from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS
 from hireloom.sources.versioned import KeyedTable
+from hireloom.support.scratch import materialize, temporary_scratch
+from hireloom.support.skew import keep_first, keep_last
 
 # The staging table plus the scrape that each posting came from, which is null for the snapshot.
 POSTING_SCHEMA = f"{STAGED_SCHEMA}, scrape_id bigint, scraped_at timestamp"
@@ -82,7 +82,8 @@ class PostingStore:
 
     def merge(self, scrapes: DataFrame) -> None:
         """Add new postings, and replace those of which an earlier scrape has turned up."""
-        self._store(winning_scrapes(scrapes, self.postings(), "job_id", earliest=True))
+        stored = self._postings.rows_for(scrapes, self._skills.version())
+        self._store(winning_scrapes(scrapes, stored, "job_id", earliest=True))
 
     def _store(self, postings: DataFrame) -> None:
         version = self._skills.version() + 1
@@ -102,6 +103,6 @@ def upsert_listings(table: KeyedTable, scrapes: DataFrame) -> None:
     """Fold scrapes into the listings that they belong to; other listings are not written."""
     with temporary_scratch(table.spark):
         arrived = materialize(latest_states(listing_states(scrapes)))
-        stored = table.read().join(arrived, "job_link", "left_semi")
+        stored = table.rows_for(arrived)
         table.replace(table.version() + 1, latest_states(stored.unionByName(arrived)))
     table.compact_if_due()

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.sources import files
 from hireloom.sources.csv_records import list_files
+from hireloom.support import files
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hireloom.operators import skills, staging
 from hireloom.plans.resume import folder_fingerprint, run_unless_current, table_fingerprint
 from hireloom.sources.exports import read_exports, rejected_files
-from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import (
     JOB_SKILLS,
     RAW_POSTINGS,
@@ -23,6 +22,7 @@ from hireloom.sources.tables import (
     Warehouse,
     replace_table,
 )
+from hireloom.support.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hireloom.operators import dashboard, filters, skills
 from hireloom.operators.dashboard import mention_counts
 from hireloom.queries.inputs import Inputs
-from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS
+from hireloom.support.scratch import materialize
 
 SAVED_VIEWS = "saved_filters"
 REMOTE_IN_TWO_STATES = "^(hybrid )?remote in .+, (ql|zv)( |$)"

@@ -10,8 +10,8 @@ from hireloom.plans.classification import (
     write_prefilled_sheet,
 )
 from hireloom.queries.inputs import DRAFT_LABELS, FINAL_LABELS, Inputs
-from hireloom.sources.scratch import materialize, scratch_path
 from hireloom.sources.sheets import read_labels, write_sheet
+from hireloom.support.scratch import materialize, scratch_path
 
 
 def _examples(inputs: Inputs) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from hireloom.functions.roles import recoded_label
 from hireloom.ml.classifier import RoleClassifier, cross_validate
 from hireloom.operators import evaluation, labeling, predictions
-from hireloom.operators.skew import repeat_rows
 from hireloom.plans import classification
 from hireloom.plans.classification import QUEUE_SHEET, SCORED_EXAMPLES
 from hireloom.queries.inputs import FINAL_LABELS, Inputs
-from hireloom.sources.scratch import materialize, scratch_path
 from hireloom.sources.sheets import LABEL, write_sheet
 from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS, Warehouse
 from hireloom.streaming.postings import PredictRoles
+from hireloom.support.scratch import materialize, scratch_path
+from hireloom.support.skew import repeat_rows
 
 
 def _fit(inputs: Inputs, postings: DataFrame | None = None) -> classification.Training:

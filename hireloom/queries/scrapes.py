@@ -7,8 +7,8 @@ from hireloom.operators.skills import SkillMatcher, attach_skills
 from hireloom.plans import incremental
 from hireloom.plans import warehouse as build
 from hireloom.queries.inputs import BATCHES, SCRAPES, Inputs
-from hireloom.sources.scratch import scratch_path
 from hireloom.sources.tables import LISTING_SKETCHES, STAGED_SCRAPES, Warehouse
+from hireloom.support.scratch import scratch_path
 
 
 def stage_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from hireloom.functions.keys import KEY_COLUMNS, job_id
 from hireloom.functions.text import clean_text
 from hireloom.queries.inputs import BATCHES, EXPORT_ARCHIVE, Inputs
 from hireloom.sources.exports import unpack_exports
-from hireloom.sources.scratch import scratch_path
 from hireloom.streaming import monitors, postings
 from hireloom.streaming.job import StreamJob, watch_exports
+from hireloom.support.scratch import scratch_path
 
 
 def _run_on_scrapes(inputs: Inputs, job: type[StreamJob], *settings: object) -> DataFrame:

@@ -6,7 +6,7 @@ from hireloom.ml import clustering, topics
 from hireloom.operators import sketches, synonyms, terms
 from hireloom.operators.labeling import view_text
 from hireloom.queries.inputs import Inputs
-from hireloom.sources.scratch import materialize
+from hireloom.support.scratch import materialize
 
 
 def posting_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from hireloom.operators.skills import attach_skills
 from hireloom.plans import warehouse as build
 from hireloom.queries.inputs import EXPORT_ARCHIVE, Inputs
 from hireloom.sources.exports import unpack_exports, validate_exports
-from hireloom.sources.scratch import scratch_path
 from hireloom.sources.tables import JOB_SKILLS, RAW_POSTINGS, STAGED_POSTINGS, Warehouse
+from hireloom.support.scratch import scratch_path
 
 
 def _export_folder(inputs: Inputs) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireloom.sources import files
 from hireloom.sources.csv_files import OK, CsvLoad, check_files, load_columns
 from hireloom.sources.csv_records import read_records, split_contents
+from hireloom.support import files
 
 # The header names that an export must have, with the raw table's name for each.
 EXPORT_COLUMNS = {

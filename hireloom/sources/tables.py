@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hireloom.errors import IncompleteOutputError
-from hireloom.sources import files
-from hireloom.sources.scratch import scratch_path
+from hireloom.support import files
+from hireloom.support.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 

@@ -5,8 +5,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.errors import InputError
-from hireloom.sources import files
 from hireloom.sources.tables import local_table
+from hireloom.support import files
 
 TAXONOMY_SCHEMA = "category string, skills array<string>"
 

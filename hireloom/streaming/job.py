@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.sources.exports import POSTING_FIELDS
-from hireloom.sources.scratch import materialize, scratch_path, temporary_scratch
 from hireloom.sources.versioned import AppendTable, KeyedTable, VersionedTable
+from hireloom.support.scratch import materialize, scratch_path, temporary_scratch
 
 SCRAPE_SCHEMA = f"scrape_id bigint, scraped_at timestamp, received_at timestamp, {POSTING_FIELDS}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

@@ -12,7 +12,7 @@ from hireloom.operators.ranking import top_rows
 from hireloom.operators.skills import SkillMatcher, each_skill
 from hireloom.operators.staging import STAGED_SCRAPE_SCHEMA, stage_deliveries
 from hireloom.streaming.job import StreamJob
-from hireloom.streaming.memory import add_counts, days_of, remember, unseen_scrapes
+from hireloom.streaming.memory import BatchMemory
 
 # A scrape is late if it arrives more than this long after the page was seen.
 LATE_HOURS = 48
@@ -50,17 +50,16 @@ class SkillTrend(StreamJob):
         return stage_deliveries(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch)
-        late = unseen_scrapes(self._late, batch_id, batch.where(_is_late()), days)
-        self._late.append(batch_id, late)
-        on_time = unseen_scrapes(self._scrapes, batch_id, listed(batch).where(~_is_late()), days)
+        memory = BatchMemory(batch, batch_id)
+        memory.remember_scrapes(self._late, batch.where(_is_late()))
+        on_time = memory.unseen_scrapes(self._scrapes, listed(batch).where(~_is_late()))
         tagged = self._scrapes.append(batch_id, self._matcher.tag(on_time, key="scrape_id"))
         found = each_skill(tagged, "scrape_date", "job_link")
-        new_listings = remember(self._listings, batch_id, found, days)
+        new_listings = memory.remember_sightings(self._listings, found)
         increments = _ones(found, self._counts.key, "scrapes").unionByName(
             _ones(new_listings, self._counts.key, "listings"), allowMissingColumns=True
         )
-        add_counts(self._counts, batch_id, increments, days.cover("scrape_date"))
+        memory.add_counts(self._counts, increments)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -101,13 +100,13 @@ class WindowTopSkills(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch)
+        memory = BatchMemory(batch, batch_id)
         tagged = self._matcher.tag(batch.dropDuplicates(["scrape_id"]), key="scrape_id")
         found = each_skill(tagged, "scrape_date", "role_family", "job_link")
-        fresh = remember(self._sightings, batch_id, found, days)
-        nearby = self._sightings.read(batch_id - 1).where(days.cover("scrape_date", self._reach))
+        fresh = memory.remember_sightings(self._sightings, found)
+        nearby = memory.earlier(self._sightings, "job_link", self._reach)
         increments = _ones(self._windows_entered(fresh, nearby), self._counts.key, "listings")
-        add_counts(self._counts, batch_id, increments, days.cover("window_start", self._reach))
+        memory.add_counts(self._counts, increments, self._reach)
 
     def _windows_entered(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         """The windows that fresh sightings put a listing in and earlier ones did not."""
@@ -118,9 +117,9 @@ class WindowTopSkills(StreamJob):
             spans = F.transform(days, lambda day: F.sequence(F.date_sub(day, self._reach), day))
             return F.flatten(spans)
 
-        related = earlier.join(fresh, subject, "left_semi").withColumn("fresh", F.lit(False))
         return (
-            related.unionByName(fresh.withColumn("fresh", F.lit(True)))
+            earlier.withColumn("fresh", F.lit(False))
+            .unionByName(fresh.withColumn("fresh", F.lit(True)))
             .groupBy(*subject)
             .agg(F.array_except(windows(True), windows(False)).alias("entered"))
             .withColumn("window_start", F.explode("entered"))
@@ -151,11 +150,9 @@ class ListingSpells(StreamJob):
         return listed(stage_deliveries(stream)).select(*self._scrapes.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = remember(self._scrapes, batch_id, batch, days_of(batch))
+        fresh = BatchMemory(batch, batch_id).remember_scrapes(self._scrapes, batch)
         if self._spells.version() < batch_id:
-            touched = fresh.select("job_link").distinct()
-            stored = self._spells.read().join(touched, "job_link", "left_semi")
-            spells = stored.unionByName(short_spells(fresh, self._gap_hours))
+            spells = self._spells.rows_for(fresh).unionByName(short_spells(fresh, self._gap_hours))
             self._spells.replace(batch_id, join_spells(spells, self._gap_hours))
 
     def result(self) -> DataFrame:
@@ -190,12 +187,12 @@ class ScrapeHealth(StreamJob):
         return stage_deliveries(stream).select("scrape_id", "scrape_date", *faults)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch)
-        fresh = remember(self._scrapes, batch_id, batch, days)
+        memory = BatchMemory(batch, batch_id)
+        fresh = memory.remember_scrapes(self._scrapes, batch)
         increments = _ones(fresh, ["scrape_date", *self._FAULTS], "scrapes").unionByName(
             _ones(batch, ["scrape_date"], "deliveries"), allowMissingColumns=True
         )
-        add_counts(self._counts, batch_id, increments, days.cover("scrape_date"))
+        memory.add_counts(self._counts, increments)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.sources.files import locate
+from hireloom.support.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

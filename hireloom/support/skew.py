@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hireloom.errors import InputError
-from hireloom.sources import files
-from hireloom.sources.scratch import materialize, scratch_path
+from hireloom.support import files
+from hireloom.support.scratch import materialize, scratch_path
 
 # The largest stored size of a lookup table that is broadcast whole.
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024

@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from hireloom.operators import filters, skew, skills
+from hireloom.operators import filters, skills
 from hireloom.session import local_session
-from hireloom.sources import csv_records
+from hireloom.sources import csv_records, versioned
+from hireloom.support import skew
 from tests import odd_tables
 from tests.helpers import session_settings
 
@@ -64,4 +65,5 @@ def as_if_huge(spark):
         patch.setattr(skills, "MAX_INLINE_SKILLS", 0)
         patch.setattr(filters, "MAX_BROADCAST_VIEWS", 0)
         patch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 0)
+        patch.setattr(versioned, "MAX_BROADCAST_KEYS", 0)
         yield

@@ -12,6 +12,7 @@ STATED = sorted(set(sql.names()) & set(all_queries()))
 SIZE_DEPENDENT = [
     "extract_skills",
     "filter_postings",
+    "frequent_skill_sets",
     "label_sheet_round_trip",
     "listing_history",
     "prefill_labels",
@@ -19,6 +20,7 @@ SIZE_DEPENDENT = [
     "retag_after_taxonomy_edit",
     "salary_by_skill",
     "stream_listing_skills",
+    "stream_window_top_skills",
     "tfidf_features",
     "training_set",
 ]

@@ -10,15 +10,7 @@ from hireloom.operators.skills import extract_skills
 from hireloom.plans import warehouse as stages
 from hireloom.queries import warehouse as queries
 from hireloom.queries.inputs import EXPORT_ARCHIVE, SCRAPES, Inputs
-from hireloom.sources import scratch
 from hireloom.sources.exports import unpack_exports
-from hireloom.sources.files import exists
-from hireloom.sources.scratch import (
-    CHECKPOINT_SETTING,
-    materialize,
-    scratch_path,
-    temporary_scratch,
-)
 from hireloom.sources.tables import (
     JOB_SKILLS,
     RAW_POSTINGS,
@@ -27,6 +19,14 @@ from hireloom.sources.tables import (
     STAGED_SCRAPES,
     Warehouse,
 )
+from hireloom.support import scratch
+from hireloom.support.files import exists
+from hireloom.support.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    temporary_scratch,
+)
 from tests import odd_tables
 from tests.helpers import (
     UNFINISHED,
