@@ -10,22 +10,19 @@ from hireloom.functions.roles import OTHER
 from hireloom.functions.text import posting_text
 from hireloom.ml.features import EmptyVocabularyError, TfidfModel, cached_for_fitting
 from hireloom.operators.labeling import SEED
+from hireloom.operators.terms import tfidf_features
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import Lookup
 
 
-def _distances_to_means(assigned: DataFrame) -> DataFrame:
+def _distances_to_means(weights: DataFrame) -> DataFrame:
     """Each unit vector's distance to the mean of its cluster, as sqrt(1 - 2 x.mean + mean.mean).
 
-    The centres of k-means lag one step behind its assignment, so the means are taken afresh.
+    ``weights`` has one row per posting and ``term``. The centres of k-means lag one step behind its
+    assignment, so the means are taken afresh.
     """
-    vector = F.unwrap_udt("features")
-    entries = assigned.select(
-        "job_id",
-        "cluster",
-        F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("index", "weight"),
-    ).select("job_id", F.struct("cluster", "index").alias("cell"), "weight")
-    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("size"))
+    entries = weights.select("job_id", F.struct("cluster", "term").alias("cell"), "weight")
+    sizes = weights.groupBy("cluster").agg(F.count_distinct("job_id").alias("size"))
     cells = (
         entries.groupBy("cell")
         .agg(F.sum("weight").alias("sum"), F.count("*").alias("count"))
@@ -64,11 +61,19 @@ def cluster_unmatched_postings(
     except EmptyVocabularyError:
         return unclustered
     vectors = materialize(tfidf.transform(unmatched, posting_text()).select("job_id", "features"))
-    vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
-    count = vectors.count()
+    vector = F.unwrap_udt("features")
+    filled = vectors.where(F.size(vector["values"]) > 0)
+    count = filled.count()
     if not count:
         return unclustered
-    with cached_for_fitting(vectors, count, ["job_id"]) as cached:
+    with cached_for_fitting(filled, count, ["job_id"]) as cached:
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(cached)
-    assigned = materialize(model.transform(vectors))
-    return titles.join(_distances_to_means(assigned), "job_id", "left")
+
+    assigned = model.transform(vectors)
+    if tfidf.buckets is None:
+        entries = F.inline(F.arrays_zip(vector["indices"], vector["values"]))
+        weights = assigned.select("job_id", "cluster", entries.alias("term", "weight"))
+    else:
+        # Hashed vectors are good enough to cluster by, but distances are between the true ones.
+        weights = tfidf_features(postings, stop_words).join(assigned.drop("features"), "job_id")
+    return titles.join(_distances_to_means(materialize(weights)), "job_id", "left")

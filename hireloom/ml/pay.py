@@ -48,7 +48,7 @@ def estimate_salaries(tagged: DataFrame) -> DataFrame:
     """Per posting, its ``side``, stated ``annual_pay`` and ``estimated_pay`` in whole dollars.
 
     A ridge regression of log pay on title words, skills, role, place, employer and rating is solved
-    in one pass over the train side. Implausible amounts such as "$1 a year" carry no weight in it.
+    in one pass over the train side. Implausible amounts such as "$1 a year" are not learned from.
     The estimate is null only if there are no train rows.
     """
     side = (
@@ -70,14 +70,14 @@ def estimate_salaries(tagged: DataFrame) -> DataFrame:
         return rows.drop("terms").withColumn("estimated_pay", F.lit(None).cast("double"))
 
     lowest, highest = max(typical - _PLAUSIBLE_SPREAD, 0.0), typical + _PLAUSIBLE_SPREAD
-    commonest = each_term(train).groupBy("term").count().orderBy(F.desc("count"), "term")
+    plausible = train.where(F.col("label").between(lowest, highest))
+    commonest = each_term(plausible).groupBy("term").count().orderBy(F.desc("count"), "term")
     traits = [row.term for row in commonest.take(MODEL_TRAITS)]
     counter = term_counter(tagged.sparkSession, traits, "features")
-    weighted = train.withColumn("weight", F.col("label").between(lowest, highest).cast("double"))
     regression = LinearRegression(
-        solver="normal", weightCol="weight", standardization=False, regParam=_PRIOR_ROWS / count
+        solver="normal", standardization=False, regParam=_PRIOR_ROWS / count
     )
-    model = regression.fit(counter.transform(weighted))
+    model = regression.fit(counter.transform(plausible))
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(counter.transform(rows)).select(
         "job_id", "side", "annual_pay", F.rint(F.expm1(bounded)).alias("estimated_pay")

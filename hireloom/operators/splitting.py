@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -83,11 +83,11 @@ def training_summary(examples: DataFrame, test_share: float = TEST_SHARE) -> Dat
     )
 
 
-def _shuffled(rows: DataFrame, group: Sequence[str], draw: Column) -> DataFrame:
-    """Add ``before``: each row's position, from 0, in a random order of its group."""
+def _shuffled(rows: DataFrame, draw: Column) -> DataFrame:
+    """Add ``before``: each row's position, from 0, in a random order of its class."""
     bucket = F.shiftright(draw, 64 - _DRAW_BUCKET_BITS)
     drawn = rows.withColumns({"draw": draw, "bucket": bucket})
-    return running_total(drawn, group, ["draw", *rows.columns], F.lit(1))
+    return running_total(drawn, [LABEL], ["draw", *rows.columns], F.lit(1))
 
 
 def split_examples(
@@ -107,7 +107,7 @@ def split_examples(
     rows = materialize(repeat_rows(examples.select("posting_id", LABEL, "copies")))
     draw = seeded_draw("split", seed, "posting_id", LABEL, "copy")
     train_copies = (
-        _shuffled(rows, [LABEL], draw)
+        _shuffled(rows, draw)
         .join(F.broadcast(quota_table), LABEL)
         .groupBy("posting_id", LABEL)
         .agg(F.count_if(F.col("before") < F.col("quota")).alias("in_train"))
@@ -129,8 +129,9 @@ def stratified_split(
 
 
 def assign_folds(examples: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 1: the postings are shuffled and dealt out, each with all of its rows."""
-    postings = examples.select("posting_id").distinct()
-    dealt = _shuffled(postings, [], seeded_draw("fold", seed, "posting_id"))
-    fold = (F.col("before") % folds + 1).cast("int").alias("fold")
+    """Add ``fold``, from 1. Each class's postings are shuffled and dealt out with their rows."""
+    postings = examples.groupBy("posting_id").agg(F.min(LABEL).alias(LABEL))
+    dealt = _shuffled(postings, seeded_draw("fold", seed, "posting_id"))
+    first_dealt = F.pmod(seeded_draw("first fold", seed, LABEL), F.lit(folds))
+    fold = ((first_dealt + F.col("before")) % folds + 1).cast("int").alias("fold")
     return examples.join(dealt.select("posting_id", fold), "posting_id")

@@ -120,7 +120,7 @@ def _scrapes(rng):
 def _sheet(rng, ids):
     odd_ids = [None, "", "1234567890123e45", "007", ids[0].upper(), f" {ids[1]}"]
     chosen = rng.choices(ids, k=90) + [ids[2]] * 50 + odd_ids * 2
-    notes = ['say "hi",\r\nthen\\', " padded ", "\r", "#1", "﻿mark", "nan", '"', *_BLANKS]
+    notes = ['say "hi",\r\nthen\\', " padded ", "\r", "#1", "\ufeffmark", "nan", '"', *_BLANKS]
     rows = [(i, *rng.choices(notes, k=3), rng.choice(_LABELS + _BLANKS)) for i in chosen]
     return [*rows, (None,) * 5, (None,) * 5]
 
@@ -137,7 +137,7 @@ def export(records, header=tuple(EXPORT_COLUMNS), line_end="\n"):
 def _files(raw):
     contents = [
         export(raw[:40]),
-        "﻿" + export(raw[30:60], ("", *reversed(EXPORT_COLUMNS), "Page"), "\r\n"),
+        "\ufeff" + export(raw[30:60], ("", *reversed(EXPORT_COLUMNS), "Page"), "\r\n"),
         export(raw[:40]),
         export([]),
         "",

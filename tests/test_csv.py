@@ -26,7 +26,7 @@ csv.field_size_limit(10**8)
 
 def parse(content, columns):
     """The status, missing columns and rows that a file should get."""
-    text = io.StringIO(content.removeprefix("﻿") + "\n<end>", newline="")
+    text = io.StringIO(content.removeprefix("\ufeff") + "\n<end>", newline="")
     *records, last = (record for record in csv.reader(text) if record)
     if last != ["<end>"]:
         return "open_quote", "", None
@@ -85,7 +85,7 @@ def test_random_text_is_read_as_python_reads_it(spark, tmp_path, monkeypatch, wh
     monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", whole_file_limit)
     rng = random.Random(3)
     pieces = ['"', '"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "x", "é", " ", "\\", "NA"]
-    headers = ["b,a" + ",z" * 30 + "\n", '﻿\n"a",a,b\r\n', "a\n", ""]
+    headers = ["b,a" + ",z" * 30 + "\n", '\ufeff\n"a",a,b\r\n', "a\n", ""]
     contents = [
         rng.choice(headers) + "".join(rng.choices(pieces, k=rng.choice([0, 1, 4, 12, 40])))
         for _ in range(120)
@@ -130,7 +130,7 @@ def test_a_missing_path_is_named(spark, tmp_path):
         read_exports(spark, str(tmp_path / "nowhere"))
 
 
-CELLS = st.none() | st.sampled_from(MISSING_MARKERS) | st.text('"\\,\r\n\0#\t a﻿ 😀')
+CELLS = st.none() | st.sampled_from(MISSING_MARKERS) | st.text('"\\,\r\n\0#\t a\ufeff 😀')
 
 
 @given(st.lists(st.tuples(*[CELLS] * 5), min_size=80))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hireloom.ml import features
 from hireloom.ml.pay import estimate_salaries
 from hireloom.ml.topics import description_topics
 from hireloom.operators import sketches
@@ -84,7 +85,14 @@ def test_frequent_terms(spark, data_dir):
         assert (estimates.occurrences - counts[estimates.index]).abs().max() <= 0.0005 * total
 
 
-def test_clusters_are_stable_and_distances_exact(spark, data_dir):
+@pytest.mark.parametrize(
+    ("data_dir", "model_size"),
+    [("medium_dir", 10**7), ("odd_dir", 10**7), ("medium_dir", 8 * 12_000)],
+    ids=["shared tables", "odd rows", "hashed terms"],
+    indirect=["data_dir"],
+)
+def test_clusters_are_stable_and_distances_exact(spark, data_dir, model_size, monkeypatch):
+    monkeypatch.setattr(features, "MAX_MODEL_SIZE", model_size)
     found = text.cluster_unmatched_postings(spark, data_dir).toPandas().set_index("job_id")
     unmatched = sql_frame("stage_postings", data_dir).query("role_family == 'other'")
     weights = sql_frame("tfidf_features", data_dir).merge(unmatched.job_id)

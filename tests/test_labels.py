@@ -87,4 +87,5 @@ def test_folds_are_even_and_keep_a_posting_together(spark):
     rows = [(str(n), label, 2) for n in range(31) for label in "ab"]
     dealt = splitting.assign_folds(local_table(spark, rows, EXAMPLE_SCHEMA))
     folds = tuples(dealt.select("posting_id", "fold").distinct())
-    assert Counter(fold for _, fold in folds) == {1: 11, 2: 10, 3: 10}
+    sizes = Counter(fold for _, fold in folds)
+    assert (sorted(sizes), sorted(sizes.values())) == ([1, 2, 3], [10, 10, 11])

@@ -63,7 +63,7 @@ def column(spark, name, values):
     return local_table(spark, [(value,) for value in values], f"{name} string")
 
 
-@given(st.lists(st.text([*SPACES, "a", "é", "​", "﻿", "᠎", "😀"]), min_size=100))
+@given(st.lists(st.text([*SPACES, "a", "é", "\u200b", "\ufeff", "\u180e", "😀"]), min_size=100))
 def test_white_space_is_what_python_takes_it_to_be(spark, texts):
     results = column(spark, "text", texts).select(clean_text("text"), strip_text("text"))
     assert results.collect() == [(" ".join(text.split()), text.strip()) for text in texts]
