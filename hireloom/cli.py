@@ -15,8 +15,8 @@ from hireloom.operators import dashboard, labeling, predictions
 from hireloom.operators.labeling import PostingColumns
 from hireloom.operators.skills import taxonomy_table
 from hireloom.operators.splitting import TEST_SHARE
-from hireloom.operators.staging import SNAPSHOT_DATE
-from hireloom.plans import classification
+from hireloom.operators.staging import SNAPSHOT_DATE, stage_deliveries
+from hireloom.plans import classification, incremental
 from hireloom.plans import warehouse as stages
 from hireloom.plans.classification import BLANK_SHEET, FINAL_SHEET, MODEL, PREFILLED_SHEET
 from hireloom.queries.catalog import all_queries
@@ -184,6 +184,28 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
     _show("Skills per predicted role", demand)
 
 
+def scrapes(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage a Parquet table of scrapes by day, wholly or for one day only."""
+    deliveries = warehouse.spark.read.parquet(args.source)
+    if args.day:
+        stages.rebuild_scrape_day(warehouse, deliveries, args.day)
+    else:
+        stages.stage_scrapes(warehouse, deliveries)
+
+
+def merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge a batch of scrapes into the postings, skills and listings kept under "merged"."""
+    spark, folder = warehouse.spark, warehouse.path("merged")
+    store = incremental.PostingStore(spark, folder, _taxonomy(warehouse, args))
+    if store.is_new():
+        store.load_snapshot(warehouse.read(STAGED_POSTINGS))
+    batch = stage_deliveries(spark.read.parquet(args.source))
+    store.merge(batch)
+    listings = incremental.listing_table(spark, folder)
+    incremental.upsert_listings(listings, batch)
+    print(f"{store.postings().count():,} postings, {listings.read().count():,} listings")
+
+
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on a watched folder, resuming where it stopped."""
     spark, job_type = warehouse.spark, _STREAMS[args.job]
@@ -232,7 +254,8 @@ _OPTIONS = {
     "--seed": {"type": int, "default": labeling.SEED},
     "--limit": {"type": int, "default": predictions.REPORT_ROWS},
     "job": {"choices": list(_STREAMS)},
-    "--source": {"required": True, "help": "the folder in which files arrive"},
+    "--source": {"required": True, "help": "where the scrapes or exports are"},
+    "--day": {"type": date.fromisoformat, "help": "the only day to rebuild"},
     "--every": {"help": "keep running, with a trigger such as '1 minute'"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "the folder of input tables"},
@@ -255,6 +278,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     predict: (*_TABLE, "--model", "--output"),
     classify: ("--stop-words", "--size", "--test-share", "--seed"),
     report: ("--limit",),
+    scrapes: ("--source", "--day"),
+    merge: ("--source", "--taxonomy"),
     stream: ("job", "--source", "--every", "--taxonomy", "--model"),
     query: ("name", "--data"),
 }

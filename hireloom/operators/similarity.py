@@ -29,6 +29,8 @@ _SAMPLE_SIZES = (2, 3, 4, 6, 9, 13)
 
 # A subset is known by two 64-bit hashes of its skills' codes.
 _SUBSET = ["hash_a", "hash_b"]
+# What is filed of a posting. Only those under a sampled subset also carry their ``codes``.
+_CARD = ["job_id", "company", "size", "place"]
 
 
 def _shortlist(
@@ -57,8 +59,8 @@ def _all_subsets(lists: DataFrame, min_similarity: float, min_skills: int) -> Da
         F.when(F.bit_get("mask", F.lit(i)) == 1, F.get("codes", i)).otherwise(0)
         for i in range(MAX_EXACT_SKILLS)
     ]
-    return lists.join(F.broadcast(masks), F.size("codes") == F.col("rank")).select(
-        *lists.columns,
+    return lists.join(F.broadcast(masks), F.col("size") == F.col("rank")).select(
+        *_CARD,
         reduce(lambda key, code: key.bitwiseXOR(code), picked).alias("hash_a"),
         sum(F.shiftright(code, MAX_EXACT_SKILLS.bit_length()) for code in picked).alias("hash_b"),
         "rank",
@@ -68,15 +70,15 @@ def _all_subsets(lists: DataFrame, min_similarity: float, min_skills: int) -> Da
 
 def _sampled_subsets(lists: DataFrame, min_similarity: float) -> DataFrame:
     """File the long lists, and those long enough to match one; the long ones rank first."""
-    is_long = F.size("codes") > MAX_EXACT_SKILLS
+    is_long = F.col("size") > MAX_EXACT_SKILLS
     shuffled = F.sort_array(F.transform("codes", lambda code: F.xxhash64(code, "hash_b")))
     samples = F.array(*(F.xxhash64(F.slice("shuffled", 1, size)) for size in _SAMPLE_SIZES))
     filed = (
-        lists.where(F.size("codes") / (MAX_EXACT_SKILLS + 1) >= min_similarity)
+        lists.where(F.col("size") / (MAX_EXACT_SKILLS + 1) >= min_similarity)
         .withColumn("hash_b", F.explode(F.sequence(F.lit(1), F.lit(_SHUFFLES))))
         .withColumn("shuffled", shuffled)
         .withColumn("hash_a", F.explode(F.array_distinct(samples)))
-        .select(*lists.columns, *_SUBSET, (~is_long).cast("int").alias("rank"))
+        .select(*_CARD, "codes", *_SUBSET, (~is_long).cast("int").alias("rank"))
     )
     of_long_lists = filed.groupBy(*_SUBSET).agg(
         F.count("*").alias("count"), F.bool_or(is_long).alias("wanted")
@@ -86,13 +88,13 @@ def _sampled_subsets(lists: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _rate_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Keep the pairs of ``codes`` and ``other`` posting that match, and add their ``similarity``.
+    """Keep the pairs of a posting and an ``other`` that match, and add their ``similarity``.
 
     Under a sampled subset the lists are compared. Otherwise the subset is taken for the whole
     overlap, which gives a lower bound. A posting on the short list of a subset is also on that of
     the whole overlap, so the largest bound for a pair is its true similarity.
     """
-    size, other_size = F.size("codes"), F.col("other.size")
+    size, other_size = F.col("size"), F.col("other.size")
     shorter, longer = F.least(size, other_size), F.greatest(size, other_size)
     worth_comparing = (longer > MAX_EXACT_SKILLS) & (shorter / longer >= min_similarity)
     compared = F.when(worth_comparing, F.size(F.array_intersect("codes", "other.codes")))
@@ -102,26 +104,19 @@ def _rate_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _candidates(filed: DataFrame, matches: int, min_similarity: float) -> DataFrame:
-    """For each distinct skill list, the postings on its subsets' short lists that match it."""
-    shared_subsets = filed.groupBy(*_SUBSET).count().where(F.col("count") > 1)
-    filed = materialize(Lookup(shared_subsets, _SUBSET, "count").join(filed))
-    entry = F.struct(
-        "job_id",
-        "company",
-        F.size("codes").alias("size"),
-        F.when(F.col("shared").isNull(), F.col("codes")).alias("codes"),
-    )
+    """For the first posting of each skill list, the ``seeker``, the matches on its short lists."""
     shortlists = (
         _shortlist(filed, _SUBSET, ["rank"], matches)
         .groupBy(*_SUBSET)
-        .agg(F.collect_list(entry).alias("others"), F.max("count").alias("holders"))
+        .agg(F.collect_list(F.struct("job_id", "company", "size", "codes")).alias("others"))
     )
+    holders = filed.groupBy(*_SUBSET).count().where(F.col("count") > 1)
     return (
-        Lookup(shortlists, _SUBSET, "holders")
+        Lookup(shortlists.join(holders, _SUBSET), _SUBSET, "count")
         .join(filed.where(F.col("place") == 1))
         .withColumn("other", F.explode("others"))
         .transform(_rate_pairs, min_similarity)
-        .groupBy("codes", "other.job_id", "other.company")
+        .groupBy(F.col("job_id").alias("seeker"), "other.job_id", "other.company")
         .agg((-F.max("similarity")).alias("rank"))
     )
 
@@ -136,19 +131,22 @@ def similar_postings(
     """
     codes = F.transform("skills", lambda skill: F.xxhash64(skill)).alias("codes")
     postings = materialize(tagged.select("job_id", F.xxhash64("company").alias("company"), codes))
-    postings = postings.where(F.size("codes") >= min_skills)
+    postings = postings.withColumn("size", F.size("codes")).where(F.col("size") >= min_skills)
     delegates = use_all_cores(materialize(_shortlist(postings, ["codes"], [], matches)), "job_id")
-    filed = _all_subsets(delegates, min_similarity, min_skills).unionByName(
-        _sampled_subsets(delegates, min_similarity), allowMissingColumns=True
+    filed = materialize(
+        _all_subsets(delegates, min_similarity, min_skills).unionByName(
+            _sampled_subsets(delegates, min_similarity), allowMissingColumns=True
+        )
     )
     best = (
-        _shortlist(_candidates(filed, matches, min_similarity), ["codes"], ["rank"], matches)
-        .groupBy("codes")
+        _shortlist(_candidates(filed, matches, min_similarity), ["seeker"], ["rank"], matches)
+        .groupBy("seeker")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "job_id", "company"))).alias("others"))
     )
+    lists = postings.groupBy("codes").agg(F.min("job_id").alias("seeker"), F.count("*").alias("n"))
     elsewhere = F.filter("others", lambda other: other["company"] != F.col("company"))
     return (
-        Lookup(best.join(postings.groupBy("codes").count(), "codes"), "codes", "count")
+        Lookup(lists.join(best, "seeker"), "codes", "n")
         .join(postings)
         .select("job_id", F.explode(F.slice(elsewhere, 1, matches)).alias("other"))
         .select(

@@ -64,6 +64,10 @@ class PostingStore:
         self._skills = KeyedTable(spark, f"{folder}/{JOB_SKILLS}", JOB_SKILLS_SCHEMA, key)
         self._matcher = SkillMatcher(taxonomy)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self._skills.version() < 0
+
     def postings(self) -> DataFrame:
         """The stored postings, with the ``scrape_id`` and ``scraped_at`` that each came from."""
         return self._postings.read(self._skills.version())

@@ -4,7 +4,6 @@ Each stage reads the stored table before it, wholly replaces its own and returns
 """
 
 import logging
-from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from hireloom.sources.tables import (
     STAGED_POSTINGS,
     STAGED_SCRAPES,
     Warehouse,
+    replace_day,
     replace_table,
 )
 from hireloom.support.scratch import materialize
@@ -102,13 +102,9 @@ def stage_scrapes(warehouse: Warehouse, deliveries: DataFrame) -> int:
     return replace_table(staged, warehouse.path(STAGED_SCRAPES), partition_by=["scrape_date"])
 
 
-def rebuild_scrape_days(warehouse: Warehouse, deliveries: DataFrame, days: Iterable[date]) -> int:
-    """Replace these days of the staged scrapes, even by nothing, and leave the others alone."""
-    written = 0
-    for day in days:
-        midnight = datetime.combine(day, time(), UTC)
-        seen = F.col("scraped_at")
-        that_day = deliveries.where((seen >= midnight) & (seen < midnight + timedelta(days=1)))
-        folder = f"{warehouse.path(STAGED_SCRAPES)}/scrape_date={day.isoformat()}"
-        written += replace_table(staging.stage_scrapes(that_day).drop("scrape_date"), folder)
-    return written
+def rebuild_scrape_day(warehouse: Warehouse, deliveries: DataFrame, day: date) -> int:
+    """Replace one day of the staged scrapes, even by nothing, and leave the others alone."""
+    seen, midnight = F.col("scraped_at"), datetime.combine(day, time(), UTC)
+    that_day = deliveries.where((seen >= midnight) & (seen < midnight + timedelta(days=1)))
+    staged = staging.stage_scrapes(that_day)
+    return replace_day(staged, warehouse.path(STAGED_SCRAPES), "scrape_date", day)

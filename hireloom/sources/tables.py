@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,25 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    return _report_written(rows, path)
+
+
+def replace_day(rows: DataFrame, path: str, column: str, day: date) -> int:
+    """Replace one day of a table divided by ``column`` with these rows, and report how many.
+
+    The day's old files stay in place until the new ones have all been written.
+    """
+    spark, folder = rows.sparkSession, f"{path}/{column}={day.isoformat()}"
+    if not files.exists(spark, path):
+        files.mark_complete(spark, path)
+    if rows.isEmpty():
+        return replace_table(rows.drop(column), folder)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    return _report_written(rows.drop(column), folder)
+
+
+def _report_written(rows: DataFrame, path: str) -> int:
     written = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
     log.info("Wrote %d rows and %d columns to %s", written, len(rows.columns), path)
     return written

@@ -1,8 +1,11 @@
 import pytest
 
 from hireloom.cli import main
-from hireloom.queries.inputs import EXPORT_ARCHIVE, Inputs
+from hireloom.plans.warehouse import stage_postings
+from hireloom.queries.inputs import EXPORT_ARCHIVE, SCRAPES, Inputs
 from hireloom.sources.exports import unpack_exports
+from hireloom.sources.tables import STAGED_SCRAPES, Warehouse
+from tests.helpers import sql_frame
 
 pytest.importorskip("yaml")
 
@@ -33,6 +36,20 @@ def test_from_exports_to_reports(spark, medium_dir, tmp_path, run):
     assert built.splitlines()[0].split()[1] in run("stream", "ingest", "--source", exports)
 
 
+def test_scrapes_are_staged_and_merged(spark, small_dir, tmp_path, run):
+    inputs, warehouse = Inputs(spark, small_dir), Warehouse(spark, str(tmp_path / "warehouse"))
+    scrapes = sql_frame("stage_scrapes", small_dir)
+    day = scrapes.scrape_date.min()
+    run("scrapes", "--source", inputs.path(SCRAPES), "--day", day)
+    assert warehouse.read(STAGED_SCRAPES).count() == (scrapes.scrape_date == day).sum()
+
+    stage_postings(warehouse, raw=inputs.raw())
+    postings = len(sql_frame("merge_staged_postings", small_dir))
+    listings = len(sql_frame("upsert_current_listings", small_dir))
+    merged = run("merge", "--source", inputs.path(SCRAPES))
+    assert merged == f"{postings} postings, {listings} listings\n"
+
+
 def test_any_query_can_be_stored(spark, small_dir, tmp_path, run):
     run("query", "distinct_roles", "--data", small_dir)
     assert spark.read.parquet(str(tmp_path / "warehouse/results/distinct_roles")).count() == 6

@@ -136,10 +136,10 @@ def test_rebuilding_a_day_leaves_the_others_alone(spark, odd_dir, tmp_path):
     whole, files = warehouse.read(STAGED_SCRAPES).toArrow(), data_files(tmp_path)
     others = warehouse.read(STAGED_SCRAPES).where(F.col("scrape_date") != day).toArrow()
 
-    assert stages.rebuild_scrape_days(warehouse, deliveries, [day]) == len(whole) - len(others) > 0
+    assert stages.rebuild_scrape_day(warehouse, deliveries, day) == len(whole) - len(others) > 0
     assert_same_rows(warehouse.read(STAGED_SCRAPES), whole)
     assert all(f"scrape_date={day}" in path for path in files ^ data_files(tmp_path))
-    stages.rebuild_scrape_days(warehouse, deliveries.limit(0), [day])
+    stages.rebuild_scrape_day(warehouse, deliveries.limit(0), day)
     assert_same_rows(warehouse.read(STAGED_SCRAPES), others)
 
 
