@@ -41,9 +41,9 @@ def distinct_roles(postings: DataFrame) -> DataFrame:
     return postings.select("role_family").dropna().distinct().orderBy("role_family")
 
 
-def distinct_skills(mentions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def distinct_skills(mentions: DataFrame) -> DataFrame:
     """The skills that a view can chart, in order."""
-    return mentions.select(*by, "skill").dropna().distinct().orderBy(*by, "skill")
+    return mentions.select("skill").dropna().distinct().orderBy("skill")
 
 
 def date_bounds(postings: DataFrame) -> DataFrame:
@@ -55,14 +55,10 @@ def date_bounds(postings: DataFrame) -> DataFrame:
 
 def view_options(views: DataFrame, postings: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per ``filter_id``, the roles and dates of all postings and the skills of that view."""
-    choices = F.array_prepend(F.sort_array(F.collect_list("role_family")), filters.ALL)
-    roles = distinct_roles(postings).agg(F.array_join(choices, ", ")).scalar()
+    choices = F.array_prepend(F.sort_array(F.collect_set("role_family")), filters.ALL)
+    roles = postings.agg(F.array_join(choices, ", ")).scalar()
     bounds = date_bounds(postings).select(F.struct("*")).scalar()
-    skills = (
-        distinct_skills(mentions, ["filter_id"])
-        .groupBy("filter_id")
-        .agg(sorted_list(F.collect_list("skill")).alias("skills"))
-    )
+    skills = mentions.groupBy("filter_id").agg(sorted_list(F.collect_set("skill")).alias("skills"))
     return (
         views.select("filter_id", roles.alias("roles"), bounds.alias("bounds"))
         .join(skills, "filter_id", "left")

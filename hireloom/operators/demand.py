@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import null_if_empty
 from hireloom.operators.filters import ALL
+from hireloom.operators.listings import listed
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skills import ANY_SKILL, each_skill, each_skill_and_any
 from hireloom.support.scratch import materialize
@@ -94,7 +95,7 @@ def weekly_skill_growth(tagged_scrapes: DataFrame) -> DataFrame:
     monday = F.date_sub("scrape_date", F.weekday("scrape_date")).alias("week")
     week_before = Window.partitionBy("skill").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     return (
-        each_skill_and_any(tagged_scrapes.where(F.col("job_link") != ""), monday, "job_link")
+        each_skill_and_any(listed(tagged_scrapes), monday, "job_link")
         .groupBy("week", "skill")
         .agg(F.count_distinct("job_link").alias("listings"))
         .withColumn("share", F.col("listings") / _of_all("listings", "week"))

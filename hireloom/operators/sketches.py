@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import null_if_empty
 from hireloom.operators.filters import ALL
+from hireloom.operators.listings import listed
 from hireloom.operators.skills import each_skill
 from hireloom.operators.terms import each_term, with_terms
 
@@ -44,7 +45,7 @@ def approx_skill_reach(tagged: DataFrame) -> DataFrame:
 def daily_listing_sketches(scrapes: DataFrame) -> DataFrame:
     """Per day and role, the number of ``scrapes`` of listings and a ``sketch`` of their links."""
     return (
-        scrapes.where(F.col("job_link") != "")
+        listed(scrapes)
         .groupBy("scrape_date", "role_family")
         .agg(
             F.count("*").alias("scrapes"),

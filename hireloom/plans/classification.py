@@ -14,7 +14,7 @@ from hireloom.operators.predictions import prediction_distribution
 from hireloom.operators.splitting import TEST, TEST_SHARE, TRAIN
 from hireloom.plans.resume import folder_fingerprint, run_unless_current
 from hireloom.sources.csv_files import export_csv
-from hireloom.sources.sheets import LABEL, read_labels, write_sheet
+from hireloom.sources.sheets import read_labels, write_sheet
 from hireloom.sources.tables import PREDICTIONS, STAGED_POSTINGS, Warehouse, replace_table
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import use_all_cores
@@ -133,7 +133,7 @@ def train_role_classifier(
 def predict_roles(
     table: DataFrame, model_path: str, output: str, columns: PostingColumns = STAGED_COLUMNS
 ) -> int:
-    """Score every posting with a stored model into the table ``output``, and return its rows."""
+    """Score every posting with a stored model into the table ``output``, and count its rows."""
     model = RoleClassifier.load(table.sparkSession, model_path)
     return replace_table(model.predict(labeling.posting_view(table, columns)), output)
 
@@ -168,7 +168,7 @@ def label_train_score(
         write_final_sheet(labeling.recode_labels(read_labels(spark, prefilled)), final)
 
     def train() -> None:
-        sheet = read_labels(spark, final).select("posting_id", LABEL)
+        sheet = read_labels(spark, final)
         train_role_classifier(
             warehouse, staged, sheet, stop_words, test_share=test_share, seed=seed
         )
@@ -177,9 +177,9 @@ def label_train_score(
         predict_roles(staged, model, predictions)
 
     settings = [staged_version, sorted(stop_words), test_share, seed]
-    run_unless_current(spark, blank, [sample_size, seed], sample)
-    run_unless_current(spark, prefilled, [folder_fingerprint(spark, blank)], prefill)
-    run_unless_current(spark, final, [folder_fingerprint(spark, prefilled)], recode)
+    run_unless_current(spark, blank, [sample_size, seed], sample, adopt=True)
+    run_unless_current(spark, prefilled, [folder_fingerprint(spark, blank)], prefill, adopt=True)
+    run_unless_current(spark, final, [folder_fingerprint(spark, prefilled)], recode, adopt=True)
     run_unless_current(spark, model, [folder_fingerprint(spark, final), *settings], train)
     run_unless_current(spark, predictions, [folder_fingerprint(spark, model)], score)
     distribution = dict(prediction_distribution(warehouse.read(PREDICTIONS)).collect())

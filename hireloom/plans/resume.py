@@ -27,19 +27,20 @@ def folder_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def run_unless_current(
-    spark: SparkSession, output: str, inputs: list, step: Callable[[], object]
-) -> bool:
-    """Run ``step`` unless the folder ``output`` was built from equal ``inputs``; say if it ran.
+    spark: SparkSession, output: str, inputs: list, step: Callable[[], object], adopt: bool = False
+) -> None:
+    """Run ``step`` unless the folder ``output`` was built from equal ``inputs``.
 
     ``inputs`` are fingerprints and settings. They are noted in the folder once the step has
-    finished, so a step that was stopped halfway runs again.
+    finished, so a step that was stopped halfway runs again. With ``adopt``, a complete output that
+    was made some other way counts as current too.
     """
     receipt, current = f"{output}/{_RECEIPT}", json.dumps(inputs, default=str)
-    if files.exists(spark, receipt):
-        if files.read_text(spark, receipt) == current and files.is_complete(spark, output):
-            log.info("%s is up to date", output)
-            return False
-        files.write_text(spark, receipt, "")
-    step()
+    noted = files.read_text(spark, receipt) if files.exists(spark, receipt) else None
+    if files.is_complete(spark, output) and (noted == current or (adopt and noted is None)):
+        log.info("%s is up to date", output)
+    else:
+        if noted:
+            files.write_text(spark, receipt, "")
+        step()
     files.write_text(spark, receipt, current)
-    return True

@@ -21,7 +21,9 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("hireloom").config(map=options).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session sized for one machine."""
     return get_session(
         {
@@ -32,7 +34,10 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
             # A megabyte of compressed text is seconds of work, so small inputs are cut finer.
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # Every sort and aggregation starts by clearing one page of memory.
+            "spark.buffer.pageSize": "2m",
             # Listing a local disk is quicker than starting a task per folder.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+            **(settings or {}),
         }
     )

@@ -5,14 +5,24 @@ from pyspark.sql import functions as F
 
 from hireloom.errors import InputError
 from hireloom.sources.csv_files import OK, export_csv, load_columns
-from hireloom.sources.csv_records import read_records
+from hireloom.sources.csv_records import list_files, read_records
+from hireloom.support import files
 
 LABEL = "role_family_label"
 SHEET_COLUMNS = ("posting_id", "title", "location", "description", LABEL)
 
 
+def _was_edited(spark: SparkSession, path: str) -> bool:
+    if not files.is_complete(spark, path):
+        return False
+    is_newer = F.unix_millis("modificationTime") > files.completed_at(spark, path)
+    return not list_files(spark, path).where(is_newer).isEmpty()
+
+
 def write_sheet(sheet: DataFrame, path: str) -> None:
-    """Create or replace a label sheet as headed CSV without an index column."""
+    """Create or replace a label sheet as headed CSV, unless that would lose edits made by hand."""
+    if _was_edited(sheet.sparkSession, path):
+        raise InputError(f"Will not replace {path}: it was edited by hand, so move it away first")
     export_csv(sheet.select(*SHEET_COLUMNS), path)
 
 

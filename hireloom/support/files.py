@@ -46,6 +46,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def completed_at(spark: SparkSession, folder: str) -> int:
+    """When the write into a complete folder ended, in milliseconds since 1970."""
+    file_system, marker = locate(spark, f"{folder}/_SUCCESS")
+    return file_system.getFileStatus(marker).getModificationTime()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the marker that :func:`is_complete` looks for."""
     write_text(spark, f"{folder}/_SUCCESS", "")

@@ -26,7 +26,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # The tables are tiny, so the time goes into starting tasks and describing plans.
+    lean = {"spark.default.parallelism": "2", "spark.sql.ui.explainMode": "simple"}
+    session = local_session(settings=lean)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,6 +53,11 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="class")
 def as_if_huge(spark):
     """Lowers every size limit, so that small inputs take the paths that large ones would."""

@@ -95,10 +95,14 @@ def test_the_workflow_resumes_and_keeps_hand_edits(spark, small_dir, tmp_path, m
     def files(name):
         return set(Path(warehouse.path(name)).rglob("part-*"))
 
+    blank = warehouse.path(classification.BLANK_SHEET)
+    classification.write_blank_sheet(inputs.staged(), blank, size=90, seed=7)
+    drawn = files("labels")
     stop_on_call(monkeypatch, classification, "train_role_classifier", 1)
     with pytest.raises(Stopped):
         run()
     sheets = files("labels")
+    assert drawn < sheets
     first = run()
     assert "other" in first and files("labels") == sheets
     assert all(files(name) for name in (classification.CONFUSION_MATRIX, classification.ERROR_SET))
@@ -111,3 +115,9 @@ def test_the_workflow_resumes_and_keeps_hand_edits(spark, small_dir, tmp_path, m
     edited = run()
     assert edited["edited"] > 0 and "other" not in edited
     assert sum(edited.values()) == sum(first.values()) and files("labels") == sheets
+
+    for path in files(classification.PREFILLED_SHEET):
+        path.touch()
+    with pytest.raises(InputError, match="edited by hand"):
+        run()
+    assert files("labels") == sheets

@@ -19,11 +19,6 @@ from hireloom.sources.tables import local_table
 from tests.helpers import sql_frame, tuples
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def about_distinct(values):
     return pytest.approx(values[values != ""].nunique(), rel=0.05, abs=2)
 

@@ -28,6 +28,7 @@ from hireloom.support.scratch import (
     temporary_scratch,
 )
 from tests import odd_tables
+from tests.exact_csv import expected_records
 from tests.helpers import (
     UNFINISHED,
     Stopped,
@@ -37,7 +38,6 @@ from tests.helpers import (
     stop_on_call,
     tuples,
 )
-from tests.test_csv import expected_records
 
 TABLES = (RAW_POSTINGS, STAGED_POSTINGS, JOB_SKILLS)
 
