@@ -100,7 +100,8 @@ def _hash_last_deletion(shortened: DataFrame) -> DataFrame:
         return F.when(block.isNull(), 0).otherwise(F.xxhash64("block_no", block))
 
     rest, own, shifted = F.col("rest"), F.col("own"), F.col("shifted")
-    both = F.arrays_zip(blocks(rest).alias("own"), blocks(F.substr(rest, F.lit(2))).alias("shifted"))
+    from_second = F.substr(rest, F.lit(2))
+    both = F.arrays_zip(blocks(rest).alias("own"), blocks(from_second).alias("shifted"))
     string = Window.partitionBy(*_PLACE, "gaps").orderBy("block_no")
     so_far = string.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = string.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
