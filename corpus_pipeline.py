@@ -42,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the target mix. A document of a scarce source may come twice, one without words never."""
+    """Draw the target mix. Texts of a scarce source may come twice, those without words never."""
     return unpacked(queries.to_target_mix(packed(docs, "doc_id", "text", "lang", "source")))
 
 
