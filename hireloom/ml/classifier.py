@@ -2,7 +2,8 @@
 
 import heapq
 import json
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -23,13 +24,22 @@ from hireloom.ml.regression import (
     fit_logistic_regression,
 )
 from hireloom.operators.labeling import SEED, view_text
-from hireloom.operators.splitting import assign_folds, balanced_weights, class_sizes
+from hireloom.operators.splitting import (
+    assign_folds,
+    balanced_weights,
+    class_sizes,
+    sample_per_class,
+)
 from hireloom.sources.sheets import LABEL
 from hireloom.sources.tables import local_table
 from hireloom.support import files
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import use_all_cores
 
+log = logging.getLogger(__name__)
+
+MAX_TRAINING_ROWS = 500_000
+
 _SETTINGS_FILE = "settings.json"
 
 
@@ -53,13 +63,24 @@ class RoleClassifier:
         cls,
         examples: DataFrame,
         stop_words: Collection[str],
+        max_rows: int = MAX_TRAINING_ROWS,
+        sizes: Mapping[str, int] | None = None,
         max_iterations: int = MAX_ITERATIONS,
         tolerance: float = TOLERANCE,
     ) -> "RoleClassifier":
-        """Learn vocabulary, class weights and coefficients from stored examples."""
-        sizes = class_sizes(examples)
+        """Learn vocabulary, class weights and coefficients from stored examples.
+
+        The model has a coefficient for every vocabulary term, so it grows with the labelled rows.
+        Of more than ``max_rows``, about that many at most are drawn, evenly from the classes.
+        ``sizes`` are the examples' :func:`class_sizes`, if the caller knows them already.
+        """
+        sizes = sizes or class_sizes(examples)
+        if sum(sizes.values()) > max_rows:
+            examples = sample_per_class(examples, sizes, max_rows / len(sizes))
+            sizes = class_sizes(examples)
+            log.warning("Fitting on a sample of %d labelled rows", sum(sizes.values()))
         total = sum(sizes.values())
-        tfidf = TfidfModel.fit(examples, view_text(), stop_words, total, len(sizes))
+        tfidf = TfidfModel.fit(examples, view_text(), stop_words, total)
         classes = local_table(
             examples.sparkSession,
             [(float(i), *entry) for i, entry in enumerate(balanced_weights(sizes).items())],
@@ -78,11 +99,7 @@ class RoleClassifier:
         """Create or replace the stored model, with its vocabulary, stop words and classes."""
         files.require_replaceable(spark, path)
         PipelineModel([*self.tfidf.stages.stages, self.regression]).write().overwrite().save(path)
-        settings = {
-            "classes": self.classes,
-            "stop_words": self.tfidf.stop_words,
-            "buckets": self.tfidf.buckets,
-        }
+        settings = {"classes": self.classes, "stop_words": self.tfidf.stop_words}
         files.write_text(spark, f"{path}/{_SETTINGS_FILE}", json.dumps(settings))
         files.mark_complete(spark, path)
 
@@ -93,7 +110,7 @@ class RoleClassifier:
             raise IncompleteOutputError(f"No complete model at {path}; train one first")
         settings = json.loads(files.read_text(spark, f"{path}/{_SETTINGS_FILE}"))
         *stages, regression = PipelineModel.load(path).stages
-        tfidf = TfidfModel(settings["stop_words"], settings["buckets"], PipelineModel(stages))
+        tfidf = TfidfModel(settings["stop_words"], PipelineModel(stages))
         return cls(settings["classes"], tfidf, regression)
 
     def score(self, view: DataFrame) -> DataFrame:

@@ -1,47 +1,110 @@
-"""Clustering the postings that no title rule catches, to discover missing role families."""
+"""Clustering the postings that no title rule catches, to discover missing role families.
+
+This is k-means on tables. A vector is one row per ``job_id`` and ``term`` with its ``weight``, and
+the centres are one row per term, so the vocabulary may be of any size.
+"""
 
 from collections.abc import Collection
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.keys import seeded_draw
 from hireloom.functions.roles import OTHER
-from hireloom.functions.text import posting_text
-from hireloom.ml.features import EmptyVocabularyError, TfidfModel, cached_for_fitting
 from hireloom.operators.labeling import SEED
 from hireloom.operators.terms import tfidf_features
+from hireloom.sources.tables import local_table
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import Lookup
 
+# The search ends when at most this share of the postings is nearer to another cluster's mean.
+UNSETTLED_SHARE = 0.03
+
+_STARTERS_PER_GROUP = 16
+
 
-def _distances_to_means(weights: DataFrame) -> DataFrame:
-    """Each unit vector's distance to the mean of its cluster, as sqrt(1 - 2 x.mean + mean.mean).
+def starting_groups(weights: DataFrame, groups: int, seed: int) -> DataFrame:
+    """A ``cluster`` for a few postings with different unit vectors, for a fit to start from.
 
-    ``weights`` has one row per posting and ``term``. The centres of k-means lag one step behind its
-    assignment, so the means are taken afresh.
+    Centres are picked among them one by one, each time the one that brings the rest nearest.
     """
-    entries = weights.select("job_id", F.struct("cluster", "term").alias("cell"), "weight")
-    sizes = weights.groupBy("cluster").agg(F.count_distinct("job_id").alias("size"))
-    cells = (
-        entries.groupBy("cell")
-        .agg(F.sum("weight").alias("sum"), F.count("*").alias("count"))
-        .withColumn("cluster", F.col("cell.cluster"))
-        .join(F.broadcast(sizes), "cluster")
-        .select("cell", "cluster", "count", (F.col("sum") / F.col("size")).alias("mean"))
+    entry = seeded_draw("start", seed, "term", F.round("weight", 9))
+    starters = (
+        weights.groupBy("job_id")
+        .agg(F.bit_xor(entry).alias("draw"))
+        .groupBy("draw")
+        .agg(F.min("job_id"))
+        .orderBy("draw")
+        .take(_STARTERS_PER_GROUP * groups)
     )
-    means = Lookup(cells, "cell", "count")
-    lengths = means.table.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
-    distance = F.sqrt(F.greatest(1 - 2 * F.col("product") + F.col("squared_length"), F.lit(0.0)))
+    spark, ids = weights.sparkSession, [job_id for _, job_id in starters]
+    numbers = F.broadcast(local_table(spark, enumerate(ids), "number int, job_id string"))
+    vectors = weights.join(numbers, "job_id").select("term", "number", "weight")
+    cosines = np.zeros((len(ids), len(ids)))
+    for row, column, cosine in (
+        vectors.join(vectors.toDF("term", "other", "other_weight"), "term")
+        .groupBy("number", "other")
+        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 9))
+        .collect()
+    ):
+        cosines[row, column] = cosine
+    nearest, cluster = np.full(len(ids), -1.0), np.zeros(len(ids), int)
+    for number in range(min(groups, len(ids))):
+        centre = cosines[np.maximum(cosines, nearest).sum(axis=1).argmax()]
+        cluster[centre > nearest] = number
+        nearest = np.maximum(centre, nearest)
+    return local_table(spark, zip(ids, cluster.tolist(), strict=True), "job_id string, cluster int")
+
+
+def _measure(weights: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each posting's ``distance`` to the mean of its ``cluster``, and the ``nearest`` cluster.
+
+    The squared distance of a unit vector x to a mean is 1 - 2 x.mean + mean.mean.
+    """
+    numbers, weight = sorted(sizes), F.col("weight")
+    places = range(len(numbers))
+    entries = weights.join(members, "job_id", "left")
+    means = (F.sum(F.when(F.col("cluster") == n, weight).otherwise(0)) / sizes[n] for n in numbers)
+    centres = Lookup(
+        entries.groupBy("term").agg(F.array(*means).alias("mean"), F.count("*").alias("count")),
+        "term",
+        "count",
+    )
+    lengths = centres.table.agg(*(F.sum(F.col("mean")[i] ** 2) for i in places)).first()
+    squares = F.array(*(1 - 2 * F.sum(weight * F.col("mean")[i]) + lengths[i] for i in places))
+    # Rounding keeps the order of summation from parting equal vectors.
+    offers = (F.struct(F.round(F.col("squares")[i], 9), F.lit(numbers[i])) for i in places)
+    own = F.get("squares", F.array_position(F.lit(numbers), F.col("cluster")) - 1)
     return (
-        means.join(entries)
+        centres.join(entries)
         .groupBy("job_id", "cluster")
-        .agg(F.sum(F.col("weight") * F.col("mean")).alias("product"))
-        .join(F.broadcast(lengths), "cluster")
-        .select("job_id", "cluster", distance.alias("distance"))
+        .agg(squares.alias("squares"))
+        .select(
+            "job_id",
+            "cluster",
+            F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance"),
+            F.array_min(F.array(*offers))["col2"].alias("nearest"),
+        )
     )
 
 
+def _k_means(weights: DataFrame, clusters: int, seed: int) -> DataFrame:
+    members = starting_groups(weights, clusters, seed)
+    sizes = dict(members.groupBy("cluster").count().collect())
+    if not sizes:
+        return members.withColumn("distance", F.lit(0.0))
+    while True:
+        measured = materialize(_measure(weights, members, sizes))
+        moves = ~F.col("cluster").eqNullSafe(F.col("nearest"))
+        counts = measured.groupBy("nearest").agg(F.count("*"), F.count_if(moves)).collect()
+        sizes = {cluster: size for cluster, size, _ in counts}
+        if sum(moving for _, _, moving in counts) <= UNSETTLED_SHARE * sum(sizes.values()):
+            if measured.where("cluster IS NULL").isEmpty():
+                return measured.drop("nearest")
+        members = measured.select("job_id", F.col("nearest").alias("cluster"))
+
+
 def cluster_unmatched_postings(
     postings: DataFrame, stop_words: Collection[str], clusters: int = 8, seed: int = SEED
 ) -> DataFrame:
@@ -50,30 +113,6 @@ def cluster_unmatched_postings(
     Vectors are weighted by the vocabulary of all postings. A posting without any vocabulary term
     has a null cluster and distance.
     """
-    unmatched = postings.where(F.col("role_family") == OTHER)
-    titles = unmatched.select("job_id", "title")
-    unclustered = titles.withColumns(
-        {"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
-    )
-    try:
-        texts = postings.withColumn("copies", F.lit(1))
-        tfidf = TfidfModel.fit(texts, posting_text(), stop_words, postings.count(), clusters)
-    except EmptyVocabularyError:
-        return unclustered
-    vectors = materialize(tfidf.transform(unmatched, posting_text()).select("job_id", "features"))
-    vector = F.unwrap_udt("features")
-    filled = vectors.where(F.size(vector["values"]) > 0)
-    count = filled.count()
-    if not count:
-        return unclustered
-    with cached_for_fitting(filled, count, ["job_id"]) as cached:
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(cached)
-
-    assigned = model.transform(vectors)
-    if tfidf.buckets is None:
-        entries = F.inline(F.arrays_zip(vector["indices"], vector["values"]))
-        weights = assigned.select("job_id", "cluster", entries.alias("term", "weight"))
-    else:
-        # Hashed vectors are good enough to cluster by, but distances are between the true ones.
-        weights = tfidf_features(postings, stop_words).join(assigned.drop("features"), "job_id")
-    return titles.join(_distances_to_means(materialize(weights)), "job_id", "left")
+    unmatched = postings.where(F.col("role_family") == OTHER).select("job_id", "title")
+    weights = tfidf_features(postings, stop_words).join(unmatched, "job_id", "left_semi")
+    return unmatched.join(_k_means(materialize(weights), clusters, seed), "job_id", "left")

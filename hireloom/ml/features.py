@@ -1,48 +1,36 @@
-"""TF-IDF vectors for the models."""
+"""TF-IDF vectors for the role classifier."""
 
-import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.errors import InputError
 from hireloom.operators.terms import select_vocabulary, with_terms
-from hireloom.sources.tables import local_table
 
-log = logging.getLogger(__name__)
+# Every partition sends a model-sized update in every pass, so each gets at least this many rows.
+_MIN_PARTITION_ROWS = 5_000
 
-# The most numbers in a model, which is sent to every task: its terms times its classes or clusters.
-MAX_MODEL_SIZE = 10_000_000
 
-
-class EmptyVocabularyError(InputError):
-    """No term is both common and rare enough to learn from."""
-
-
-def term_counter(spark: SparkSession, terms: Sequence[str], output: str) -> CountVectorizerModel:
-    """A stage that counts exactly these terms of the column ``terms`` into a vector."""
-    listed = local_table(spark, [(sorted(terms),)], "terms array<string>")
-    return CountVectorizer(inputCol="terms", outputCol=output, vocabSize=len(terms)).fit(listed)
+def _term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """``CountVectorizerModel.from_vocabulary``, in one call to the JVM instead of one per term."""
+    vocabulary = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    stage = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
+    return CountVectorizerModel(stage).setInputCol("terms").setOutputCol("counts")
 
 
 @contextmanager
-def cached_for_fitting(
-    rows: DataFrame, count: int, identity: Sequence[str], min_rows: int = 5_000
-) -> Iterator[DataFrame]:
-    """Cache ``count`` rows for an iterative fit, in an order that does not depend on the input's.
-
-    Every partition sends a model-sized update in every pass, so each gets at least ``min_rows``.
-    """
+def cached_for_fitting(rows: DataFrame, count: int, identity: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache ``count`` rows for an iterative fit, in an order that does not depend on the input."""
     spark = rows.sparkSession
     shuffle_width = spark.conf.get("spark.sql.shuffle.partitions")
     most = max(spark.sparkContext.defaultParallelism, int(shuffle_width))
-    partitions = min(max(count // min_rows, 1), most)
+    partitions = min(max(count // _MIN_PARTITION_ROWS, 1), most)
     cached = rows.repartition(partitions, *identity).sortWithinPartitions(*identity).persist()
     try:
         yield cached
@@ -50,68 +38,34 @@ def cached_for_fitting(
         cached.unpersist()
 
 
-def _terms(
-    rows: DataFrame, text: Column, stop_words: Collection[str], buckets: int | None
-) -> DataFrame:
-    rows = with_terms(rows, stop_words, text)
-    if buckets is None:
-        return rows
-
-    def bucket(term: Column) -> Column:
-        return F.concat(F.lit("#"), F.pmod(F.xxhash64(term), F.lit(buckets)).cast("string"))
-
-    return rows.withColumn("terms", F.transform("terms", bucket))
-
-
-def _inverse_frequencies(rows: DataFrame, total: int, limit: int) -> dict[str, float] | None:
-    """The idf of each vocabulary term, or ``None`` if there are more than ``limit``."""
-    frequencies = (
-        rows.select("copies", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("copies").alias("postings"))
-    )
-    vocabulary = select_vocabulary(frequencies, total).limit(limit + 1).toArrow()
-    if len(vocabulary) > limit:
-        return None
-    return dict(zip(vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist(), strict=True))
-
-
 @dataclass(frozen=True)
 class TfidfModel:
-    """Turns text into unit-length vectors with the weights of ``operators.terms.tfidf_features``.
-
-    If the vocabulary is too large for ``MAX_MODEL_SIZE``, no term is dropped: terms are hashed
-    into as many ``buckets`` as fit, which are named like ``#17``.
-    """
+    """Turns text into unit vectors with the weights of ``operators.terms.tfidf_features``."""
 
     stop_words: Sequence[str]
-    buckets: int | None
     stages: PipelineModel
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, text: Column, stop_words: Collection[str], total: int, classes: int
+        cls, rows: DataFrame, text: Column, stop_words: Collection[str], total: int
     ) -> "TfidfModel":
-        """Learn vocabulary and idf from rows that stand for ``copies`` texts, ``total`` in all.
-
-        ``classes`` is how many numbers per term the model on top of the vectors will have.
-        """
-        buckets, limit = None, MAX_MODEL_SIZE // max(classes, 1)
-        idf = _inverse_frequencies(_terms(rows, text, stop_words, buckets), total, limit)
-        if idf is None:
-            buckets = limit
-            log.warning("The vocabulary has over %d terms, so terms are hashed", buckets)
-            idf = _inverse_frequencies(_terms(rows, text, stop_words, buckets), total, limit)
-        if not idf:
-            raise EmptyVocabularyError("The vocabulary is empty: every term is too rare or common")
-        counter = term_counter(rows.sparkSession, list(idf), "counts")
-        scale = Vectors.dense([idf[term] for term in counter.vocabulary])
+        """Learn vocabulary and idf from rows that stand for ``copies`` texts, ``total`` in all."""
+        frequencies = (
+            with_terms(rows, stop_words, text)
+            .select("copies", F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("term")
+            .agg(F.sum("copies").alias("postings"))
+        )
+        vocabulary = select_vocabulary(frequencies, total).toArrow().sort_by("term")
+        if not len(vocabulary):
+            raise InputError("The vocabulary is empty: every term is too rare or too common")
+        scale = Vectors.dense(vocabulary["idf"].to_numpy())
         stages = [
-            counter,
+            _term_counter(rows.sparkSession, vocabulary["term"].to_pylist()),
             ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="scaled"),
             Normalizer(inputCol="scaled", outputCol="features"),
         ]
-        return cls(sorted(stop_words), buckets, PipelineModel(stages))
+        return cls(sorted(stop_words), PipelineModel(stages))
 
     @property
     def vocabulary(self) -> list[str]:
@@ -120,5 +74,5 @@ class TfidfModel:
 
     def transform(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the text's vector as ``features``; terms outside the vocabulary are ignored."""
-        terms = _terms(rows, text, self.stop_words, self.buckets)
+        terms = with_terms(rows, self.stop_words, text)
         return self.stages.transform(terms).drop("terms", "counts", "scaled")

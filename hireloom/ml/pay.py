@@ -1,26 +1,25 @@
 """Estimating the yearly pay of postings, most of which do not state it."""
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import words
-from hireloom.ml.features import term_counter
 from hireloom.operators.salaries import with_annual_pay
 from hireloom.operators.splitting import TEST, TRAIN
 from hireloom.operators.terms import each_term
 from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup
 
 # Postings whose id ends in one of these digits are held out: 3 in 16.
 TEST_DIGITS = ("0", "1", "2")
 
-# The regression has a coefficient for this many traits, the commonest among the train rows.
-MODEL_TRAITS = 1_000
-
-# How far, in natural logarithms, pay may lie from the median before it is taken for a typo.
-_PLAUSIBLE_SPREAD = 1.5
+# A row whose pay is this far from the median, in natural logarithms, counts half.
+_DOUBTFUL_DISTANCE = 1.25
 # As if every trait had also been seen this many times without any effect on pay.
 _PRIOR_ROWS = 3
+# The fit ends when the squared gradient has fallen to this share of its first value.
+_TOLERANCE = 1e-3
+# The logarithm of about the largest finite number.
 _LARGEST_LOG = 700.0
 
 
@@ -44,12 +43,51 @@ def _traits() -> Column:
     )
 
 
+def _ridge_effects(entries: DataFrame) -> DataFrame:
+    """The ``effect`` of each ``term``, such that a posting's effects add up to about its ``gap``.
+
+    ``entries`` has one row per posting and term, with the posting's gap and ``weight``. The normal
+    equations are solved by preconditioned conjugate gradients, whose vectors are the columns of a
+    table with one row per term. Each step is one pass over the entries.
+    """
+    weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
+    pushed, diagonal = F.col("pushed"), F.col("diagonal")
+    start = entries.groupBy("term").agg(
+        F.count("*").alias("count"),
+        (F.sum(weight) + _PRIOR_ROWS).alias("diagonal"),
+        F.lit(0.0).alias("effect"),
+        F.sum(weight * F.col("gap")).alias("residual"),
+    )
+    state, advance, goal = Lookup(start, "term", "count"), {"direction": residual / diagonal}, None
+    while True:
+        product = (
+            state.join(entries)
+            .withColumns(advance)
+            .withColumn("change", F.sum(direction).over(Window.partitionBy("job_id")))
+            .groupBy(*start.columns, "direction")
+            .agg((F.sum(weight * F.col("change")) + _PRIOR_ROWS * direction).alias("pushed"))
+        )
+        state = Lookup(product, "term", "count")
+        scaled = (residual**2, residual * pushed, pushed**2)
+        curvature, slope, cross, square = state.table.agg(
+            F.sum(direction * pushed), *(F.sum(value / diagonal) for value in scaled)
+        ).first()
+        step = slope / curvature if curvature else 0.0
+        next_slope = slope - 2 * step * cross + step**2 * square
+        effect, remaining = F.col("effect") + step * direction, residual - step * pushed
+        goal = goal or _TOLERANCE * slope
+        if next_slope <= goal or not step:
+            return state.table.select("term", effect.alias("effect"))
+        turned = remaining / diagonal + next_slope / slope * direction
+        advance = {"effect": effect, "residual": remaining, "direction": turned}
+
+
 def estimate_salaries(tagged: DataFrame) -> DataFrame:
     """Per posting, its ``side``, stated ``annual_pay`` and ``estimated_pay`` in whole dollars.
 
-    A ridge regression of log pay on title words, skills, role, place, employer and rating is solved
-    in one pass over the train side. Implausible amounts such as "$1 a year" are not learned from.
-    The estimate is null only if there are no train rows.
+    Log pay is a ridge regression on every title word, skill, role, place, employer and rating of
+    the train side. Every train row counts, but the less the further its pay is from the median, so
+    that "$1 a year" teaches next to nothing. The estimate is null only without train rows.
     """
     side = (
         F.when(F.col("annual_pay").isNull(), "unknown")
@@ -65,20 +103,20 @@ def estimate_salaries(tagged: DataFrame) -> DataFrame:
     train = rows.where(F.col("side") == TRAIN).withColumn("label", log_pay)
     # In steps of a tenth the logarithm has few values, so its exact middle value is cheap.
     middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round(label, 1))")
-    count, typical = train.agg(F.count("*"), middle).first()
-    if not count:
+    (typical,) = train.agg(middle).first()
+    if typical is None:
         return rows.drop("terms").withColumn("estimated_pay", F.lit(None).cast("double"))
 
-    lowest, highest = max(typical - _PLAUSIBLE_SPREAD, 0.0), typical + _PLAUSIBLE_SPREAD
-    plausible = train.where(F.col("label").between(lowest, highest))
-    commonest = each_term(plausible).groupBy("term").count().orderBy(F.desc("count"), "term")
-    traits = [row.term for row in commonest.take(MODEL_TRAITS)]
-    counter = term_counter(tagged.sparkSession, traits, "features")
-    regression = LinearRegression(
-        solver="normal", standardization=False, regParam=_PRIOR_ROWS / count
-    )
-    model = regression.fit(counter.transform(plausible))
-    bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(counter.transform(rows)).select(
-        "job_id", "side", "annual_pay", F.rint(F.expm1(bounded)).alias("estimated_pay")
+    weight = 1 / (1 + ((F.col("label") - typical) / _DOUBTFUL_DISTANCE) ** 6)
+    (usual,) = train.agg(F.sum(weight * F.col("label")) / F.sum(weight)).first()
+    train = train.withColumns({"weight": weight, "gap": F.col("label") - usual})
+    effects = _ridge_effects(materialize(each_term(train, "job_id", "weight", "gap")))
+
+    traits = each_term(rows, "job_id", "side", "annual_pay")
+    known = Lookup(traits.groupBy("term").count().join(effects, "term", "left"), "term", "count")
+    estimate = F.greatest(usual + F.zeroifnull(F.sum("effect")), F.lit(0.0))
+    return (
+        known.join(traits)
+        .groupBy("job_id", "side", "annual_pay")
+        .agg(F.rint(F.expm1(F.least(estimate, F.lit(_LARGEST_LOG)))).alias("estimated_pay"))
     )

@@ -82,5 +82,5 @@ def fit_logistic_regression(
     model = solver.fit(rows.union(extra))
     if _is_inert(ballast, model):
         return model
-    log.info("The classes are too alike for ballast rows; fitting again without them")
+    log.warning("The classes are too alike for ballast rows; fitting again without them")
     return solver.fit(rows)

@@ -1,25 +1,51 @@
-"""Recurring themes in the full descriptions, found by latent Dirichlet allocation."""
+"""Recurring themes in the full descriptions, by probabilistic latent semantic analysis.
+
+Each pass of expectation-maximisation shares every word of every description among the topics, and
+sums the shares per word and per posting (Hofmann, 1999). Both sums stay tables.
+"""
 
 from collections.abc import Collection
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import words
-from hireloom.ml.features import cached_for_fitting, term_counter
+from hireloom.ml.clustering import starting_groups
 from hireloom.operators.labeling import SEED
-from hireloom.operators.terms import select_vocabulary
+from hireloom.operators.ranking import top_rows
+from hireloom.operators.terms import each_term, select_vocabulary
 from hireloom.support.scratch import materialize
+from hireloom.support.skew import Lookup
 
-# Themes are described by this many words, the commonest that are not boilerplate.
-MODEL_WORDS = 20_000
 # A word in more than this share of the descriptions is boilerplate.
 BOILERPLATE_SHARE = 0.3
 
-_MINI_BATCHES = 30
-_MINI_BATCH_ROWS = 500
+# As if every word had been seen this often in every topic, so that none is ever ruled out.
+_SMOOTHING = 0.01
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Per posting and usable ``term``, its ``count`` and its ``weight`` in a unit TF-IDF vector."""
+    counts = materialize(each_term(texts, "job_id").groupBy("job_id", "term").count())
+    frequencies = counts.groupBy("term").agg(F.count("*").alias("postings"))
+    usable = select_vocabulary(frequencies, texts.count(), max_share=BOILERPLATE_SHARE)
+    weight = F.col("count") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("job_id")))
+    weighted = Lookup(usable, "term", "postings").join(counts)
+    return weighted.select("job_id", "term", "count", (weight / length).alias("weight"))
+
+
+def _summed(shared: DataFrame, key: str, parts: list[Column], name: str) -> DataFrame:
+    sums = F.array(*map(F.sum, parts)).alias(name)
+    return shared.groupBy(key).agg(sums, F.count("*").alias("entries"))
+
+
+def _topic_names(by_word: DataFrame, words_shown: int) -> DataFrame:
+    """The ``topic_words`` of each topic: those with most occurrences, of at least a whole one."""
+    uses = by_word.select("term", F.posexplode("uses").alias("topic", "uses")).where("uses >= 1")
+    best = top_rows(uses, [F.round("uses", 6).desc(), "term"], words_shown, ["topic"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
 
 
 def description_topics(
@@ -27,47 +53,38 @@ def description_topics(
     stop_words: Collection[str],
     topics: int = 8,
     words_shown: int = 8,
+    passes: int = 8,
     seed: int = SEED,
 ) -> DataFrame:
     """Each posting's ``share`` of every ``topic``, with the ``topic_words`` that mark the topic.
 
-    A posting's shares add up to 1. One whose description has none of the model's words gets a
-    single row of nulls.
+    Every posting enters every pass, with all words that are in at least two descriptions and are
+    not boilerplate. A posting's shares add up to 1; one without such a word gets one row of nulls.
     """
     texts = materialize(
         postings.select("job_id", words("description_full", stop_words).alias("terms"))
     )
-    count = texts.count()
-    frequencies = (
-        texts.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("postings"))
-    )
-    usable = select_vocabulary(frequencies, count, max_share=BOILERPLATE_SHARE)
-    chosen = [row.term for row in usable.orderBy(F.desc("postings"), "term").take(MODEL_WORDS)]
-    if not chosen:
-        types = {"topic": "int", "topic_words": "string", "share": "double"}
-        return texts.select("job_id", *(F.lit(None).cast(t).alias(n) for n, t in types.items()))
-
-    counter = term_counter(postings.sparkSession, chosen, "features")
-    vectors = counter.transform(texts).drop("terms")
-    # Together the mini-batches draw at least twice as many rows as there are.
-    batch_share = min(1.0, max(2 / _MINI_BATCHES, _MINI_BATCH_ROWS / count))
-    allocation = LDA(
-        k=topics, seed=seed, maxIter=_MINI_BATCHES, subsamplingRate=batch_share, learningOffset=1.0
-    )
-    with cached_for_fitting(vectors, count, ["job_id"], min_rows=250) as cached:
-        model = allocation.fit(cached)
-    vocabulary = counter.vocabulary
-    names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(words_shown).orderBy("topic").take(topics)
-    ]
-    mix = F.when(F.array_max("shares") > 0, F.col("shares"))
+    counts, each_topic = materialize(_word_counts(texts)), range(topics)
+    shared = counts.join(F.broadcast(starting_groups(counts, topics, seed)), "job_id", "left")
+    parts = [F.when(F.col("cluster") == n, F.col("count")).otherwise(0.0) for n in each_topic]
+    with_mixes = counts.withColumn("mix", F.array_repeat(F.lit(1.0), topics))
+    for _ in range(max(passes, 1)):
+        by_word = Lookup(_summed(shared, "term", parts, "uses"), "term", "entries")
+        smoothed = [F.col("uses")[n] + _SMOOTHING for n in each_topic]
+        totals = by_word.table.agg(*map(F.sum, smoothed)).first()
+        odds = [F.col("mix")[n] * smoothed[n] / totals[n] for n in each_topic]
+        shared = by_word.join(with_mixes).withColumn("scale", F.col("count") / sum(odds))
+        parts = [odd * F.col("scale") for odd in odds]
+        mixes = materialize(_summed(shared, "job_id", parts, "mix").drop("entries"))
+        with_mixes = counts.join(mixes, "job_id")
+
+    names = dict(_topic_names(by_word.table, words_shown).collect())
+    name = F.get(F.lit([names.get(n, "") for n in each_topic]), F.col("topic"))
+    length = sum(F.col("mix")[n] for n in each_topic)
     return (
-        model.transform(vectors)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .select("job_id", F.posexplode_outer(mix).alias("topic", "share"))
-        .withColumn("topic_words", F.get(F.lit(names), F.col("topic")))
-        .select("job_id", "topic", "topic_words", "share")
+        texts.join(mixes, "job_id", "left")
+        .select("job_id", "mix", F.posexplode_outer("mix").alias("topic", "uses"))
+        .select(
+            "job_id", "topic", name.alias("topic_words"), (F.col("uses") / length).alias("share")
+        )
     )

@@ -68,9 +68,11 @@ def class_weights(examples: DataFrame, test_share: float = TEST_SHARE) -> DataFr
     )
 
 
-def training_summary(examples: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+def training_summary(
+    examples: DataFrame, test_share: float = TEST_SHARE, sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """One row on what a training run uses: rows, postings, classes and the size of both sides."""
-    sizes = class_sizes(examples)
+    sizes = sizes or class_sizes(examples)
     total = sum(sizes.values())
     train = sum(train_quotas(sizes, test_share).values())
     return examples.agg(
@@ -90,15 +92,29 @@ def _shuffled(rows: DataFrame, draw: Column) -> DataFrame:
     return running_total(drawn, [LABEL], ["draw", *rows.columns], F.lit(1))
 
 
+def sample_per_class(
+    examples: DataFrame, sizes: Mapping[str, int], rows: float, seed: int = SEED
+) -> DataFrame:
+    """About ``rows`` random rows of each class of these ``sizes``; a smaller class stays whole."""
+    shares = [(label, rows / size) for label, size in sizes.items()]
+    share_table = local_table(examples.sparkSession, shares, f"{LABEL} string, share double")
+    draw = F.shiftrightunsigned(seeded_draw("fit", seed, "posting_id", LABEL), 11) / 2**53
+    return examples.join(F.broadcast(share_table), LABEL).where(draw < F.col("share")).drop("share")
+
+
 def split_examples(
-    examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+    examples: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add ``side``, train or test, at random but with the exact sizes of :func:`train_quotas`.
 
     Every copy is drawn on its own, so an example can come back as two rows that share its
-    ``copies``. Classes too small to be on both sides are logged. ``examples`` is read three times.
+    ``copies``. Classes too small to be on both sides are logged. ``examples`` is read three times,
+    or twice if its :func:`class_sizes` are given.
     """
-    sizes = class_sizes(examples)
+    sizes = sizes or class_sizes(examples)
     quotas = train_quotas(sizes, test_share)
     if one_sided := [label for label, size in sizes.items() if quotas[label] in (0, size)]:
         log.warning("Classes too small for both train and test: %s", ", ".join(one_sided))

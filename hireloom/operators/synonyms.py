@@ -14,9 +14,13 @@ from hireloom.support.scratch import materialize
 from hireloom.support.skew import Lookup
 
 
+def _bare(name: str) -> Column:
+    return F.regexp_replace(name, r"[^\p{L}\p{N}+#]", "")
+
+
 def _spelling_similarity(left: str, right: str) -> Column:
     """From 0 to 1, ignoring signs and spaces; a name that starts the other scores at least 0.5."""
-    a, b = (F.regexp_replace(name, r"[^\p{L}\p{N}+#]", "") for name in (left, right))
+    a, b = _bare(left), _bare(right)
     longer, shorter = F.greatest(F.length(a), F.length(b)), F.least(F.length(a), F.length(b))
     closeness = F.zeroifnull(1 - F.try_divide(F.levenshtein(a, b), longer))
     abbreviates = (a.startswith(b) | b.startswith(a)) & (shorter >= 3)
@@ -50,20 +54,45 @@ def _context_vectors(uses: DataFrame, tagged: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Each ``skill`` with the names, as ``synonym``, that share a block with it.
+
+    A name's blocks are its runs of three characters and the pair of its two strongest contexts.
+    A block lists only the few taxonomy skills in it, so the pairs grow like the names.
+    """
+    runs = F.regexp_extract_all(F.concat(F.lit("^"), _bare("name")), F.lit("(?=(...))"), 1)
+    filed = profiles.select(
+        "name", "in_taxonomy", F.explode(F.array_union(runs, F.array("signature"))).alias("block")
+    )
+    blocks = filed.groupBy("block").agg(
+        F.collect_list(F.when(F.col("in_taxonomy"), F.col("name"))).alias("skills"),
+        F.count("*").alias("names"),
+    )
+    return (
+        Lookup(blocks.where(F.size("skills") > 0), "block", "names")
+        .join(filed)
+        .select(F.explode("skills").alias("skill"), F.col("name").alias("synonym"), "in_taxonomy")
+        .distinct()
+    )
+
+
 def suggest_skill_synonyms(
     tagged: DataFrame,
     stop_words: Collection[str],
     suggestions: int = 3,
     min_postings: int = 3,
     min_tool_score: float = 0.5,
+    min_score: float = 0.75,
 ) -> DataFrame:
-    """For each skill found, the other skills and unknown words most likely to name the same tool.
+    """For each skill found, the other skills and unknown words that probably name the same tool.
 
     Two names of one tool are asked for alongside the same other skills, and tend to be spelled
     alike. ``score`` is the mean of that ``context_similarity`` (a cosine) and the
     ``spelling_similarity``. Unknown words take part if they look like tools, that is, stand beside
     a skill in at least ``min_tool_score`` of their postings. ``in_taxonomy`` tells the two apart.
     A name that is merely a word of the other, as "power" is of "power bi", is not suggested.
+    Nor is one that scores below ``min_score``, so most skills have no suggestion. At about 0.5,
+    names that are spelled quite differently come in too, along with many that are only related.
     """
     tagged = materialize(tagged.select("title", "description_full", "skills"))
     tool_words = skill_candidates(tagged, stop_words, min_postings).where(
@@ -79,22 +108,33 @@ def suggest_skill_synonyms(
     )
     mentioned = F.explode(F.array_union("skills", words(posting_text(), stop_words))).alias("name")
     uses = names.join(tagged.select(mentioned, "skills"))
-    vectors = materialize(names.join(_context_vectors(uses, tagged)))
+    strongest = F.sort_array(F.collect_list(F.struct(-F.round("weight", 9), "skill")))["skill"]
+    profiles = (
+        _context_vectors(uses, tagged)
+        .groupBy("name")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("skill", "weight"))).alias("context"),
+            F.array_join(F.sort_array(F.slice(strongest, 1, 2)), "\n").alias("signature"),
+        )
+    )
+    profiles = materialize(names.join(profiles))
 
-    # Each context lists only taxonomy skills, so a name meets no more rows than the taxonomy has.
-    known = F.when(F.col("in_taxonomy"), F.struct("name", "weight"))
-    contexts = vectors.groupBy("skill").agg(
-        F.collect_list(known).alias("known"), F.count("*").alias("names")
+    skill, synonym, contexts = F.col("skill"), F.col("synonym"), profiles.select("name", "context")
+    pairs = materialize(
+        _candidate_pairs(profiles)
+        .withColumn("spelling_similarity", _spelling_similarity("skill", "synonym"))
+        .where((F.col("spelling_similarity") + 1) / 2 >= min_score)
     )
-    skill, synonym = F.col("skill"), F.col("synonym")
+    of_skills = pairs.groupBy("skill").count().join(contexts.toDF("skill", "known"), "skill")
+    products = F.map_values(F.map_zip_with("known", "context", lambda _, a, b: a * b))
+    cosine = F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, part: total + part)
     return (
-        Lookup(contexts, "skill", "names")
-        .join(vectors)
-        .select(F.col("name").alias("synonym"), "in_taxonomy", "weight", F.explode("known"))
-        .groupBy(F.col("col.name").alias("skill"), "synonym", "in_taxonomy")
-        .agg(F.round(F.sum(F.col("weight") * F.col("col.weight")), 9).alias("context_similarity"))
+        Lookup(of_skills, "skill", "count")
+        .join(pairs.join(contexts.toDF("synonym", "context"), "synonym"))
         .where(~has_skill(skill, synonym) & ~has_skill(synonym, skill))
-        .withColumn("spelling_similarity", _spelling_similarity("skill", "synonym"))
+        .withColumn("context_similarity", F.round(cosine, 9))
+        .select("skill", "synonym", "in_taxonomy", "context_similarity", "spelling_similarity")
         .withColumn("score", (F.col("context_similarity") + F.col("spelling_similarity")) / 2)
+        .where(F.col("score") >= min_score)
         .transform(top_rows, [F.desc("score"), "synonym"], suggestions, ["skill"])
     )

@@ -16,6 +16,9 @@ MAX_SHARE = 0.95
 
 MAX_STOP_WORDS = 50_000
 
+# A term that is given to every posting, so that counting the terms also counts the postings.
+_ANY_TERM = ""
+
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:
     """The ``word`` column of a stop word table, as the setting that the other operators take."""
@@ -43,12 +46,15 @@ def text_terms(postings: DataFrame, stop_words: Collection[str]) -> DataFrame:
 
     Terms are counted within their row, as runs of the sorted array, so nothing is shuffled.
     """
+    return _count_within_rows(with_terms(postings, stop_words))
+
+
+def _count_within_rows(rows: DataFrame) -> DataFrame:
     positions = F.sequence(F.lit(0), F.size("terms"))
     edges = F.filter(positions, lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i - 1)))
     start = F.get("edges", F.col("run") - 1)
     return (
-        with_terms(postings, stop_words)
-        .select("job_id", F.sort_array("terms").alias("terms"))
+        rows.select("job_id", F.sort_array("terms").alias("terms"))
         .withColumn("edges", edges)
         .select("*", F.posexplode_outer("edges").alias("run", "end"))
         .where(F.col("run") > 0)
@@ -73,8 +79,15 @@ def select_vocabulary(
     return frequencies.where(postings.between(min_postings, most)).withColumn("idf", idf)
 
 
-def _posting_frequencies(distinct_terms: DataFrame) -> DataFrame:
-    return distinct_terms.groupBy("term").agg(F.count("*").alias("postings"))
+def _with_terms_and_any(postings: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    return with_terms(postings, stop_words).withColumn("terms", F.array_append("terms", _ANY_TERM))
+
+
+def _vocabulary(distinct_terms: DataFrame, min_postings: int, max_share: float) -> DataFrame:
+    frequencies = materialize(distinct_terms.groupBy("term").agg(F.count("*").alias("postings")))
+    (all_postings,) = frequencies.agg(F.zeroifnull(F.max("postings"))).first()
+    real_terms = frequencies.where(F.col("term") != _ANY_TERM)
+    return select_vocabulary(real_terms, all_postings, min_postings, max_share)
 
 
 def term_vocabulary(
@@ -84,12 +97,10 @@ def term_vocabulary(
     max_share: float = MAX_SHARE,
 ) -> DataFrame:
     """Every ``term`` that is neither too rare nor too common, with its ``postings`` and ``idf``."""
-    terms = with_terms(postings, stop_words).select(
+    terms = _with_terms_and_any(postings, stop_words).select(
         F.explode(F.array_distinct("terms")).alias("term")
     )
-    vocabulary = materialize(
-        select_vocabulary(_posting_frequencies(terms), postings.count(), min_postings, max_share)
-    )
+    vocabulary = _vocabulary(terms, min_postings, max_share)
     if vocabulary.isEmpty():
         raise InputError("The vocabulary is empty: every term is too rare or too common")
     return vocabulary
@@ -102,10 +113,8 @@ def tfidf_features(
     max_share: float = MAX_SHARE,
 ) -> DataFrame:
     """The ``weight`` of each vocabulary term in each posting: count times idf, at unit length."""
-    terms = materialize(text_terms(postings, stop_words))
-    vocabulary = select_vocabulary(
-        _posting_frequencies(terms), postings.count(), min_postings, max_share
-    )
+    terms = materialize(_count_within_rows(_with_terms_and_any(postings, stop_words)))
+    vocabulary = _vocabulary(terms, min_postings, max_share)
     weight = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("job_id")))
     weighted = Lookup(vocabulary, "term", "postings").join(terms)

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from hireloom.errors import IncompleteOutputError, InputError
-from hireloom.ml import features
 from hireloom.ml.classifier import RoleClassifier, cross_validate
 from hireloom.plans import classification
 from hireloom.plans.warehouse import stage_postings
@@ -52,11 +51,21 @@ def test_the_fit_reaches_the_exact_optimum(spark, rows):
         assert coefficient == pytest.approx(ranked.iloc[place - 1], abs=1e-4)
 
 
-def test_a_hashed_model_still_learns_and_survives_storage(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(features, "MAX_MODEL_SIZE", 3 * 60)
+def test_terms_stay_readable_and_unknown_ones_are_ignored(spark):
+    rows = [(f"rare{n} only{n}", f"class{n % 3}", 2) for n in range(3_000)]
+    model = RoleClassifier.fit(examples(spark, rows), STOP_WORDS)
+    terms = {term for text, _, _ in rows for term in (text, *text.split())}
+    assert set(model.tfidf.vocabulary) == terms
+    assert {row.term for row in model.top_terms(spark).collect()} < terms
+    unknown = examples(spark, [(text, "", 1) for text in ("", "never seen", "quite new words")])
+    assert model.predict(unknown, keep=()).distinct().count() == 1
+
+
+def test_a_model_fitted_on_a_bounded_sample_learns_and_survives_storage(spark, tmp_path):
     rows = themed_rows(3)[:80]
-    model = RoleClassifier.fit(examples(spark, rows[:60]), STOP_WORDS)
-    assert model.tfidf.buckets == 60
+    model = RoleClassifier.fit(examples(spark, rows[:60]), STOP_WORDS, max_rows=60)
+    assert model.classes == ["class0", "class1", "class2"]
+    assert 1 / model.regression.getRegParam() < sum(copies for _, _, copies in rows[:60])
     held_out = examples(spark, rows[60:])
     scored = model.score(held_out).toPandas()
     assert (scored.pred_label == scored[LABEL]).mean() > scored[LABEL].value_counts(True).max()

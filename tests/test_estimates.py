@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hireloom.ml import features
 from hireloom.ml.pay import estimate_salaries
 from hireloom.ml.topics import description_topics
 from hireloom.operators import sketches
@@ -80,14 +79,7 @@ def test_frequent_terms(spark, data_dir):
         assert (estimates.occurrences - counts[estimates.index]).abs().max() <= 0.0005 * total
 
 
-@pytest.mark.parametrize(
-    ("data_dir", "model_size"),
-    [("medium_dir", 10**7), ("odd_dir", 10**7), ("medium_dir", 8 * 12_000)],
-    ids=["shared tables", "odd rows", "hashed terms"],
-    indirect=["data_dir"],
-)
-def test_clusters_are_stable_and_distances_exact(spark, data_dir, model_size, monkeypatch):
-    monkeypatch.setattr(features, "MAX_MODEL_SIZE", model_size)
+def test_clusters_are_stable_and_distances_exact(spark, data_dir):
     found = text.cluster_unmatched_postings(spark, data_dir).toPandas().set_index("job_id")
     unmatched = sql_frame("stage_postings", data_dir).query("role_family == 'other'")
     weights = sql_frame("tfidf_features", data_dir).merge(unmatched.job_id)
@@ -132,6 +124,32 @@ def test_pay_estimates_ignore_the_pay_of_held_out_postings(spark, odd_dir):
     assert {row[3] for row in estimates(F.when(held_out, "$9 a year").otherwise(""))} == {None}
 
 
+def test_a_rare_employer_moves_its_estimate_and_a_typo_does_not(spark):
+    stated = [(f"firm{n // 4}", "$80,000 a year") for n in range(6_000)]
+    stated += [("rare", "$160,000 a year")] * 3 + [("firm0", "$1 a year")] * 3
+    asked = [(company, "") for company in ("rare", "firm0", "unseen")]
+    rows = [(f"{n}f", *row) for n, row in enumerate(stated + asked)]
+    postings = local_table(spark, rows, "job_id string, company string, salary_raw string")
+    tagged = postings.selectExpr(
+        "*", "'' title", "'' location", "'bi' role_family", "4.0d rating", "array('zql') skills"
+    )
+    found = estimate_salaries(tagged).where("side = 'unknown'")
+    rare, with_typos, unseen = (row[3] for row in tuples(found))
+    assert rare == pytest.approx((80_000 * 160_000) ** 0.5, rel=0.03)
+    assert with_typos == pytest.approx(80_000, rel=0.01) == unseen
+
+
+def test_topics_find_a_theme_beyond_the_20_000_commonest_words(spark):
+    common = " ".join(f"common{n}" for n in range(21_000))
+    rare = " ".join(f"rare{n}" for n in range(10))
+    texts = [common] * 5 + [rare] * 3 + [""] * 12
+    rows = [(f"{n:02}", text) for n, text in enumerate(texts)]
+    postings = local_table(spark, rows, "job_id string, description_full string")
+    mix = description_topics(postings, [], topics=2, passes=2).where("job_id = '05'")
+    main = mix.orderBy(F.desc("share")).first()
+    assert main.share > 0.99 and set(main.topic_words.split(", ")) < set(rare.split())
+
+
 def test_topics_find_planted_themes(spark):
     rng = random.Random(5)
     rows = [
@@ -160,7 +178,14 @@ def test_synonyms_share_their_contexts(spark):
     postings = local_table(spark, rows, "job_id string, title string, description_full string")
     known = "orca whale pg lynx aa bb cc dd ee ff".split()
     taxonomy = local_table(spark, [("any", s) for s in known], "category string, skill string")
-    found = suggest_skill_synonyms(SkillMatcher(taxonomy).tag(postings), []).where("place = 1")
+    tagged = SkillMatcher(taxonomy).tag(postings)
+    found = suggest_skill_synonyms(tagged, [], min_score=0.5).where("place = 1")
     best = {row.skill: (row.synonym, row.in_taxonomy) for row in found.collect()}
     assert best["orca"] == ("whale", True)
     assert (best["pg"], best["lynx"]) == (("postgre", False), ("bobcat", False))
+
+
+def test_synonyms_in_the_shared_tables_name_the_same_tool(spark, large_dir):
+    pairs = {frozenset(row[:2]) for row in text.suggest_skill_synonyms(spark, large_dir).collect()}
+    assert {"fern-learn", "fernlearn"} in pairs and {"ostra", "ostrazql"} in pairs
+    assert not {"nice", "years", "ease", "author"} & set().union(*pairs)
