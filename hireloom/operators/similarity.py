@@ -1,36 +1,22 @@
 """Recommending postings of other employers that ask for similar skills.
 
-Two postings can only be similar if most of their skills form a subset that both have. So postings
-are filed under their large subsets, and among those that share a subset the ones with the fewest
-other skills are the best partners for everyone. A short list per subset therefore holds the exact
-best matches, and no posting is ever compared with all others in its bucket.
-
-Long skill lists have too many subsets. They are filed under a fixed number of random ones, chosen
-as in min-hashing, so a match that involves such a list is found with high probability only.
+Each distinct list of skills is filed under a fixed number of MinHash bands, whatever its length.
+A bucket keeps a short list of its postings, and those in the bucket are compared exactly with that
+list only, so the work per posting stays the same however full the buckets get.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.ranking import top_rows
-from hireloom.sources.tables import local_table
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import Lookup, use_all_cores
 
-# The longest skill list that is filed under all of its large subsets.
-MAX_EXACT_SKILLS = 12
-
-# A longer list is shuffled this many times, and filed under its first few skills each time.
-_SHUFFLES = 24
-_SAMPLE_SIZES = (2, 3, 4, 6, 9, 13)
-
-# A subset is known by two 64-bit hashes of its skills' codes.
-_SUBSET = ["hash_a", "hash_b"]
-# What is filed of a posting. Only those under a sampled subset also carry their ``codes``.
-_CARD = ["job_id", "company", "size", "place"]
+# The min-hashes in each band. Narrow bands find loose matches where postings are few, and wide ones
+# find close matches where they are many. A band of width 0 is the whole list.
+BAND_WIDTHS = (3,) * 14 + (4,) * 10 + (6,) * 7 + (0,)
 
 
 def _shortlist(
@@ -42,80 +28,36 @@ def _shortlist(
     return top_rows(per_company, order, 2 * matches, key)
 
 
-def _all_subsets(lists: DataFrame, min_similarity: float, min_skills: int) -> DataFrame:
-    """File each short list under every subset that could be its whole overlap with a match."""
-
-    def reachable(size: int, shared: int) -> bool:
-        return shared / (size + max(min_skills - shared, 0)) >= min_similarity
-
-    choices = [
-        (size, mask)
-        for size in range(min_skills, MAX_EXACT_SKILLS + 1)
-        for mask in range(1, 2**size)
-        if reachable(size, mask.bit_count())
-    ]
-    masks = local_table(lists.sparkSession, choices, "rank int, mask int")
-    picked = [
-        F.when(F.bit_get("mask", F.lit(i)) == 1, F.get("codes", i)).otherwise(0)
-        for i in range(MAX_EXACT_SKILLS)
-    ]
-    return lists.join(F.broadcast(masks), F.col("size") == F.col("rank")).select(
-        *_CARD,
-        reduce(lambda key, code: key.bitwiseXOR(code), picked).alias("hash_a"),
-        sum(F.shiftright(code, MAX_EXACT_SKILLS.bit_length()) for code in picked).alias("hash_b"),
-        "rank",
-        F.bit_count("mask").alias("shared"),
-    )
+def _file_under_bands(lists: DataFrame) -> DataFrame:
+    """One row per list and band, with its ``bucket`` and a random ``rank`` within it."""
 
+    def min_hash(number: Column) -> Column:
+        return F.array_min(F.transform("codes", lambda code: F.xxhash64(code, "band", number)))
 
-def _sampled_subsets(lists: DataFrame, min_similarity: float) -> DataFrame:
-    """File the long lists, and those long enough to match one; the long ones rank first."""
-    is_long = F.col("size") > MAX_EXACT_SKILLS
-    shuffled = F.sort_array(F.transform("codes", lambda code: F.xxhash64(code, "hash_b")))
-    samples = F.array(*(F.xxhash64(F.slice("shuffled", 1, size)) for size in _SAMPLE_SIZES))
-    filed = (
-        lists.where(F.col("size") / (MAX_EXACT_SKILLS + 1) >= min_similarity)
-        .withColumn("hash_b", F.explode(F.sequence(F.lit(1), F.lit(_SHUFFLES))))
-        .withColumn("shuffled", shuffled)
-        .withColumn("hash_a", F.explode(F.array_distinct(samples)))
-        .select(*_CARD, "codes", *_SUBSET, (~is_long).cast("int").alias("rank"))
-    )
-    of_long_lists = filed.groupBy(*_SUBSET).agg(
-        F.count("*").alias("count"), F.bool_or(is_long).alias("wanted")
+    min_hashes = F.transform(F.sequence(F.lit(1), "width"), min_hash)
+    bucket = F.xxhash64(F.when(F.col("width") > 0, min_hashes).otherwise(F.col("codes")))
+    return (
+        lists.select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
+        .withColumns({"bucket": bucket, "rank": F.hash("job_id", "band")})
+        .drop("band", "width")
     )
-    wanted = Lookup(of_long_lists.where("wanted"), _SUBSET, "count")
-    return wanted.join(filed).select(*filed.columns)
-
-
-def _rate_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Keep the pairs of a posting and an ``other`` that match, and add their ``similarity``.
-
-    Under a sampled subset the lists are compared. Otherwise the subset is taken for the whole
-    overlap, which gives a lower bound. A posting on the short list of a subset is also on that of
-    the whole overlap, so the largest bound for a pair is its true similarity.
-    """
-    size, other_size = F.col("size"), F.col("other.size")
-    shorter, longer = F.least(size, other_size), F.greatest(size, other_size)
-    worth_comparing = (longer > MAX_EXACT_SKILLS) & (shorter / longer >= min_similarity)
-    compared = F.when(worth_comparing, F.size(F.array_intersect("codes", "other.codes")))
-    shared = F.coalesce("shared", compared)
-    rated = pairs.withColumn("similarity", shared / (size + other_size - shared))
-    return rated.where(F.col("similarity") >= min_similarity)
 
 
 def _candidates(filed: DataFrame, matches: int, min_similarity: float) -> DataFrame:
     """For the first posting of each skill list, the ``seeker``, the matches on its short lists."""
     shortlists = (
-        _shortlist(filed, _SUBSET, ["rank"], matches)
-        .groupBy(*_SUBSET)
-        .agg(F.collect_list(F.struct("job_id", "company", "size", "codes")).alias("others"))
+        _shortlist(filed, ["bucket"], ["rank"], matches)
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("job_id", "company", "codes")).alias("others"))
     )
-    holders = filed.groupBy(*_SUBSET).count().where(F.col("count") > 1)
+    holders = filed.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = F.size(F.array_intersect("codes", "other.codes"))
     return (
-        Lookup(shortlists.join(holders, _SUBSET), _SUBSET, "count")
+        Lookup(shortlists.join(holders, "bucket"), "bucket", "count")
         .join(filed.where(F.col("place") == 1))
         .withColumn("other", F.explode("others"))
-        .transform(_rate_pairs, min_similarity)
+        .withColumn("similarity", shared / (F.size("codes") + F.size("other.codes") - shared))
+        .where(F.col("similarity") >= min_similarity)
         .groupBy(F.col("job_id").alias("seeker"), "other.job_id", "other.company")
         .agg((-F.max("similarity")).alias("rank"))
     )
@@ -128,16 +70,13 @@ def similar_postings(
 
     ``similarity`` is the number of skills in both postings over the number in either. Postings
     with fewer than ``min_skills`` skills take no part. Equal skill lists are searched for once.
+    Every similarity is exact, but a few of the best matches are missed.
     """
     codes = F.transform("skills", lambda skill: F.xxhash64(skill)).alias("codes")
     postings = materialize(tagged.select("job_id", F.xxhash64("company").alias("company"), codes))
-    postings = postings.withColumn("size", F.size("codes")).where(F.col("size") >= min_skills)
+    postings = postings.where(F.size("codes") >= min_skills)
     delegates = use_all_cores(materialize(_shortlist(postings, ["codes"], [], matches)), "job_id")
-    filed = materialize(
-        _all_subsets(delegates, min_similarity, min_skills).unionByName(
-            _sampled_subsets(delegates, min_similarity), allowMissingColumns=True
-        )
-    )
+    filed = materialize(_file_under_bands(delegates))
     best = (
         _shortlist(_candidates(filed, matches, min_similarity), ["seeker"], ["rank"], matches)
         .groupBy("seeker")
