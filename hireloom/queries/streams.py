@@ -23,7 +23,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     watched = scratch_path(spark, "exports")
     arrived = unpack_exports(Inputs(spark, data_dir).table(EXPORT_ARCHIVE), watched)
     stream = watch_exports(spark, watched, max(math.ceil(arrived / BATCHES), 1))
-    raw = postings.IngestFiles(spark, scratch_path(spark, "stream")).catch_up(stream)
+    raw = postings.IngestFiles(spark, scratch_path(spark, "stream"), watched).catch_up(stream)
     key = job_id(*map(clean_text, KEY_COLUMNS)).alias("job_id")
     return raw.select("file_id", "record_no", key, "title", "rating", "links")
 

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hireloom.sources.exports import POSTING_FIELDS
 from hireloom.sources.versioned import AppendTable, KeyedTable, VersionedTable
@@ -13,6 +13,7 @@ from hireloom.support.scratch import materialize, scratch_path, temporary_scratc
 
 SCRAPE_SCHEMA = f"scrape_id bigint, scraped_at timestamp, received_at timestamp, {POSTING_FIELDS}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FOREVER = "100000000d"
 
 
 class StreamJob(ABC):
@@ -72,16 +73,21 @@ class StreamJob(ABC):
             table.compact_if_due()
 
 
+def _watch(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, however old its modification time says it is."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_FOREVER)
+
+
 def watch_scrapes(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The deliveries in a folder of Parquet files, as a stream."""
-    reader = spark.readStream.schema(SCRAPE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _watch(spark, SCRAPE_SCHEMA, files_per_batch).parquet(folder)
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The files that appear in a folder, as a stream. A file must be whole when it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(folder, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = _watch(spark, _FILE_SCHEMA, files_per_batch)
+    return reader.load(folder, "binaryFile", recursiveFileLookup=True)
 
 
 def replay_scrapes(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
