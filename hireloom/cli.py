@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.errors import IncompleteOutputError, InputError
+from hireloom.ml.classifier import MAX_TRAINING_ROWS
 from hireloom.operators import dashboard, labeling, predictions
 from hireloom.operators.labeling import PostingColumns
 from hireloom.operators.skills import taxonomy_table
@@ -19,6 +20,7 @@ from hireloom.operators.staging import SNAPSHOT_DATE, stage_deliveries
 from hireloom.plans import classification, incremental
 from hireloom.plans import warehouse as stages
 from hireloom.plans.classification import BLANK_SHEET, FINAL_SHEET, MODEL, PREFILLED_SHEET
+from hireloom.plans.incremental import MERGED, CurrentTables, PostingStore
 from hireloom.queries.catalog import all_queries
 from hireloom.session import get_session
 from hireloom.sources.sheets import read_labels
@@ -31,8 +33,6 @@ from hireloom.support.scratch import temporary_scratch
 
 Command = Callable[[Warehouse, Namespace], None]
 
-_ROWS_SHOWN = 1_000
-
 _STREAMS = {
     "ingest": postings.IngestFiles,
     "postings": postings.StagePostings,
@@ -66,8 +66,17 @@ def _sheet(warehouse: Warehouse, args: Namespace, default: str) -> DataFrame:
 
 
 def _show(title: str, rows: DataFrame) -> None:
+    """Print a whole report; its length is set by the options of the command."""
     print(title)
-    rows.show(_ROWS_SHOWN, truncate=False)
+    print(rows.toArrow().to_pandas(integer_object_nulls=True).to_string(index=False))
+
+
+def _merged(warehouse: Warehouse, args: Namespace) -> PostingStore:
+    return PostingStore(warehouse.spark, warehouse.path(MERGED), _taxonomy(warehouse, args))
+
+
+def _current(warehouse: Warehouse, name: str) -> DataFrame:
+    return CurrentTables(warehouse).read(name)
 
 
 def build(warehouse: Warehouse, args: Namespace) -> None:
@@ -76,6 +85,7 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
     counts = stages.build_warehouse(
         warehouse.spark, args.csv, taxonomy, warehouse.root, args.snapshot_date
     )
+    _merged(warehouse, args).retag()
     for table, rows in counts.items():
         print(f"{table}: {rows:,} rows")
 
@@ -93,19 +103,21 @@ def stage(warehouse: Warehouse, args: Namespace) -> None:
 def tag(warehouse: Warehouse, args: Namespace) -> None:
     """Build the skills table from the staging table."""
     stages.extract_skills(warehouse, _taxonomy(warehouse, args))
+    _merged(warehouse, args).retag()
 
 
 def retag(warehouse: Warehouse, args: Namespace) -> None:
     """Bring the skills table in line with an edited taxonomy."""
     changes = stages.retag_skills(warehouse, _taxonomy(warehouse, args))
-    _show("Changed mentions", changes.groupBy("change").count())
+    _merged(warehouse, args).retag()
+    _show("Changed mentions of the snapshot", changes.groupBy("change").count())
 
 
 def view(warehouse: Warehouse, args: Namespace) -> None:
     """Print the dashboard's panels for one view."""
     panels = dashboard.skill_dashboard(
-        warehouse.read(STAGED_POSTINGS),
-        warehouse.read(JOB_SKILLS),
+        _current(warehouse, STAGED_POSTINGS),
+        _current(warehouse, JOB_SKILLS),
         role=args.role,
         location=args.location,
         date_range=(None, None) if args.undated else (args.start, args.end),
@@ -119,13 +131,13 @@ def view(warehouse: Warehouse, args: Namespace) -> None:
 
 def sample(warehouse: Warehouse, args: Namespace) -> None:
     """Draw postings at random into a blank label sheet."""
-    table, path = warehouse.read(args.table), args.output or warehouse.path(BLANK_SHEET)
+    table, path = _current(warehouse, args.table), args.output or warehouse.path(BLANK_SHEET)
     classification.write_blank_sheet(table, path, _columns(args), args.size, args.seed)
 
 
 def prefill(warehouse: Warehouse, args: Namespace) -> None:
     """Fill a label sheet with the rule-based roles."""
-    blank, table = _sheet(warehouse, args, BLANK_SHEET), warehouse.read(args.table)
+    blank, table = _sheet(warehouse, args, BLANK_SHEET), _current(warehouse, args.table)
     path = args.output or warehouse.path(PREFILLED_SHEET)
     classification.write_prefilled_sheet(blank, table, path, args.id_column, args.label_column)
 
@@ -146,12 +158,15 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
     """Train and evaluate the role classifier on the final sheet."""
     classification.train_role_classifier(
         warehouse,
-        warehouse.read(args.table),
+        _current(warehouse, args.table),
         _sheet(warehouse, args, FINAL_SHEET),
         _stop_words(warehouse, args),
         _columns(args),
         args.test_share,
         args.seed,
+        args.max_rows,
+        args.model_out,
+        args.errors_out,
     )
     _show("Training summary", warehouse.read(classification.TRAINING_SUMMARY))
     scores = warehouse.read(classification.CLASSIFICATION_REPORT)
@@ -161,7 +176,7 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
 def predict(warehouse: Warehouse, args: Namespace) -> None:
     """Score every posting with the stored classifier."""
     classification.predict_roles(
-        warehouse.read(args.table),
+        _current(warehouse, args.table),
         args.model or warehouse.path(MODEL),
         args.output or warehouse.path(PREDICTIONS),
         _columns(args),
@@ -177,7 +192,7 @@ def classify(warehouse: Warehouse, args: Namespace) -> None:
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Print the postings per predicted role, overall and by location, and their skills."""
     scored = warehouse.read(PREDICTIONS)
-    staged, job_skills = warehouse.read(STAGED_POSTINGS), warehouse.read(JOB_SKILLS)
+    staged, job_skills = _current(warehouse, STAGED_POSTINGS), _current(warehouse, JOB_SKILLS)
     _show("Postings per predicted role", predictions.prediction_distribution(scored))
     _show("Role mix by location", predictions.role_mix_by_location(staged, scored, args.limit))
     demand = predictions.skill_demand_by_predicted_role(job_skills, scored, args.limit)
@@ -194,22 +209,21 @@ def scrapes(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def merge(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge a batch of scrapes into the postings, skills and listings kept under "merged"."""
-    spark, folder = warehouse.spark, warehouse.path("merged")
-    store = incremental.PostingStore(spark, folder, _taxonomy(warehouse, args))
-    if store.is_new():
-        store.load_snapshot(warehouse.read(STAGED_POSTINGS))
-    batch = stage_deliveries(spark.read.parquet(args.source))
-    store.merge(batch)
-    listings = incremental.listing_table(spark, folder)
+    """Merge a batch of scrapes into the postings, skills and listings that reports read."""
+    batch = stage_deliveries(warehouse.spark.read.parquet(args.source))
+    _merged(warehouse, args).merge(batch)
+    listings = incremental.listing_table(warehouse.spark, warehouse.path(MERGED))
     incremental.upsert_listings(listings, batch)
-    print(f"{store.postings().count():,} postings, {listings.read().count():,} listings")
+    total = _current(warehouse, STAGED_POSTINGS).count()
+    print(f"{total:,} postings, {listings.read().count():,} listings")
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on a watched folder, resuming where it stopped."""
     spark, job_type = warehouse.spark, _STREAMS[args.job]
     settings = {}
+    if job_type is postings.IngestFiles:
+        settings["watched"] = args.source
     if job_type is postings.PredictRoles:
         settings["model_path"] = args.model or warehouse.path(MODEL)
     if job_type in (postings.ListingSkills, monitors.SkillTrend, monitors.WindowTopSkills):
@@ -248,6 +262,9 @@ _OPTIONS = {
     "--sheet": {"help": "the label sheet to read (default: that of the step before)"},
     "--output": {"help": "where to write instead of the usual place in the warehouse"},
     "--model": {"help": "the stored model (default: the warehouse's)"},
+    "--model-out": {"help": "where to store the model instead of in the warehouse"},
+    "--errors-out": {"help": "where to write the misclassified rows instead of in the warehouse"},
+    "--max-rows": {"type": int, "default": MAX_TRAINING_ROWS, "help": "most rows to fit on"},
     "--stop-words": {"help": "a text file of words to ignore (default: Spark's English list)"},
     "--size": {"type": int, "default": labeling.SAMPLE_SIZE},
     "--test-share": {"type": float, "default": TEST_SHARE},
@@ -262,6 +279,7 @@ _OPTIONS = {
 }
 
 _TABLE = ("--table", "--id-column", "--title-column", "--location-column", "--description-column")
+_FIT = ("--stop-words", "--test-share", "--seed")
 
 _COMMANDS: dict[Command, Sequence[str]] = {
     build: ("--csv", "--taxonomy", "--snapshot-date"),
@@ -274,9 +292,9 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     prefill: ("--sheet", "--table", "--id-column", "--label-column", "--output"),
     standardize: ("--sheet", "--output"),
     recode: ("--sheet", "--output"),
-    train: (*_TABLE, "--sheet", "--stop-words", "--test-share", "--seed"),
+    train: (*_TABLE, *_FIT, "--sheet", "--max-rows", "--model-out", "--errors-out"),
     predict: (*_TABLE, "--model", "--output"),
-    classify: ("--stop-words", "--size", "--test-share", "--seed"),
+    classify: (*_FIT, "--size"),
     report: ("--limit",),
     scrapes: ("--source", "--day"),
     merge: ("--source", "--taxonomy"),

@@ -1,23 +1,24 @@
 """The model workflow: label sheets, training, evaluation reports and scoring."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.ml.classifier import RoleClassifier, require_several_classes
+from hireloom.ml.classifier import MAX_TRAINING_ROWS, RoleClassifier, require_several_classes
 from hireloom.operators import evaluation, labeling, splitting
 from hireloom.operators.labeling import SAMPLE_SIZE, SEED, STAGED_COLUMNS, PostingColumns
 from hireloom.operators.predictions import prediction_distribution
-from hireloom.operators.splitting import TEST, TEST_SHARE, TRAIN
+from hireloom.operators.splitting import MAX_CLASSES, TEST, TEST_SHARE, TRAIN
+from hireloom.plans.incremental import CurrentTables
 from hireloom.plans.resume import folder_fingerprint, run_unless_current
 from hireloom.sources.csv_files import export_csv
 from hireloom.sources.sheets import read_labels, write_sheet
 from hireloom.sources.tables import PREDICTIONS, STAGED_POSTINGS, Warehouse, replace_table
-from hireloom.support.scratch import materialize
-from hireloom.support.skew import use_all_cores
+from hireloom.support.scratch import materialize, temporary_scratch
+from hireloom.support.skew import collect_at_most, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,6 @@ CLASSIFICATION_REPORT = "reports/classification_report"
 TRAINING_SUMMARY = "reports/training_summary"
 ERROR_SET = "reports/misclassified"
 
-_LABELS_LOGGED = 100
-
 
 def write_blank_sheet(
     table: DataFrame,
@@ -63,9 +62,9 @@ def write_prefilled_sheet(
 
 
 def write_final_sheet(sheet: DataFrame, path: str) -> dict[str, int]:
-    """Write a tidied sheet, and log and return the rows of each of its commonest labels."""
+    """Write a tidied sheet, and log and return the rows of each of its labels."""
     write_sheet(sheet, path)
-    counts = dict(labeling.label_distribution(sheet).take(_LABELS_LOGGED))
+    counts = dict(collect_at_most(labeling.label_distribution(sheet), MAX_CLASSES, "labels"))
     log.info("Rows per label in %s: %s", path, counts)
     return counts
 
@@ -76,7 +75,12 @@ class Training:
 
     model: RoleClassifier
     examples: DataFrame
-    classes: Sequence[str]
+    sizes: Mapping[str, int]
+
+    @property
+    def classes(self) -> list[str]:
+        """All classes of the examples, whether or not they have train rows."""
+        return list(self.sizes)
 
     def test_scores(self) -> DataFrame:
         """The held-out examples with the model's predictions, stored so they are scored once."""
@@ -90,16 +94,18 @@ def fit_role_classifier(
     columns: PostingColumns = STAGED_COLUMNS,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> Training:
     """Join a label sheet to a table of postings, split it, and fit the model on the train side."""
     examples = labeling.checked_examples(labeling.posting_view(table, columns), sheet)
     sizes = splitting.class_sizes(examples)
     quotas = splitting.train_quotas(sizes, test_share)
-    require_several_classes([label for label, rows in quotas.items() if rows])
-    split = materialize(splitting.split_examples(examples, test_share, seed))
+    train_sizes = {label: rows for label, rows in quotas.items() if rows}
+    require_several_classes(train_sizes)
+    split = materialize(splitting.split_examples(examples, test_share, seed, sizes))
     split = use_all_cores(split, "posting_id")
-    model = RoleClassifier.fit(split.where(F.col("side") == TRAIN), stop_words)
-    return Training(model, split, list(sizes))
+    train_side = split.where(F.col("side") == TRAIN)
+    return Training(RoleClassifier.fit(train_side, stop_words, max_rows, train_sizes), split, sizes)
 
 
 def write_error_set(test_scores: DataFrame, path: str) -> DataFrame:
@@ -117,17 +123,25 @@ def train_role_classifier(
     columns: PostingColumns = STAGED_COLUMNS,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    max_rows: int = MAX_TRAINING_ROWS,
+    model_path: str | None = None,
+    errors_path: str | None = None,
 ) -> None:
-    """Train and evaluate the classifier, and store the model and its reports in the warehouse."""
-    training = fit_role_classifier(table, sheet, stop_words, columns, test_share, seed)
-    warehouse.replace(SCORED_EXAMPLES, training.model.score(training.examples))
-    scored = warehouse.read(SCORED_EXAMPLES)
-    held_out = scored.where(F.col("side") == TEST)
-    warehouse.replace(CONFUSION_MATRIX, evaluation.confusion_matrix(held_out, training.classes))
-    warehouse.replace(CLASSIFICATION_REPORT, evaluation.classification_report(held_out))
-    warehouse.replace(TRAINING_SUMMARY, splitting.training_summary(scored, test_share))
-    write_error_set(held_out, warehouse.path(ERROR_SET))
-    training.model.save(warehouse.spark, warehouse.path(MODEL))
+    """Train and evaluate the classifier, and store the model and its reports.
+
+    All go into the warehouse, unless the model or the misclassified rows have a path of their own.
+    """
+    with temporary_scratch(warehouse.spark):
+        run = fit_role_classifier(table, sheet, stop_words, columns, test_share, seed, max_rows)
+        warehouse.replace(SCORED_EXAMPLES, run.model.score(run.examples))
+        scored = warehouse.read(SCORED_EXAMPLES)
+        held_out = scored.where(F.col("side") == TEST)
+        summary = splitting.training_summary(scored, test_share, run.sizes)
+        warehouse.replace(CONFUSION_MATRIX, evaluation.confusion_matrix(held_out, run.classes))
+        warehouse.replace(CLASSIFICATION_REPORT, evaluation.classification_report(held_out))
+        warehouse.replace(TRAINING_SUMMARY, summary)
+        write_error_set(held_out, errors_path or warehouse.path(ERROR_SET))
+        run.model.save(warehouse.spark, model_path or warehouse.path(MODEL))
 
 
 def predict_roles(
@@ -148,12 +162,12 @@ def label_train_score(
     """From the staging table to predictions: sample, prefill, recode, train, evaluate and score.
 
     Each step reads the stored output of the one before and is skipped while that is unchanged. So
-    edit a sheet by hand and run this again to redo only the later steps. A rebuilt staging table
-    retrains and rescores but never overwrites a sheet. Returns the postings per predicted role.
+    edit a sheet by hand and run this again to redo only the later steps. Rebuilt or merged postings
+    retrain and rescore but never overwrite a sheet. Returns the postings per predicted role.
     """
     spark = warehouse.spark
-    staged = warehouse.read(STAGED_POSTINGS)
-    staged_version = folder_fingerprint(spark, warehouse.path(STAGED_POSTINGS))
+    current = CurrentTables(warehouse)
+    staged, staged_version = current.read(STAGED_POSTINGS), current.fingerprint()
     blank, prefilled, final, model, predictions = map(
         warehouse.path, (BLANK_SHEET, PREFILLED_SHEET, FINAL_SHEET, MODEL, PREDICTIONS)
     )

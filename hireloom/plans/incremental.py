@@ -5,19 +5,24 @@ the batches come and however often one is applied. After a stop, apply the last
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.operators.listings import latest_states, listing_states
-from hireloom.operators.skills import SkillMatcher
+from hireloom.operators.skills import SkillMatcher, apply_changes, taxonomy_changes
 from hireloom.operators.staging import SCRAPE_ORDER, STAGED_SCHEMA
-from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS
+from hireloom.plans.resume import folder_fingerprint
+from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS, Warehouse
 from hireloom.sources.versioned import KeyedTable
 from hireloom.support.scratch import materialize, temporary_scratch
 from hireloom.support.skew import keep_first, keep_last
 
+# Where a warehouse keeps the postings that were merged in from scrapes.
+MERGED = "merged"
+
 # The staging table plus the scrape that each posting came from, which is null for the snapshot.
 POSTING_SCHEMA = f"{STAGED_SCHEMA}, scrape_id bigint, scraped_at timestamp"
 JOB_SKILLS_SCHEMA = "job_id string, skill string, category string"
@@ -56,17 +61,22 @@ class PostingStore:
 
     A merge writes the postings first and the skills second, under the same version. Both tables
     are read at the version of the skills, so a merge that stopped in between is not seen.
+    The ``taxonomy`` is needed only for writing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, taxonomy: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, taxonomy: DataFrame | None = None):
         key = ["job_id"]
         self._postings = KeyedTable(spark, f"{folder}/{STAGED_POSTINGS}", POSTING_SCHEMA, key)
         self._skills = KeyedTable(spark, f"{folder}/{JOB_SKILLS}", JOB_SKILLS_SCHEMA, key)
-        self._matcher = SkillMatcher(taxonomy)
+        self._taxonomy = taxonomy
+
+    @cached_property
+    def _matcher(self) -> SkillMatcher:
+        return SkillMatcher(self._taxonomy)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been stored yet."""
-        return self._skills.version() < 0
+    def version(self) -> int:
+        """The number of the last finished change, or -1 if nothing has been stored yet."""
+        return self._skills.version()
 
     def postings(self) -> DataFrame:
         """The stored postings, with the ``scrape_id`` and ``scraped_at`` that each came from."""
@@ -89,6 +99,18 @@ class PostingStore:
         stored = self._postings.rows_for(scrapes, self._skills.version())
         self._store(winning_scrapes(scrapes, stored, "job_id", earliest=True))
 
+    def retag(self) -> None:
+        """Bring the stored mentions in line with the taxonomy, rewriting only changed postings."""
+        version, stored = self.version() + 1, self.job_skills()
+        if not version:
+            return
+        changes = materialize(taxonomy_changes(self.postings(), stored, self._taxonomy))
+        if not changes.isEmpty():
+            changed = changes.select("job_id").distinct()
+            mentions = apply_changes(stored.join(changed, "job_id", "left_semi"), changes)
+            self._postings.replace(version, self.postings().limit(0))
+            self._skills.replace(version, mentions, remove=changed)
+
     def _store(self, postings: DataFrame) -> None:
         version = self._skills.version() + 1
         stored = self._postings.replace(version, postings)
@@ -98,6 +120,32 @@ class PostingStore:
         self._postings.compact_if_due()
 
 
+class CurrentTables:
+    """What reports read: a warehouse's snapshot together with the scrapes merged into it.
+
+    The two are stored apart, so either can be rebuilt or extended without copying the other. A
+    posting that is in both counts as the snapshot has it.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._merged = PostingStore(warehouse.spark, warehouse.path(MERGED))
+
+    def read(self, name: str) -> DataFrame:
+        """The warehouse's table of this name; scrapes add to the staging and skills tables."""
+        table = self._warehouse.read(name)
+        scraped = {STAGED_POSTINGS: self._merged.postings, JOB_SKILLS: self._merged.job_skills}
+        if name not in scraped or self._merged.version() < 0:
+            return table
+        new = scraped[name]().join(self._warehouse.read(STAGED_POSTINGS), "job_id", "left_anti")
+        return table.unionByName(new.select(*table.columns))
+
+    def fingerprint(self) -> str:
+        """A short text that changes whenever the current postings do."""
+        snapshot = folder_fingerprint(self._warehouse.spark, self._warehouse.path(STAGED_POSTINGS))
+        return f"{snapshot}:{self._merged.version()}"
+
+
 def listing_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table in ``folder`` that holds the latest state of every listing."""
     return KeyedTable(spark, f"{folder}/current_listings", LISTING_SCHEMA, ["job_link"])

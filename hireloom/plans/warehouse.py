@@ -21,7 +21,9 @@ from hireloom.sources.tables import (
     Warehouse,
     replace_day,
     replace_table,
+    scan_table,
 )
+from hireloom.support import files
 from hireloom.support.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -86,13 +88,24 @@ def build_warehouse(
 
 
 def retag_skills(warehouse: Warehouse, taxonomy: DataFrame) -> DataFrame:
-    """Bring the stored skills table in line with an edited taxonomy; return the changed rows."""
+    """Bring the stored skills table in line with an edited taxonomy; return the changed rows.
+
+    The new table is written beside the old one before it replaces it. If that is stopped halfway,
+    the next run restores the table from there first.
+    """
+    spark, staged = warehouse.spark, warehouse.read(STAGED_POSTINGS)
+    staged_at = files.completed_at(spark, warehouse.path(STAGED_POSTINGS))
+    drafts = warehouse.path(f"{JOB_SKILLS}_drafts/{staged_at}")
+    left_over = files.complete_subfolders(spark, drafts)
+    if left_over and not files.is_complete(spark, warehouse.path(JOB_SKILLS)):
+        warehouse.replace(JOB_SKILLS, scan_table(spark, f"{drafts}/{left_over[-1]}"))
+        log.warning("Restored %s from %s, which can now be dropped", JOB_SKILLS, drafts)
     stored = warehouse.read(JOB_SKILLS)
-    changes = materialize(
-        skills.taxonomy_changes(warehouse.read(STAGED_POSTINGS), stored, taxonomy)
-    )
+    changes = materialize(skills.taxonomy_changes(staged, stored, taxonomy))
     if not changes.isEmpty():
-        warehouse.replace(JOB_SKILLS, materialize(skills.apply_changes(stored, changes)))
+        draft = f"{drafts}/{datetime.now(UTC):%Y%m%d%H%M%S%f}"
+        warehouse.replace(JOB_SKILLS, materialize(skills.apply_changes(stored, changes), draft))
+        files.remove_own_folder(spark, draft)
     return changes
 
 

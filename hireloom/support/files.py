@@ -41,6 +41,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made during this run."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

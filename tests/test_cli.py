@@ -1,3 +1,6 @@
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
 
 from hireloom.cli import main
@@ -5,6 +8,7 @@ from hireloom.plans.warehouse import stage_postings
 from hireloom.queries.inputs import EXPORT_ARCHIVE, SCRAPES, Inputs
 from hireloom.sources.exports import unpack_exports
 from hireloom.sources.tables import STAGED_SCRAPES, Warehouse
+from tests import odd_tables
 from tests.helpers import sql_frame
 
 pytest.importorskip("yaml")
@@ -30,8 +34,11 @@ def test_from_exports_to_reports(spark, medium_dir, tmp_path, run):
     run("sample", "--size", 60)
     run("prefill")
     run("recode")
-    assert "70/30" in run("train", "--test-share", 0.3)
-    run("predict")
+    model, errors = tmp_path / "model", tmp_path / "errors"
+    outputs = ("--model-out", model, "--errors-out", errors)
+    assert "70/30" in run("train", "--test-share", 0.3, *outputs)
+    assert list(errors.glob("*.csv")) and not (tmp_path / "warehouse/models").exists()
+    run("predict", "--model", model)
     assert "pyrrel" in run("report")
     assert built.splitlines()[0].split()[1] in run("stream", "ingest", "--source", exports)
 
@@ -50,6 +57,33 @@ def test_scrapes_are_staged_and_merged(spark, small_dir, tmp_path, run):
     assert merged == f"{postings} postings, {listings} listings\n"
 
 
+def test_merged_scrapes_reach_the_dashboard_and_follow_rebuilds(spark, tmp_path, run):
+    exports, scrapes, taxonomy = tmp_path / "exports", tmp_path / "new.parquet", tmp_path / "t.yaml"
+    exports.mkdir()
+    seen = {"scrape_id": 1, "scraped_at": datetime(2022, 12, 1, tzinfo=UTC)}
+    scrape = seen | {"title": "Baker", "descriptions": "zql and lumo"}
+    pq.write_table(odd_tables.arrow_table(SCRAPES, [scrape]), scrapes)
+
+    def build(number):
+        record = {"title": f"Cook {number}", "descriptions": "zql"}
+        (exports / f"day_{number}.csv").write_text(odd_tables.export([record]))
+        run("build", "--csv", exports, "--taxonomy", taxonomy)
+
+    def top_skills():
+        rows = map(str.split, run("view", "--undated").splitlines())
+        return {row[-2]: int(row[-1]) for row in rows if row[0] == "top_skills"}
+
+    taxonomy.write_text("coding: [zql]\n")
+    build(1)
+    run("merge", "--source", scrapes, "--taxonomy", taxonomy)
+    assert top_skills() == {"zql": 2}
+    taxonomy.write_text("tools: [zql, lumo]\n")
+    run("retag", "--taxonomy", taxonomy)
+    assert top_skills() == {"zql": 2, "lumo": 1}
+    build(2)
+    assert top_skills() == {"zql": 3, "lumo": 1}
+
+
 def test_any_query_can_be_stored(spark, small_dir, tmp_path, run):
     run("query", "distinct_roles", "--data", small_dir)
     assert spark.read.parquet(str(tmp_path / "warehouse/results/distinct_roles")).count() == 6

@@ -129,6 +129,21 @@ def test_retagging_leaves_the_table_of_a_full_rebuild(spark, odd_dir):
     assert_same_rows(warehouse.read(JOB_SKILLS), extract_skills(inputs.staged(), revised))
 
 
+def test_retagging_resumes_after_a_stop_while_the_table_is_replaced(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    warehouse, revised = inputs.warehouse(with_skills=True), inputs.taxonomy("revised_taxonomy")
+
+    def replace_halfway(self, name, rows):
+        rows.limit(1).write.options(**UNFINISHED).parquet(self.path(name), "overwrite")
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Warehouse, "replace", replace_halfway)
+        stages.retag_skills(warehouse, revised)
+    stages.retag_skills(warehouse, revised)
+    assert_same_rows(warehouse.read(JOB_SKILLS), extract_skills(inputs.staged(), revised))
+
+
 def test_rebuilding_a_day_leaves_the_others_alone(spark, odd_dir, tmp_path):
     deliveries, warehouse = Inputs(spark, odd_dir).table(SCRAPES), Warehouse(spark, str(tmp_path))
     day = date(2022, 11, 21)
