@@ -71,7 +71,9 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         closing, tag = markup[1], (markup[2] or "").lower()
         if tag:
             yield ("end", tag, "") if closing else ("start", tag, markup[3])
-        if tag in RAW_TEXT and not closing:
+        # In SVG these two may close themselves.
+        is_empty = closing or (tag in ("style", "title") and markup[3].endswith("/"))
+        if tag in RAW_TEXT and not is_empty:
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position).start()
             text, position = html[position:end], end
             yield "text", "", _decoded(text) if tag in ("textarea", "title") else text

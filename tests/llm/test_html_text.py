@@ -45,6 +45,7 @@ CASES = {
         "a | wide cell | e\n  | b | c     | d",
     ),
     "nested table": ("<table><td>a<td><table><td>b<tr><td>c</table><td>d", "a | b | d\n  | c"),
+    "icons": ("a<svg><title/><path d='M0'/><title>tip</title></svg>b", "ab"),
     "cut off": ("a<p>b<a href='c", "a\n\nb"),
     "absurd numbers": ("&#" + "9" * 5_000 + ";<table><td colspan=99999999999>a", "�\n\na"),
 }
