@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hireloom.errors import require_columns
 from hireloom.functions.skills import anchor_token, find_skills, has_skill, tokens
-from hireloom.functions.text import evaluate_once, posting_text, strip_text
+from hireloom.functions.text import clean_text, evaluate_once, posting_text, strip_text
+from hireloom.operators.staging import stage_postings
 from hireloom.sources.tables import local_table
 from hireloom.support.scratch import materialize
-from hireloom.support.skew import Lookup
+from hireloom.support.skew import Lookup, has_few_files
 
 # The largest taxonomy, in rows, that is compiled into one pattern and sent to every task.
 MAX_INLINE_SKILLS = 20_000
@@ -61,6 +62,18 @@ class SkillMatcher:
             return self._tag_by_join(postings, key, text)
         return postings.withColumn("skills", find_skills(text, [e.skill for e in self._entries]))
 
+    def stage_and_tag(self, raw: DataFrame) -> DataFrame:
+        """The staged postings of a stored raw table, with their ``skills``.
+
+        The texts are searched as they are read, so a job that needs only the skills shuffles no
+        description. A table of few files is tagged after the shuffle instead, on all cores.
+        """
+        if self._entries is None or has_few_files(raw):
+            return self.tag(stage_postings(raw))
+        text = F.lower(F.concat_ws(" ", clean_text("title"), clean_text("descriptions")))
+        found = find_skills(text, [entry.skill for entry in self._entries])
+        return stage_postings(raw.withColumn("skills", found), keep=["skills"])
+
     def mentions(self, tagged: DataFrame, keep: Sequence[str] = ("job_id",)) -> DataFrame:
         """One row per tagged row, ``skill`` and ``category``, with the ``keep`` columns."""
         found = each_skill(tagged, *keep)

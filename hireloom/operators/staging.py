@@ -100,11 +100,12 @@ def stage_postings(
     snapshot_date: date = SNAPSHOT_DATE,
     order_by: Sequence[str] | None = None,
     rules: RolePhrases = TITLE_RULES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the raw records of one snapshot into one clean row per posting, with one shuffle.
 
     Only the short key fields are cleaned before duplicates are dropped; the long texts are cleaned
-    once per posting.
+    once per posting. ``keep`` names further columns of the records to carry along.
     """
     require_columns(raw, SOURCE_COLUMNS, "the raw postings")
     return (
@@ -113,7 +114,7 @@ def stage_postings(
         .transform(clean_text_columns, DETAIL_COLUMNS)
         .transform(resolve_posted_date, snapshot_date)
         .transform(classify_role_by_title, rules)
-        .transform(staging_columns)
+        .transform(staging_columns, keep)
     )
 
 

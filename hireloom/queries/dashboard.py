@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators import dashboard, filters, skills
+from hireloom.operators import dashboard, filters, skills, staging
 from hireloom.operators.dashboard import mention_counts
 from hireloom.queries.inputs import Inputs
 from hireloom.sources.tables import JOB_SKILLS, STAGED_POSTINGS
@@ -24,7 +24,7 @@ class _SavedViews:
         matcher = skills.SkillMatcher(inputs.taxonomy())
         self.views = inputs.table(SAVED_VIEWS)
         self.postings = materialize(
-            matcher.tag(inputs.staged()).select(*_FILTERED_COLUMNS, "skills")
+            matcher.stage_and_tag(inputs.raw()).select(*_FILTERED_COLUMNS, "skills")
         )
         self.kept = filters.filter_postings(self.postings, self.views)
         self.mentions = matcher.mentions(
@@ -86,7 +86,9 @@ def filter_location_pattern(
 ) -> DataFrame:
     """The mentions of the postings whose location matches a regular expression."""
     inputs = Inputs(spark, data_dir)
-    kept = filters.filter_location(inputs.staged(), pattern)
+    # The location is part of a posting's key, so its records all pass or fail before the shuffle.
+    records = staging.clean_text_columns(inputs.raw(), ["location"])
+    kept = staging.stage_postings(filters.filter_location(records, pattern))
     attached = ("location", "role_family", "posted_date")
     return skills.extract_skills(kept, inputs.taxonomy(), attached)
 
@@ -99,8 +101,7 @@ def skill_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions of every skill in every role family, over all postings and without a cut."""
-    inputs = Inputs(spark, data_dir)
-    mentions = skills.extract_skills(inputs.staged(), inputs.taxonomy(), ["role_family"])
+    mentions = Inputs(spark, data_dir).mentions("role_family")
     return dashboard.role_skill_counts(mention_counts(mentions, "role_family", "skill"))
 
 

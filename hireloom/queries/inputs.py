@@ -56,7 +56,12 @@ class Inputs:
 
     def tagged(self) -> DataFrame:
         """The staged postings with their ``skills``."""
-        return SkillMatcher(self.taxonomy()).tag(self.staged())
+        return SkillMatcher(self.taxonomy()).stage_and_tag(self.raw())
+
+    def mentions(self, *keep: str) -> DataFrame:
+        """The rows of the skills table, with these columns of their staged postings."""
+        matcher = SkillMatcher(self.taxonomy())
+        return matcher.mentions(matcher.stage_and_tag(self.raw()), ("job_id", *keep))
 
     def scrapes(self) -> DataFrame:
         """The staged scrapes, each once."""

@@ -25,10 +25,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def has_few_files(stored: DataFrame) -> bool:
+    """Whether a stored table has fewer files than there are cores."""
+    return len(stored.inputFiles()) < stored.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(stored: DataFrame, key: str) -> DataFrame:
-    """Spread a stored table of fewer files than there are cores, ahead of costly work per row."""
+    """Spread a stored table of few files over all cores, ahead of costly work per row."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
+    return stored.repartition(cores, key) if has_few_files(stored) else stored
 
 
 def _keep_one(
