@@ -7,6 +7,7 @@ from hireloom.errors import InputError
 from hireloom.sources.csv_files import OK, export_csv, load_columns
 from hireloom.sources.csv_records import list_files, read_records
 from hireloom.support import files
+from hireloom.support.scratch import materialize
 
 LABEL = "role_family_label"
 SHEET_COLUMNS = ("posting_id", "title", "location", "description", LABEL)
@@ -31,10 +32,11 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
 
     Every column is text, so ids such as ``1234567890123e45`` survive. Only the id and the label
     have to be present. A damaged file is an error, because skipping it would lose labels unnoticed.
+    The rows are stored, so the sheet can be written back to the same place.
     """
     load = load_columns(read_records(spark, path), SHEET_COLUMNS, required=("posting_id", LABEL))
     damaged = load.verdicts.where(F.col("status") != OK).first()
     if damaged:
         problem = f"{damaged.status} {damaged.missing}".strip()
         raise InputError(f"Cannot read the label sheet {damaged.file}: {problem}")
-    return load.rows.select(*SHEET_COLUMNS)
+    return materialize(load.rows.select(*SHEET_COLUMNS))
