@@ -38,7 +38,7 @@ CHARACTER_KINDS = {
 WORD_KINDS = ("letterless_words", "shouted_words", "long_words", "doubled_words", "echoed_phrases")
 FEATURES = (*CHARACTER_KINDS, *WORD_KINDS)
 
-# Shares are taken as if texts were this much longer, so that a very short one proves nothing.
+# Shares are taken as if plain words followed each text, so that a very short one proves nothing.
 _SPARE_BYTES, _SPARE_WORDS = 100, 15
 _LONG_WORD_BYTES = 30
 # Added to each feature's spread, so that one that hardly varies is not blown up.
@@ -58,6 +58,7 @@ def _features(texts: pa.Array) -> np.ndarray:
     )
     bytes_seen = [np.bincount(words.data[a:b], minlength=256) for a, b in pairwise(words.offsets)]
     characters = np.reshape(bytes_seen, (-1, 256)) @ in_kind
+    characters[:, FEATURES.index("spaces")] += _SPARE_WORDS
 
     capital, other_letter = 1, 2
     letter_case = np.zeros(256, np.uint8)
