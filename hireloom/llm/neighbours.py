@@ -4,6 +4,7 @@ Every vector is filed under its most probable partition. A query is sent to its
 probable ones, scored exactly against their vectors, and its best results are merged.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,16 +77,25 @@ def _rerank(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) -> pa.
     return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
-def _routed(vectors: DataFrame, router: Router, count: int) -> DataFrame:
-    """The vectors of the router's dimension, with their ``count`` most probable ``partitions``."""
-    dimension = len(router.weights)
+def _routed(vectors: DataFrame, dimension: int, route: Callable[[np.ndarray], list]) -> DataFrame:
+    """The vectors of this dimension, with the ``partitions`` that ``route`` picks for them."""
+    partitions = map_column(
+        F.col("embedding"), lambda batch: route(_units(_matrix(batch, dimension))), "array<long>"
+    )
+    return vectors.where(F.size("embedding") == dimension).withColumn("partitions", partitions)
 
-    def route(batch: pa.Array) -> list:
-        return list(router.ranked(_units(_matrix(batch, dimension)), count))
 
-    return vectors.where(F.size("embedding") == dimension).withColumn(
-        "partitions", map_column(F.col("embedding"), route, "array<long>")
-    )
+def _by_partition(routed: DataFrame, partitions: int) -> tuple[DataFrame, np.ndarray]:
+    """One row per routed vector and ``partition``, and the number of rows of each partition."""
+    rows = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
+    sizes = dict(rows.groupBy("partition").count().collect())
+    return rows, np.array([sizes.get(number, 0) for number in range(partitions)])
+
+
+def _blocks(sizes: np.ndarray) -> Column:
+    """Into how many blocks a row's ``partition`` is cut."""
+    per_block = min(BLOCK_VECTORS, 2 * sizes.sum() // len(sizes) + 1)
+    return F.lit(sizes // per_block + 1)[F.col("partition").cast("int")]
 
 
 @dataclass(frozen=True)
@@ -129,29 +139,30 @@ class PartitionIndex:
         units = _units(_matrix(sample, dimension))
         distinct = np.sort(np.unique(units, axis=0, return_index=True)[1])
         router = fit_router(units[distinct], partitions, neighbours, recall)
-        return cls(router, materialize(_routed(vectors, router, 1)))
+        filed = _routed(vectors, dimension, lambda batch: list(router.ranked(batch, 1)))
+        return cls(router, materialize(filed))
 
     def search(self, queries: DataFrame, k: int = 5, probes: int | None = None) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of each query's ``k`` nearest.
 
         A query never finds the vector with its own id, and ties go to the smaller ``vec_id``.
-        With as many ``probes`` as there are partitions, the search is exact. Partitions above the
-        mean size, and the queries of a partition, are cut into blocks.
+        With as many ``probes`` as there are partitions, the search is exact. A query visits more
+        if they hold too few vectors. Large partitions and their queries are cut into blocks.
         """
         if k < 1 or (probes is not None and probes < 1):
             raise ValueError("k and probes must be positive")
-        dimension, partitions = self.router.weights.shape
-        routed = materialize(_routed(_usable(queries), self.router, probes or self.router.probes))
-        visits, filed = (
-            table.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
-            for table in (routed, self.vectors)
-        )
+        router = self.router
+        dimension, partitions = router.weights.shape
+        filed, sizes = _by_partition(self.vectors, partitions)
+
+        def route(units: np.ndarray) -> list:
+            ranked = router.ranked(units, partitions)
+            enough = (sizes[ranked].cumsum(axis=1) <= k).sum(axis=1) + 1
+            counts = np.maximum(enough, probes or router.probes)
+            return [order[:count] for order, count in zip(ranked, counts, strict=True)]
 
-        def blocks(rows: DataFrame) -> Column:
-            sizes = dict(rows.groupBy("partition").count().collect())
-            per_block = min(BLOCK_VECTORS, 2 * sum(sizes.values()) // partitions + 1)
-            counts = [sizes.get(number, 0) // per_block + 1 for number in range(partitions)]
-            return F.lit(np.array(counts))[F.col("partition").cast("int")]
+        routed = materialize(_routed(_usable(queries), dimension, route))
+        visits, visitors = _by_partition(routed, partitions)
 
         def one_of(count: Column) -> Column:
             return F.pmod(F.xxhash64("vec_id"), count)
@@ -163,7 +174,7 @@ class PartitionIndex:
             dealt = rows.select("*", query_block.alias("row"), vector_block.alias("column"))
             return dealt.groupBy("partition", "row", "column")
 
-        query_blocks, vector_blocks = blocks(visits), blocks(filed)
+        query_blocks, vector_blocks = _blocks(visitors), _blocks(sizes)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             tiles(visits, one_of(query_blocks), each_of(vector_blocks))

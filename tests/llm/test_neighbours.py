@@ -57,6 +57,7 @@ def test_clustered_vectors_need_few_probes(spark):
     index = PartitionIndex.build(table, partitions=32, sample_size=2_000)
     assert index.router.probes <= 6 and index.vectors.count() == 6_000
     assert recall(tuples(index.search(table.where("vec_id % 50 = 0"))), vectors) >= 0.95
+    assert index.search(table.where("vec_id = 0"), k=1_000, probes=1).count() == 1_000
 
 
 def test_probing_everything_is_exact_with_a_hot_vector_in_many_blocks(spark, monkeypatch):
