@@ -27,7 +27,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def has_few_files(stored: DataFrame) -> bool:
     """Whether a stored table has fewer files than there are cores."""
-    return len(stored.inputFiles()) < stored.sparkSession.sparkContext.defaultParallelism
+    return len(stored._jdf.inputFiles()) < stored.sparkSession.sparkContext.defaultParallelism
 
 
 def use_all_cores(stored: DataFrame, key: str) -> DataFrame:
