@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Only this many keys are salted, so any other key has less than one in this many of all rows.
 MAX_SALTED_KEYS = 10_000
-ROWS_PER_SALT = 100
+MIN_ROWS_PER_SALT = 100
 
 _WHILE_CHECKPOINTING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -88,13 +88,16 @@ def salted_join(
     Only the names of the hottest keys are broadcast, however wide or long the table is.
     """
     counts = rows.groupBy(key).count() if counts is None else counts
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A wide shuffle means a large table, in which it takes more rows to make a key hot.
+    per_salt = max(MIN_ROWS_PER_SALT, partitions // 10)
     hot = F.broadcast(
         counts.select(key, "count")
-        .where(F.col("count") > ROWS_PER_SALT)
+        .where(F.col("count") > per_salt)
         .orderBy(F.desc("count"), key)
         .limit(MAX_SALTED_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most)).alias("salts"))
+        .groupBy(key)
+        .agg(F.least(F.ceil(F.sum("count") / per_salt), F.lit(4 * partitions)).alias("salts"))
     )
     salts = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
