@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hireloom.llm.tables import (
     checkpointed,
     fingerprint,
+    join_by_id,
     one_row_per_id,
     packed,
     salted_join,
@@ -73,7 +74,7 @@ def _share_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame:
             "numbers", lambda n: F.struct(n.alias("line_no"), _trimmed(lines[n]).alias("line"))
         ),
     )
-    return texts.join(wanted, "doc_id").select("doc_id", F.inline(picked))
+    return join_by_id(texts, wanted).select("doc_id", F.inline(picked))
 
 
 def _with_lines(text: Column, use) -> Column:
@@ -278,7 +279,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     return unpacked(
-        packed(docs, "doc_id").join(_repeated_lines(docs, max_edits, min_chars), "doc_id", "left"),
+        join_by_id(packed(docs, "doc_id"), _repeated_lines(docs, max_edits, min_chars), "left"),
         text=F.when(repeated.isNull(), text).otherwise(_with_lines(text, remaining)),
         n_lines=F.zeroifnull(F.array_size(F.split(text, "\n"))).cast("long"),
         n_removed=F.zeroifnull(F.array_size(repeated)).cast("long"),

@@ -74,6 +74,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return unpacked(materialize(chosen.unionByName(versions.where(~identified))))
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a table with at most one row per ``doc_id``, always by a shuffle.
+
+    Such a table grows with the corpus, and its compressed size, by which Spark would choose to
+    broadcast it, says little about its size in memory.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -84,8 +93,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, dealing hot keys out over many tasks.
 
-    ``counts`` says in ``count`` how many rows carry each key; by default they are counted here.
-    Only the names of the hottest keys are broadcast, however wide or long the table is.
+    ``counts`` says in ``count`` about how many rows carry each key, in one part or a few; by
+    default they are counted here. Only the hottest keys are broadcast, and nothing of the table.
     """
     counts = rows.groupBy(key).count() if counts is None else counts
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
