@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.batches import Words, map_column, run_hashes
-from hireloom.llm.tables import packed, unpacked
+from hireloom.llm.tables import join_by_id, packed, unpacked
 from hireloom.support.scratch import materialize, temporary_scratch
 from hireloom.support.skew import use_all_cores
 
@@ -117,12 +117,9 @@ class _Examples:
     def __init__(self, docs: DataFrame, trusted: DataFrame):
         features = map_column(F.col("text"), lambda texts: list(_features(texts)), "array<double>")
         marks = trusted.select("doc_id", F.lit(True).alias("mark")).distinct()
-        self.table = materialize(
-            use_all_cores(docs, "doc_id")
-            .select("doc_id", features.alias("x"))
-            .join(marks, "doc_id", "left")
-            .select(F.col("mark").isNotNull().alias("trusted"), "x")
-        )
+        measured = use_all_cores(docs, "doc_id").select("doc_id", features.alias("x"))
+        marked = join_by_id(measured, marks, "left")
+        self.table = materialize(marked.select(F.col("mark").isNotNull().alias("trusted"), "x"))
         columns = [F.col("x")[index] for index in range(len(FEATURES))]
         self.count, self.trusted_count, self.centre, self.spread = self.table.agg(
             F.count("*"),

@@ -24,6 +24,7 @@ from hireloom.llm.batches import Words, combine_hashes, map_batches, map_column,
 from hireloom.llm.tables import (
     checkpointed,
     fingerprint,
+    join_by_id,
     one_row_per_id,
     packed,
     salted_join,
@@ -122,7 +123,7 @@ def _seeds(texts: DataFrame, anchors: DataFrame, shared: DataFrame) -> DataFrame
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
     )
-    return map_batches(texts.join(by_document, "doc_id"), _read_stretches, _SEEDS)
+    return map_batches(join_by_id(texts, by_document), _read_stretches, _SEEDS)
 
 
 def _words_in_common(side: str, whole: Column, backwards: bool = False) -> Column:
@@ -276,9 +277,7 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20, anchor_words: int = 8
         raise ValueError("min_words and anchor_words must be positive")
     docs = one_row_per_id(docs)
     matches = _matches(docs, min_words, min(anchor_words, min_words))
-    cut = (
-        packed(docs, "doc_id")
-        .join(matches, "doc_id", "left")
-        .withColumn("cut", map_column(F.struct("row.text", "matches"), _cut, _CUT))
+    cut = join_by_id(packed(docs, "doc_id"), matches, "left").withColumn(
+        "cut", map_column(F.struct("row.text", "matches"), _cut, _CUT)
     )
     return unpacked(cut, **{name: F.col("cut")[name] for name in cut.schema["cut"].dataType.names})
