@@ -2,6 +2,7 @@
 
 Operators take a table of documents with an integer ``doc_id`` and a ``text``. Those that return
 documents carry all other columns along, and a result replaces an input column of the same name.
+Operators that compare documents read their input several times, so give them a stored table.
 """
 
 import sys

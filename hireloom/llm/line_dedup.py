@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.text import evaluate_once
 from hireloom.llm.tables import (
     checkpointed,
     fingerprint,
@@ -68,8 +69,8 @@ def _share_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("line_no").alias("numbers"))
     )
-    picked = _with_lines(
-        F.col("text"),
+    picked = evaluate_once(
+        F.split("text", "\n"),
         lambda lines: F.transform(
             "numbers", lambda n: F.struct(n.alias("line_no"), _trimmed(lines[n]).alias("line"))
         ),
@@ -77,11 +78,6 @@ def _share_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     return join_by_id(texts, wanted).select("doc_id", F.inline(picked))
 
 
-def _with_lines(text: Column, use) -> Column:
-    """Apply ``use`` to the lines of a text, which is split once however often they are read."""
-    return F.transform(F.array(F.split(text, "\n")), use)[0]
-
-
 def _without_character(text: Column, index: Column) -> Column:
     return F.concat(F.left(text, index), F.substr(text, index + 2))
 
@@ -222,7 +218,7 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     texts = docs.select("doc_id", "text").dropna()
     line, length = F.col("line"), F.col("length")
     measured = F.transform(
-        F.transform(F.split("text", "\n"), lambda raw: _trimmed(raw)),
+        F.transform(F.split("text", "\n"), _trimmed),
         lambda text, n: F.struct(n.alias("line_no"), text.alias("line"), F.length(text)),
     )
     lines = materialize(
@@ -273,6 +269,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
         raise ValueError("max_edits must be at least 0 and less than min_chars")
     docs = one_row_per_id(docs)
     text, repeated = F.col("row.text"), F.col("repeated")
+    all_lines = F.split(text, "\n")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated)
@@ -280,7 +277,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
 
     return unpacked(
         join_by_id(packed(docs, "doc_id"), _repeated_lines(docs, max_edits, min_chars), "left"),
-        text=F.when(repeated.isNull(), text).otherwise(_with_lines(text, remaining)),
-        n_lines=F.zeroifnull(F.array_size(F.split(text, "\n"))).cast("long"),
+        text=F.when(repeated.isNull(), text).otherwise(evaluate_once(all_lines, remaining)),
+        n_lines=F.zeroifnull(F.array_size(all_lines)).cast("long"),
         n_removed=F.zeroifnull(F.array_size(repeated)).cast("long"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireloom.errors import require_columns
+from hireloom.functions.text import evaluate_once
 from hireloom.llm.tables import checkpointed, one_row_per_id, packed, salted_join, unpacked
 from hireloom.support.skew import range_buckets
 
@@ -148,8 +149,7 @@ def _with_merged_headers(rows: DataFrame) -> DataFrame:
         staying = F.filter(_header_lines(F.col("stored_headers")), stays)
         return F.array_join(F.concat(staying, updates), "\r\n")
 
-    # A list of one binds each intermediate value, so that it is not computed again per line.
-    return rows.withColumn("merged", F.transform(F.transform(F.array(barred), update), merge)[0])
+    return rows.withColumn("merged", evaluate_once(evaluate_once(barred, update), merge))
 
 
 @checkpointed
