@@ -7,15 +7,12 @@ from hireloom.llm.tables import salted_join
 from hireloom.support.scratch import materialize
 
 
-def _least_neighbours(ends: DataFrame, node: str) -> DataFrame:
-    return ends.groupBy(node).agg(F.min("low").alias("least"), F.count("*").alias("count"))
-
-
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each ``node`` in a table of two id columns, the smallest id it reaches: ``component``.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014) until every component is a star
-    around its smallest id. Edges never multiply, and a chain of n nodes takes about log n rounds.
+    Each round is a small-star step (Kiveris et al., 2014), which ties a node's smaller neighbours
+    to the least of them, followed by a jump to that node's own least neighbour. Rounds go on until
+    every component is a star. Edges never multiply; a chain of n nodes takes about log n rounds.
     """
     high, low = F.greatest(*links.columns), F.least(*links.columns)
     edges = materialize(
@@ -23,17 +20,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     )
     while True:
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = materialize(_least_neighbours(ends, "node"))
-        if nodes.where("least < node AND count > 1").isEmpty():
-            return nodes.select("node", F.col("least").alias("component"))
-
-        lows = nodes.withColumnRenamed("node", "low")
-        lifted = salted_join(edges, lows, "low", ["high"], lows)
-        edges = materialize(lifted.select("high", F.col("least").alias("low")))
-
-        highs = _least_neighbours(edges, "high")
-        moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        gathered = salted_join(edges, highs, "high", ["low"], highs)
-        edges = materialize(
-            gathered.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+        nodes = materialize(
+            ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("count"))
         )
+        least = nodes.select("node", "least")
+        if nodes.where("least < node AND count > 1").isEmpty():
+            return least.toDF("node", "component")
+        moved = F.when(F.col("low") == F.col("least"), F.col("node")).otherwise(F.col("low"))
+        tied = salted_join(edges.toDF("node", "low"), least, "node", ["low"], nodes)
+        tied = tied.select(moved, "least").toDF("high", "node")
+        jumped = salted_join(tied, least, "node", ["high"], nodes)
+        edges = materialize(jumped.select("high", F.col("least").alias("low")).distinct())

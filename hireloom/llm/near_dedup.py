@@ -22,9 +22,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.llm.batches import Words, map_batches, run_hashes
+from hireloom.llm.batches import Words, map_batches, map_column, run_hashes
 from hireloom.llm.components import smallest_reachable
-from hireloom.llm.tables import checkpointed, one_row_per_id, packed, salted_join, unpacked
+from hireloom.llm.tables import (
+    checkpointed,
+    join_by_id,
+    one_row_per_id,
+    packed,
+    salted_join,
+    unpacked,
+)
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import use_all_cores
 
@@ -101,12 +108,12 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     return map_batches(use_all_cores(texts, "doc_id"), sketch, schema)
 
 
-def _full_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
-    return map_batches(
-        texts,
-        lambda batch: [batch["doc_id"], _shingle_sets(batch["text"], rule.shingle_words)],
-        "doc_id long, shingles array<long>",
+def _with_full_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Replace ``text`` by its set of ``shingles``."""
+    sets = map_column(
+        F.col("text"), lambda batch: _shingle_sets(batch, rule.shingle_words), "array<long>"
     )
+    return texts.withColumn("shingles", sets).drop("text")
 
 
 def _inverted_lists(sketches: DataFrame, rule: Similarity) -> DataFrame:
@@ -150,28 +157,22 @@ def _overlaps(members: DataFrame) -> DataFrame:
     return among.select("doc_id", "other").union(around.select("doc_id", "pivot")).distinct()
 
 
-def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the ``own`` and ``others`` values to stored pairs, from a table of ids and values."""
-    counts = pairs.groupBy("other").count()
+def _pairs_where(test: Column, pairs: DataFrame, values: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The pairs whose values, ``own`` and ``others``, pass a test; ``hubs`` are in many pairs."""
     with_own = pairs.join(values.toDF("doc_id", "own"), "doc_id")
-    return salted_join(with_own, values.toDF("other", "others"), "other", ["doc_id"], counts)
+    both = salted_join(with_own, values.toDF("other", "others"), "other", ["doc_id"], hubs)
+    return both.where(test).select("doc_id", "other")
 
 
-def _pass_estimate(pairs: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
+def _estimate_passes(rule: Similarity) -> Column:
     union = F.slice(F.sort_array(F.array_union("own", "others")), 1, rule.sketch_size)
     in_both = F.size(F.array_intersect(F.array_intersect("own", "others"), union))
-    union_size = F.least(F.size(F.array_union("own", "others")), F.lit(rule.sketch_size))
-    return (
-        _side_by_side(pairs, sketches.select("doc_id", "sketch"))
-        .where(in_both >= rule.needed_overlap(union_size))
-        .select("doc_id", "other")
-    )
+    return in_both >= rule.needed_overlap(F.size(union))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _sets_are_linked(rule: Similarity) -> Column:
     shared = F.size(F.array_intersect("own", "others")).cast("long")
-    linked = rule.reached(shared, F.size("own") - shared + F.size("others"))
-    return _side_by_side(pairs, sets).where(linked).select("doc_id", "other")
+    return rule.reached(shared, F.size("own") - shared + F.size("others"))
 
 
 def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -210,40 +211,41 @@ def _connect_tile(left: pa.Table, right: pa.Table, rule: Similarity) -> pa.Table
     return pa.table({"doc_id": ids[labels != ids], "other": labels[labels != ids]})
 
 
-def _can_be_linked(crowds: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The members of crowds that are not ruled out by the shingles that only they have."""
+def _crowds(sets: DataFrame, links: DataFrame, rule: Similarity) -> DataFrame:
+    """The members of each ``pivot``'s long lists; a ``stray`` is one that is not linked to it.
+
+    Shingles that no other member has cannot be shared, and still enlarge the union with even the
+    smallest set of the list. A member that this rules out is left out.
+    """
+    crowded = sets.where(F.size("long_lists") > 0)
     private = (
-        sets.join(crowds, "doc_id", "left_semi")
-        .select("doc_id", F.explode("shingles").alias("shingle"))
+        crowded.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
         .groupBy("doc_id")
         .agg(F.count("*").alias("private"))
     )
-    own, size = F.zeroifnull("private"), F.col("n_shingles")
+    linked = links.groupBy("doc_id").agg(F.collect_list("other").alias("linked"))
+    own, size = F.zeroifnull("private"), F.size("shingles").cast("long")
+
+    def within_reach(long_list: Column) -> Column:
+        return rule.reached(size - own, F.greatest(size, own + long_list["fewest_shingles"]))
+
+    pivots = F.array_distinct(F.filter("long_lists", within_reach)["pivot"])
+    tied = (F.col("doc_id") == F.col("pivot")) | F.array_contains("linked", F.col("pivot"))
+    load = F.greatest(F.lit(1 / TILE_DOCUMENTS), size / TILE_SHINGLES)
     return (
-        crowds.join(sets.select("doc_id", F.size("shingles").alias("n_shingles")), "doc_id")
-        .join(private, "doc_id", "left")
-        .where(rule.reached(size - own, F.greatest(size, own + F.col("fewest_shingles"))))
+        crowded.join(private, "doc_id", "left")
+        .join(linked, "doc_id", "left")
+        .withColumn("pivot", F.explode(pivots))
+        .withColumns({"stray": ~tied.eqNullSafe(True), "load": load})
+        .select("pivot", "doc_id", "shingles", "stray", "load")
     )
 
 
-def _links_past_pivots(
-    long_lists: DataFrame, links: DataFrame, sets: DataFrame, rule: Similarity
-) -> DataFrame:
-    """Compare strays, which are not linked to their pivot, with the crowd around that pivot."""
-    crowds = long_lists.groupBy("pivot", "doc_id").agg(
-        F.min("fewest_shingles").alias("fewest_shingles")
-    )
-    tied = links.select("doc_id", F.col("other").alias("pivot"), F.lit(True).alias("tied"))
-    load = F.greatest(F.lit(1 / TILE_DOCUMENTS), F.col("n_shingles") / TILE_SHINGLES)
-    stray = F.col("tied").isNull() & (F.col("doc_id") != F.col("pivot"))
-    crowds = materialize(
-        _can_be_linked(crowds, sets, rule)
-        .join(tied, ["doc_id", "pivot"], "left")
-        .select("pivot", "doc_id", load.alias("load"), stray.alias("stray"))
-    )
+def _links_of_strays(crowds: DataFrame, rule: Similarity) -> DataFrame:
+    """Compare the strays of each stored crowd with all its members, a tile at a time."""
     grids = materialize(
         crowds.groupBy("pivot")
         .agg(
@@ -253,7 +255,7 @@ def _links_past_pivots(
         )
         .where("height > 0")
     )
-    placed = salted_join(crowds, grids, "pivot", ["doc_id"], grids).join(sets, "doc_id")
+    placed = salted_join(crowds, grids, "pivot", ["doc_id"], grids)
 
     def one_of(blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
@@ -276,14 +278,20 @@ def _links_past_pivots(
 def _edges(texts: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
     """Edges between documents with different sets that connect exactly what their links do."""
     members = materialize(_inverted_lists(sketches, rule))
-    likely = materialize(_pass_estimate(materialize(_overlaps(members)), sketches, rule))
     long_lists = members.where(F.col("count") > SHORT_LIST)
-    compared = long_lists.select("doc_id").union(
-        likely.select(F.explode(F.array("doc_id", "other")))
+    hubs = long_lists.where("doc_id = pivot").select(F.col("pivot").alias("other"), "count")
+    sketches = sketches.select("doc_id", "sketch")
+    likely = materialize(_pairs_where(_estimate_passes(rule), _overlaps(members), sketches, hubs))
+    compared = (
+        long_lists.select("doc_id", F.struct("pivot", "fewest_shingles").alias("long_list"))
+        .union(likely.select(F.explode(F.array("doc_id", "other")), F.lit(None)))
+        .groupBy("doc_id")
+        .agg(F.collect_set("long_list").alias("long_lists"))
     )
-    sets = materialize(_full_sets(texts.join(compared.distinct(), "doc_id"), rule))
-    links = materialize(_confirm(likely, sets, rule))
-    return links.union(_links_past_pivots(long_lists, links, sets, rule))
+    sets = materialize(_with_full_sets(join_by_id(texts, compared), rule))
+    shingles = sets.select("doc_id", "shingles")
+    links = materialize(_pairs_where(_sets_are_linked(rule), likely, shingles, hubs))
+    return links.union(_links_of_strays(materialize(_crowds(sets, links, rule)), rule))
 
 
 @checkpointed
@@ -323,4 +331,4 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """The documents that :func:`near_duplicates` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     dropped = _near_duplicates(docs, rule).where("NOT kept").select("doc_id")
-    return unpacked(packed(docs, "doc_id").join(dropped, "doc_id", "left_anti"))
+    return unpacked(join_by_id(packed(docs, "doc_id"), dropped, "left_anti"))
