@@ -8,7 +8,9 @@ the entries near the edit change.
 """
 
 import base64
-from collections.abc import Iterable, Mapping, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from os.path import commonprefix
 
 import numpy as np
@@ -25,8 +27,10 @@ from hireloom.llm.tables import packed, unpacked
 # The GPT-2 pattern that cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The most pieces, and pairs of tokens, whose results a task remembers.
-MEMO_ENTRIES = 400_000
+# The most pieces, prefixes and pairs of tokens whose results a task remembers.
+MEMO_ENTRIES = 500_000
+# Pieces up to this length share one table of prefixes; a longer one gets its own.
+_SHORT_PIECE_BYTES = 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,6 +40,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in fields}
 
 
+class _Memo(dict):
+    """The results of a function by argument; all are forgotten when there are too many."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        self[key] = result = self._compute(key)
+        return result
+
+
 class PrefixEncoder:
     """Fills and reads tables of last tokens within one task."""
 
@@ -45,13 +62,15 @@ class PrefixEncoder:
         self._longest = max(map(len, ranks))
         self._endings = {token[start:] for token in ranks for start in range(len(token))}
         self._by_id = pa.array(map(self._tokens.get, range(max(self._tokens) + 2)), pa.binary())
-        self._split = regex.compile(pattern).findall
-        self._fits: dict[tuple[int | None, int], bool] = {}
-        self._encoded: dict[str, bytes] = {}
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._fits = _Memo(self._is_encoding)
+        self._prefixes = _Memo(self._last_token)
+        self._encoded = _Memo(self._encode_piece)
 
-    def _merges_into(self, wanted: list[bytes]) -> bool:
+    def _is_encoding(self, ids: tuple[int, ...]) -> bool:
         """Whether merging the lowest-ranked neighbours again and again ends in these tokens."""
         rank, never = self._ranks.get, len(self._by_id)
+        wanted = [self._tokens[token] for token in ids]
         data = b"".join(wanted)
         parts = [data[at : at + 1] for at in range(len(data))]
         ranks = [rank(data[at : at + 2], never) for at in range(len(data) - 1)]
@@ -65,24 +84,25 @@ class PrefixEncoder:
                 ranks[at] = rank(parts[at] + parts[at + 1], never)
         return parts == wanted
 
-    def _last_token(self, piece: bytes, table: list[int]) -> int:
-        """The last token of the prefix that is one byte longer than the table."""
-        end = len(table) + 1
-        first = end - 1
-        while first and piece[first - 1 : end] in self._endings:
+    def _last_token(self, piece: bytes, table: list[int] | None = None) -> int:
+        """The last token of the prefix that is one byte longer than the piece's own ``table``.
+
+        Without one it is that of the whole piece, and the shared table gives the shorter prefixes,
+        which are filled in only as far as they are needed.
+        """
+        end = len(piece) if table is None else len(table) + 1
+        first, endings = end - 1, self._endings
+        while first and piece[first - 1 : end] in endings:
             first -= 1
         for start in range(first, end - 1):
             token = self._ranks.get(piece[start:end])
             if token is None:
                 continue
-            pair = table[start - 1] if start else None, token
-            fits = self._fits.get(pair)
-            if fits is None:
-                if len(self._fits) >= MEMO_ENTRIES:
-                    self._fits.clear()
-                tokens = [self._tokens[rank] for rank in pair if rank is not None]
-                fits = self._fits[pair] = self._merges_into(tokens)
-            if fits:
+            if not start:
+                ids = (token,)
+            else:
+                ids = self._prefixes[piece[:start]] if table is None else table[start - 1], token
+            if self._fits[ids]:
                 return token
         return self._ranks[piece[end - 1 : end]]
 
@@ -101,34 +121,26 @@ class PrefixEncoder:
             agreeing = agreeing + 1 if same else 0
         return table
 
-    def _read_back(self, piece: bytes, table: Sequence[int]) -> list[int]:
+    def _read_back(self, piece: bytes, table: Sequence[int] | None) -> list[int]:
         """The tokens of a piece. One that is a token itself is taken whole, as tiktoken does."""
         if piece in self._ranks:
             return [self._ranks[piece]]
         ids, end = [], len(piece)
         while end:
-            ids.append(table[end - 1])
-            end -= len(self._tokens[ids[-1]])
+            token = self._prefixes[piece[:end]] if table is None else table[end - 1]
+            ids.append(token)
+            end -= len(self._tokens[token])
         return ids[::-1]
 
-    def _remember(self, pieces: Iterable[str]) -> None:
-        """Encode pieces in sorted order, each as an append to the prefix that it shares."""
-        previous, table = b"", []
-        for text in sorted(pieces):
-            piece = text.encode()
-            if piece not in self._ranks:
-                table = self._complete(piece, table[: len(commonprefix([previous, piece]))])
-                previous = piece
-            self._encoded[text] = np.array(self._read_back(piece, table), np.int32).tobytes()
+    def _encode_piece(self, text: str) -> bytes:
+        piece = text.encode()
+        table = self._complete(piece, []) if len(piece) > _SHORT_PIECE_BYTES else None
+        return array("i", self._read_back(piece, table)).tobytes()
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        split = [self._split(text) for text in texts]
-        if len(self._encoded) >= MEMO_ENTRIES:
-            self._encoded.clear()
-        self._remember(set().union(*split).difference(self._encoded))
-        look_up = self._encoded.__getitem__
-        return [np.frombuffer(b"".join(map(look_up, pieces)), np.int32) for pieces in split]
+        joined = (b"".join(map(self._encoded.__getitem__, self._split(text))) for text in texts)
+        return [np.frombuffer(ids, np.int32) for ids in joined]
 
     def reencode(self, text: str, old_table: list[int]) -> tuple[list[int], list[int]]:
         """The token ids and the table of a text, given the table of an earlier version of it."""
