@@ -37,8 +37,10 @@ def map_column(values: Column, work: Callable[[pa.Array], object], result_type:
     """A column with one result per value, which ``work`` makes of small batches of them."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def run(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(work(part), arrow_type) for part in _slices(batch)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in _slices(batch):
+                yield pa.array(work(part), arrow_type)
 
     # The optimizer would otherwise repeat the call for every use of its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)

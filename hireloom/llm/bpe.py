@@ -8,6 +8,7 @@ the entries near the edit change.
 """
 
 import base64
+import gc
 from array import array
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
@@ -182,7 +183,10 @@ class _EncoderOfTask:
         self._ranks, self._pattern, self._encoder = ranks, pattern, None
 
     def __call__(self) -> PrefixEncoder:
-        self._encoder = self._encoder or PrefixEncoder(self._ranks.value, self._pattern)
+        if self._encoder is None:
+            # A reused worker still holds the last task's encoder, whose memos refer back to it.
+            gc.collect()
+            self._encoder = PrefixEncoder(self._ranks.value, self._pattern)
         return self._encoder
 
 
