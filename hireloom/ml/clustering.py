@@ -15,7 +15,7 @@ from hireloom.functions.roles import OTHER
 from hireloom.operators.labeling import SEED
 from hireloom.operators.terms import tfidf_features
 from hireloom.sources.tables import local_table
-from hireloom.support.scratch import materialize
+from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup
 
 # The search ends when at most this share of the postings is nearer to another cluster's mean.
@@ -105,6 +105,7 @@ def _k_means(weights: DataFrame, clusters: int, seed: int) -> DataFrame:
         members = measured.select("job_id", F.col("nearest").alias("cluster"))
 
 
+@stores_only_result
 def cluster_unmatched_postings(
     postings: DataFrame, stop_words: Collection[str], clusters: int = 8, seed: int = SEED
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from hireloom.functions.text import words
 from hireloom.operators.salaries import with_annual_pay
 from hireloom.operators.splitting import TEST, TRAIN
 from hireloom.operators.terms import each_term
-from hireloom.support.scratch import materialize
+from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup
 
 # Postings whose id ends in one of these digits are held out: 3 in 16.
@@ -82,6 +82,7 @@ def _ridge_effects(entries: DataFrame) -> DataFrame:
         advance = {"effect": effect, "residual": remaining, "direction": turned}
 
 
+@stores_only_result
 def estimate_salaries(tagged: DataFrame) -> DataFrame:
     """Per posting, its ``side``, stated ``annual_pay`` and ``estimated_pay`` in whole dollars.
 

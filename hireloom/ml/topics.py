@@ -14,7 +14,7 @@ from hireloom.ml.clustering import starting_groups
 from hireloom.operators.labeling import SEED
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.terms import each_term, select_vocabulary
-from hireloom.support.scratch import materialize
+from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup
 
 # A word in more than this share of the descriptions is boilerplate.
@@ -48,6 +48,7 @@ def _topic_names(by_word: DataFrame, words_shown: int) -> DataFrame:
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
 
 
+@stores_only_result
 def description_topics(
     postings: DataFrame,
     stop_words: Collection[str],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.keys import content_digest, seeded_draw
 from hireloom.operators.listings import listed
-from hireloom.support.scratch import materialize
+from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup
 
 SIGNATURE_COLUMNS = ("title", "company", "location")
@@ -57,6 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return names
 
 
+@stores_only_result
 def repost_groups(records: DataFrame) -> DataFrame:
     """Per ``job_link``, the first link of its group, ``group_link``, and the ``group_size``.
 

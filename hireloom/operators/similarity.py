@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.ranking import top_rows
-from hireloom.support.scratch import materialize
+from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup, use_all_cores
 
 # The min-hashes in each band. Narrow bands find loose matches where postings are few, and wide ones
@@ -63,6 +63,7 @@ def _candidates(filed: DataFrame, matches: int, min_similarity: float) -> DataFr
     )
 
 
+@stores_only_result
 def similar_postings(
     tagged: DataFrame, matches: int = 5, min_similarity: float = 0.6, min_skills: int = 3
 ) -> DataFrame:

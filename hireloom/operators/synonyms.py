@@ -10,7 +10,7 @@ from hireloom.functions.text import posting_text, words
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.skills import ANY_SKILL, each_skill_and_any
 from hireloom.operators.terms import skill_candidates
-from hireloom.support.scratch import materialize
+from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup
 
 
@@ -76,6 +76,7 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
 
 
+@stores_only_result
 def suggest_skill_synonyms(
     tagged: DataFrame,
     stop_words: Collection[str],

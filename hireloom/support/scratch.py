@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +65,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stores_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a table run at once, store its result and drop its intermediate tables."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, job.__name__.strip("_"))
+        with temporary_scratch(rows.sparkSession):
+            return materialize(job(rows, *args, **kwargs), path)
+
+    return run

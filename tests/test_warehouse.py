@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireloom.errors import IncompleteOutputError, InputError
+from hireloom.operators.network import skill_centrality
 from hireloom.operators.skills import extract_skills
 from hireloom.plans import warehouse as stages
 from hireloom.queries import warehouse as queries
@@ -122,6 +123,15 @@ def test_temporary_scratch_removes_its_own_results_only(spark):
     assert materialize(kept).count() == 3
 
 
+def test_a_job_of_many_rounds_leaves_only_its_result(spark, odd_dir):
+    tagged = Inputs(spark, odd_dir).tagged()
+    with temporary_scratch(spark):
+        scores = skill_centrality(tagged)
+        folder = Path(scores.inputFiles()[0].removeprefix("file://")).parent
+        assert list(folder.parent.iterdir()) == [folder]
+        assert not scores.isEmpty()
+
+
 def test_retagging_leaves_the_table_of_a_full_rebuild(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     warehouse, revised = inputs.warehouse(with_skills=True), inputs.taxonomy("revised_taxonomy")
