@@ -1,13 +1,15 @@
 """Steps on whole tables that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.errors import require_columns
-from hireloom.support.scratch import materialize, scratch_path, temporary_scratch
+from hireloom.support.scratch import materialize, stores_only_result
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,24 +23,40 @@ _WHILE_CHECKPOINTING = {
     # Once a table is written, no recovery needs the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# Per session, how many checkpointed jobs are running and its settings before the first of them.
+_running: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_running_lock = Lock()
+
+
+@contextmanager
+def _checkpoint_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold the settings for checkpoints until the last of the session's concurrent jobs ends."""
+    with _running_lock:
+        current = {name: spark.conf.get(name) for name in _WHILE_CHECKPOINTING}
+        jobs, before = _running.get(spark, (0, current))
+        _running[spark] = jobs + 1, before
+        for name, value in _WHILE_CHECKPOINTING.items():
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _running_lock:
+            jobs, _ = _running.pop(spark)
+            if jobs > 1:
+                _running[spark] = jobs - 1, before
+            else:
+                for name, value in before.items():
+                    spark.conf.set(name, value)
 
 
 def checkpointed(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job on a table run at once, store its result and drop its intermediate tables."""
+    """Like ``stores_only_result``, but with compact tables and shuffles that are dropped early."""
+    stored = stores_only_result(job)
 
     @wraps(job)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = rows.sparkSession
-        path = scratch_path(spark, job.__name__.strip("_"))
-        before = {name: spark.conf.get(name) for name in _WHILE_CHECKPOINTING}
-        try:
-            for name, value in _WHILE_CHECKPOINTING.items():
-                spark.conf.set(name, value)
-            with temporary_scratch(spark):
-                return materialize(job(rows, *args, **kwargs), path)
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+        with _checkpoint_settings(rows.sparkSession):
+            return stored(rows, *args, **kwargs)
 
     return run
 

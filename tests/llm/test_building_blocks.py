@@ -1,5 +1,7 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -59,6 +61,23 @@ def test_a_checkpointed_job_leaves_only_its_result(spark):
     assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
 
 
+def test_overlapping_jobs_give_the_session_its_settings_back(spark):
+    setting, first_began, second_began = "spark.sql.parquet.compression.codec", Event(), Event()
+    codec = spark.conf.get(setting)
+
+    @checkpointed
+    def held_up(rows, began, wait):
+        began.set()
+        wait(60)
+        return rows
+
+    with ThreadPoolExecutor(1) as pool:
+        first = pool.submit(held_up, spark.range(1), first_began, second_began.wait)
+        assert first_began.wait(60)
+        held_up(spark.range(1), second_began, first.result)
+    assert spark.conf.get(setting) == codec
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(-50, 250), 300)
     links = [*zip(chain, chain[1:], strict=False), *((1_300, n) for n in range(1_000, 1_600))]
