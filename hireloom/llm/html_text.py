@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.llm.batches import map_column
-from hireloom.llm.html_tree import BLOCKS, HEADINGS, RAW_TEXT, ROW_GROUPS, Element, Page
+from hireloom.llm.html_style import PREFORMATTED, Style, StyleSheet
+from hireloom.llm.html_tree import HEADINGS, ROW_GROUPS, Element, Page
 from hireloom.llm.tables import packed, unpacked
 
 # Groups of element names, after the default style sheet of the HTML standard.
-NEVER_SHOWN = RAW_TEXT - {"textarea", "xmp"} | {"audio", "datalist", "rp", "template", "video"}
 LISTS = frozenset({"dir", "menu", "ol", "ul"})
-PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 SET_APART = HEADINGS | LISTS | PREFORMATTED | {"blockquote", "dl", "figure", "hr", "p", "table"}
 INDENTED = frozenset({"blockquote", "dd"})
 
@@ -24,18 +23,8 @@ MAX_PADDED_WIDTH = 60
 CELL_SEPARATOR = " | "
 
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_DECLARATION = re.compile(
-    r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)(\s*+!\s*+important)?"
-)
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})", re.ASCII)
 
-Style = dict[str, str]
-
-
-def _declarations(css: str) -> list[tuple[bool, str, str]]:
-    return [(bool(flag), name, value) for name, value, flag in _DECLARATION.findall(css.lower())]
-
 
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
@@ -50,57 +39,10 @@ def _width(text: str) -> int:
     return len(text) + wide - sum(unicodedata.combining(character) > 0 for character in text)
 
 
-class _StyleSheet:
-    """The rules of a page that select by tag, class or id alone, outside any at-rule."""
-
-    def __init__(self, sources: list[str]):
-        self._rules: dict[str, dict[tuple[bool, str], tuple[int, str]]] = {}
-        parts = re.split(r"([{}])", "\n".join(_CSS_COMMENT.sub("", css) for css in sources))
-        selectors = []
-        for order, (text, brace) in enumerate(zip(parts[::2], parts[1::2], strict=False)):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors and (names := selectors.pop()) and not selectors:
-                declared = {(flag, key): (order, value) for flag, key, value in _declarations(text)}
-                for name in names.split(",") if declared else ():
-                    self._rules.setdefault(name.strip(), {}).update(declared)
-
-    def style(self, element: Element, parent: Style) -> Style:
-        """The element's style: inherited, then default, then declared values by their priority."""
-        tag, attributes = element.tag, element.attributes
-        style = parent | {"display": "block" if tag in BLOCKS or tag == "option" else "inline"}
-        if tag in PREFORMATTED:
-            style |= {"display": "block", "white-space": "pre"}
-        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        inline = enumerate(_declarations(attributes.get("style", "")))
-        found = [(flag, 1000, order, name, value) for order, (flag, name, value) in inline]
-        if self._rules:
-            own = {f".{name}": 10 for name in attributes.get("class", "").split()}
-            own[f"#{attributes.get('id', '')}"] = 100
-            own |= {tag: 1} | {tag + selector: weight + 1 for selector, weight in own.items()}
-            for selector, weight in own.items():
-                for (flag, name), (order, value) in self._rules.get(selector, {}).items():
-                    found.append((flag, weight, order, name, value))
-        return style | {name: value for *_, name, value in sorted(found)}
-
-    def shown(self, parent: Element, style: Style) -> Iterator[tuple[Element | str, Style]]:
-        """The children that take part in the layout, each with its style."""
-        folded = parent.tag == "details" and "open" not in parent.attributes
-        for child in parent.children:
-            if isinstance(child, str):
-                if not folded and style.get("visibility") not in ("hidden", "collapse"):
-                    yield child, style
-            elif child.tag not in NEVER_SHOWN and (not folded or child.tag == "summary"):
-                own = self.style(child, style)
-                if own["display"] != "none":
-                    yield child, own
-
-
 class _Flow:
     """Lays the content of one element out as ``lines``."""
 
-    def __init__(self, sheet: _StyleSheet, element: Element, style: Style):
+    def __init__(self, sheet: StyleSheet, element: Element, style: Style):
         self.lines: list[str] = []
         self._sheet, self._in_item = sheet, element.tag == "li"
         self._line: list[str] = []
@@ -127,7 +69,7 @@ class _Flow:
         self._gap_due |= gap
 
     def _add_text(self, text: str, style: Style) -> None:
-        spacing = style.get("white-space", "normal")
+        spacing = style.white_space
         keeps_lines = spacing.startswith("pre") or spacing == "break-spaces"
         for number, part in enumerate(text.split("\n") if keeps_lines else [text]):
             if number:
@@ -147,7 +89,7 @@ class _Flow:
                 self._add_text(child, style)
             elif child.tag == "br":
                 self._end_line(even_if_empty=True)
-            elif style["display"].startswith(("inline", "contents")) and child.tag != "table":
+            elif style.display.startswith(("inline", "contents")) and child.tag != "table":
                 self._add_children(child, style)
             else:
                 apart = child.tag in SET_APART and not (self._in_item and child.tag in LISTS)
@@ -186,7 +128,7 @@ class _Flow:
 Cell = tuple[int, int, list[str]]
 
 
-def _place_cells(sheet: _StyleSheet, rows: list[tuple[Element, Style]]) -> Iterator[list[Cell]]:
+def _place_cells(sheet: StyleSheet, rows: list[tuple[Element, Style]]) -> Iterator[list[Cell]]:
     """Give the cells of a group of rows their columns, around cells that reach down from above."""
     reaching_down: dict[int, tuple[int, int]] = {}
     for number, (row, row_style) in enumerate(rows):
@@ -229,7 +171,7 @@ def _align(rows: list[list[Cell]]) -> Iterator[str]:
             depth += 1
 
 
-def _table_lines(sheet: _StyleSheet, table: Element, table_style: Style) -> list[str]:
+def _table_lines(sheet: StyleSheet, table: Element, table_style: Style) -> list[str]:
     captions, groups = [], [("tbody", [])]
     for part, style in sheet.shown(table, table_style):
         if part.tag == "tr":
@@ -245,7 +187,7 @@ def _table_lines(sheet: _StyleSheet, table: Element, table_style: Style) -> list
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = Page(html)
-    return page.title, "\n".join(_Flow(_StyleSheet(page.styles), page.body, {}).lines)
+    return page.title, "\n".join(_Flow(StyleSheet(page.styles), page.body, Style()).lines)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

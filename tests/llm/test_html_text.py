@@ -28,6 +28,23 @@ CASES = {
         "@media print{.print{display:none}}</style>",
         "bc",
     ),
+    "compound selectors": (
+        "<style>I.x.y, .z:hover, .z + i{display:none}</style>"
+        "<i class='y x'>a</i><b class='x y'>b</b><i class='x z'>c</i>",
+        "bc",
+    ),
+    "ancestors": (
+        "<style>body .menu i, .tip > u b{display:none} #on i{display:inline}</style>"
+        "<a class=menu><b><i>a</i></b><b id=on><i>b</i></b></a><i>c</i>"
+        "<a class=tip><u><s><u><b>d</b></u></s></u><s><u><b>e</b></u></s></a>",
+        "bce",
+    ),
+    "priority": (
+        "<style>i{display:none !important} b{display:none; display:inline}</style>"
+        "<i style=display:inline>a</i><b>b</b>",
+        "b",
+    ),
+    "inherit": ("<p style=visibility:hidden><b style=visibility:inherit>a</b></p>b", "b"),
     "folded": ("<details><summary>a</summary>b</details><details open>c<dialog>d", "a\nc"),
     "lists": (
         "<ul><li>a<ol start=9><li>b<br>c<li hidden>x<li>d</ol><li>e</ul>f",
