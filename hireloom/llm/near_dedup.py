@@ -8,12 +8,15 @@
 4. The k smallest values of two sketches together are the sketch of the union, and the share of them
    that both have estimates the similarity. Pairs that pass are compared on their full sets.
 5. Members of a long list that are not linked to its pivot are compared with the list exactly, in
-   tiles of bounded size, unless they have too many shingles of their own to be linked at all.
+   tiles of bounded size, unless they have too many shingles of their own to be linked at all. Each
+   stops as soon as it reaches the pivot's group, which among edited copies is in its first tile.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -42,6 +45,8 @@ SHORT_LIST = 8
 # About the most documents and shingles on one side of a tile.
 TILE_DOCUMENTS = 1_000
 TILE_SHINGLES = 500_000
+# Each round takes the strays this many times as far through their crowd as the one before.
+_ROUND_GROWTH = 8
 _MATRIX_COLUMNS = 4_096
 
 
@@ -197,18 +202,26 @@ def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 
 
 def _connect_tile(left: pa.Table, right: pa.Table, rule: Similarity) -> pa.Table:
-    """At most one edge per document, which together connect what the tile's links connect."""
+    """At most one edge per document, which together connect what the tile's links connect.
+
+    A stray is ``settled`` if these links lead from it to a member that is linked to the pivot.
+    """
     sets = [side["shingles"].combine_chunks() for side in (left, right)]
     shared = _intersection_sizes(*sets)
     left_sizes, right_sizes = (side.value_lengths().to_numpy() for side in sets)
     rows, columns = np.nonzero(rule.reached(shared, left_sizes[:, None] - shared + right_sizes))
     columns += len(left)
-    ids = np.concatenate([left["doc_id"].to_numpy(), right["doc_id"].to_numpy()])
+    pivots, ids, stray = (
+        np.concatenate([left[name].to_numpy(), right[name].to_numpy()])
+        for name in ("pivot", "doc_id", "stray")
+    )
     labels = ids.copy()
     while (labels[rows] != labels[columns]).any():
         np.minimum.at(labels, rows, labels[columns])
         np.minimum.at(labels, columns, labels[rows])
-    return pa.table({"doc_id": ids[labels != ids], "other": labels[labels != ids]})
+    settled = stray & np.isin(labels, labels[~stray])
+    edges = pa.table({"pivot": pivots, "doc_id": ids, "other": labels, "settled": settled})
+    return edges.filter(pa.array(settled | (labels != ids)))
 
 
 def _crowds(sets: DataFrame, links: DataFrame, rule: Similarity) -> DataFrame:
@@ -234,7 +247,7 @@ def _crowds(sets: DataFrame, links: DataFrame, rule: Similarity) -> DataFrame:
 
     pivots = F.array_distinct(F.filter("long_lists", within_reach)["pivot"])
     tied = (F.col("doc_id") == F.col("pivot")) | F.array_contains("linked", F.col("pivot"))
-    load = F.greatest(F.lit(1 / TILE_DOCUMENTS), size / TILE_SHINGLES)
+    load = F.greatest(F.lit(TILE_SHINGLES // TILE_DOCUMENTS), size)
     return (
         crowded.join(private, "doc_id", "left")
         .join(linked, "doc_id", "left")
@@ -244,37 +257,65 @@ def _crowds(sets: DataFrame, links: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _links_of_strays(crowds: DataFrame, rule: Similarity) -> DataFrame:
-    """Compare the strays of each stored crowd with all its members, a tile at a time."""
-    grids = materialize(
-        crowds.groupBy("pivot")
-        .agg(
-            F.count("*").alias("count"),
-            F.ceil(F.sum(F.when(F.col("stray"), F.col("load")))).alias("height"),
-            F.ceil(F.sum("load")).alias("width"),
-        )
-        .where("height > 0")
-    )
-    placed = salted_join(crowds, grids, "pivot", ["doc_id"], grids)
+def _compare_in_tiles(
+    strays: DataFrame, crowds: DataFrame, grids: DataFrame, columns: range, rule: Similarity
+) -> DataFrame:
+    """Compare the strays with the members in some ``columns`` of their crowd's grid.
+
+    A grid deals the strays into ``height`` rows and all members into ``width`` columns.
+    """
 
     def one_of(blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
-    def each_of(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    def each_of(first: int, end: Column) -> Column:
+        return F.explode(F.sequence(F.lit(first).cast("long"), end - 1))
 
     def tiles(members: DataFrame, row: Column, column: Column):
-        dealt = members.select("pivot", row, column, "doc_id", "shingles")
-        return dealt.toDF("pivot", "row", "column", "doc_id", "shingles").groupBy(
-            "pivot", "row", "column"
+        return (
+            salted_join(members, grids, "pivot", ["doc_id"], grids)
+            .withColumn("column", column)
+            .where(F.col("column").between(columns[0], columns[-1]))
+            .select("pivot", row, "column", "doc_id", "stray", "shingles")
+            .toDF("pivot", "row", "column", "doc_id", "stray", "shingles")
+            .groupBy("pivot", "row", "column")
         )
 
-    strays = tiles(placed.where("stray"), one_of("height"), each_of("width"))
-    return strays.cogroup(tiles(placed, each_of("height"), one_of("width"))).applyInArrow(
-        lambda left, right: _connect_tile(left, right, rule), "doc_id long, other long"
+    each_column = each_of(columns.start, F.least("width", F.lit(columns.stop)))
+    return (
+        tiles(strays, one_of("height"), each_column)
+        .cogroup(tiles(crowds, each_of(0, F.col("height")), one_of("width")))
+        .applyInArrow(
+            lambda left, right: _connect_tile(left, right, rule),
+            "pivot long, doc_id long, other long, settled boolean",
+        )
     )
 
 
+def _links_of_strays(crowds: DataFrame, rule: Similarity) -> Iterator[DataFrame]:
+    """Compare the strays of each stored crowd with ever more of its members, a round at a time.
+
+    A settled stray leaves the search. No link is lost by that: the strays that remain still meet it
+    as a member, and with all others it is connected through the pivot.
+    """
+    blocks = F.ceil(F.sum("load") / TILE_SHINGLES)
+    grids = crowds.groupBy("pivot").agg(F.count("*").alias("count"), blocks.alias("width"))
+    strays, columns = crowds.where("stray"), range(1)
+    while True:
+        unfinished = grids.where(F.col("width") > columns.start).drop("height")
+        heights = strays.groupBy("pivot").agg(blocks.alias("height"))
+        grids = materialize(unfinished.join(heights, "pivot"))
+        (widest,) = grids.agg(F.zeroifnull(F.max("width"))).first()
+        if not widest:
+            return
+        edges = materialize(_compare_in_tiles(strays, crowds, grids, columns, rule))
+        yield edges.select("doc_id", "other")
+        if widest <= columns.stop:
+            return
+        strays = strays.join(edges.where("settled"), ["pivot", "doc_id"], "left_anti")
+        columns = range(columns.stop, columns.stop * _ROUND_GROWTH)
+
+
 def _edges(texts: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
     """Edges between documents with different sets that connect exactly what their links do."""
     members = materialize(_inverted_lists(sketches, rule))
@@ -291,7 +332,8 @@ def _edges(texts: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame
     sets = materialize(_with_full_sets(join_by_id(texts, compared), rule))
     shingles = sets.select("doc_id", "shingles")
     links = materialize(_pairs_where(_sets_are_linked(rule), likely, shingles, hubs))
-    return links.union(_links_of_strays(materialize(_crowds(sets, links, rule)), rule))
+    crowds = materialize(_crowds(sets, links, rule))
+    return reduce(DataFrame.union, _links_of_strays(crowds, rule), links)
 
 
 @checkpointed

@@ -47,6 +47,25 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, rule):
     assert tuples(near_duplicates(documents(spark, rows), rule)) == brute_force(rows, rule)
 
 
+def test_copies_far_from_the_pivot_stop_once_they_reach_its_group(spark, monkeypatch):
+    rng, searching, compare = random.Random(1), [], near_dedup._compare_in_tiles
+    original = prose(rng, 200, 10**9)
+
+    def filled_in():
+        slots = rng.sample(range(10, 190, 15), rng.choice([3, 3, 3, 4, 8]))
+        return " ".join("other" if at in slots else word for at, word in enumerate(original))
+
+    def counting(strays, *settings):
+        searching.append(strays.count())
+        return compare(strays, *settings)
+
+    monkeypatch.setattr(near_dedup, "TILE_DOCUMENTS", 30)
+    monkeypatch.setattr(near_dedup, "_compare_in_tiles", counting)
+    rows = [(doc_id, filled_in()) for doc_id in range(400)]
+    assert tuples(near_duplicates(documents(spark, rows))) == brute_force(rows, Similarity())
+    assert 0 < searching[1] < searching[0] / 2
+
+
 def test_the_threshold_case_and_odd_texts(spark):
     words, long = prose(random.Random(1), 22, 10**9), prose(random.Random(2), 200_000)
     texts = [words, words[:19], words[4:], long, long[:-9], long[:100_000] + words * 5_000]
