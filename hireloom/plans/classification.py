@@ -82,9 +82,9 @@ class Training:
         """All classes of the examples, whether or not they have train rows."""
         return list(self.sizes)
 
-    def test_scores(self) -> DataFrame:
+    def test_scores(self, path: str | None = None) -> DataFrame:
         """The held-out examples with the model's predictions, stored so they are scored once."""
-        return materialize(self.model.score(self.examples.where(F.col("side") == TEST)))
+        return materialize(self.model.score(self.examples.where(F.col("side") == TEST)), path)
 
 
 def fit_role_classifier(

@@ -12,7 +12,7 @@ from hireloom.queries.inputs import FINAL_LABELS, Inputs
 from hireloom.sources.sheets import LABEL, write_sheet
 from hireloom.sources.tables import JOB_SKILLS, PREDICTIONS, STAGED_POSTINGS, Warehouse
 from hireloom.streaming.postings import PredictRoles
-from hireloom.support.scratch import materialize, scratch_path
+from hireloom.support.scratch import materialize, scratch_path, temporary_scratch
 from hireloom.support.skew import repeat_rows
 
 
@@ -22,10 +22,21 @@ def _fit(inputs: Inputs, postings: DataFrame | None = None) -> classification.Tr
     return classification.fit_role_classifier(postings, sheet, inputs.stop_words())
 
 
-def _store(spark: SparkSession, training: classification.Training) -> str:
-    path = scratch_path(spark, "model")
-    training.model.save(spark, path)
-    return path
+def _fit_and_store(inputs: Inputs, postings: DataFrame | None = None) -> tuple[str, list[str]]:
+    """The path of a new model, which is all that its training leaves behind, and its classes."""
+    path = scratch_path(inputs.spark, "model")
+    with temporary_scratch(inputs.spark):
+        training = _fit(inputs, postings)
+        training.model.save(inputs.spark, path)
+    return path, training.classes
+
+
+def _fit_and_test(inputs: Inputs) -> tuple[DataFrame, list[str]]:
+    """The held-out rows as a new model scores them, and its classes; nothing else is kept."""
+    path = scratch_path(inputs.spark, "test-scores")
+    with temporary_scratch(inputs.spark):
+        training = _fit(inputs)
+        return training.test_scores(path), training.classes
 
 
 class _ScoringRun:
@@ -35,10 +46,9 @@ class _ScoringRun:
         inputs = Inputs(spark, data_dir)
         self.warehouse = inputs.warehouse(with_skills)
         self.postings = self.warehouse.read(STAGED_POSTINGS)
-        training = _fit(inputs, self.postings)
-        self.classes = training.classes
+        model_path, self.classes = _fit_and_store(inputs, self.postings)
         output = self.warehouse.path(PREDICTIONS)
-        classification.predict_roles(self.postings, _store(spark, training), output)
+        classification.predict_roles(self.postings, model_path, output)
         self.predictions = self.warehouse.read(PREDICTIONS)
 
 
@@ -54,24 +64,24 @@ def train_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows by true and predicted class."""
-    training = _fit(Inputs(spark, data_dir))
-    return evaluation.confusion_matrix(training.test_scores(), training.classes)
+    return evaluation.confusion_matrix(*_fit_and_test(Inputs(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class on the held-out rows, with accuracy and both averages."""
-    return evaluation.classification_report(_fit(Inputs(spark, data_dir)).test_scores())
+    scores, _ = _fit_and_test(Inputs(spark, data_dir))
+    return evaluation.classification_report(scores)
 
 
 def misclassified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the held-out rows that the model got wrong, most confident first."""
-    scores = _fit(Inputs(spark, data_dir)).test_scores()
+    scores, _ = _fit_and_test(Inputs(spark, data_dir))
     return classification.write_error_set(scores, scratch_path(spark, "error-set"))
 
 
 def top_terms_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that speak most strongly for each class of the stored model."""
-    model_path = _store(spark, _fit(Inputs(spark, data_dir)))
+    model_path, _ = _fit_and_store(Inputs(spark, data_dir))
     return RoleClassifier.load(spark, model_path).top_terms(spark)
 
 
@@ -92,7 +102,8 @@ def predict_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score scrapes with the stored role classifier as they arrive."""
     inputs = Inputs(spark, data_dir)
-    job = PredictRoles(spark, scratch_path(spark, "stream"), _store(spark, _fit(inputs)))
+    model_path, _ = _fit_and_store(inputs)
+    job = PredictRoles(spark, scratch_path(spark, "stream"), model_path)
     return job.catch_up(inputs.scrape_stream()).drop("scrape_date")
 
 
