@@ -3,9 +3,10 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
-from hireloom.llm.html_tree import BLOCKS, RAW_TEXT, Element
+from hireloom.llm.html_tree import BLOCKS, RAW_TEXT, Element, Page
 
 # Groups of element names, after the default style sheet of the HTML standard.
 NEVER_SHOWN = RAW_TEXT - {"textarea", "xmp"} | {"audio", "datalist", "rp", "template", "video"}
@@ -15,14 +16,17 @@ _DECLARATION = re.compile(
     r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)(\s*+!\s*+important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_SELECTOR = re.compile(r"[.#]?[\w-]++(?:\s*+>?\s*+[.#]?[\w-]++)*+")
+_ATTRIBUTE_TEST = re.compile(r"""\[\s*+([\w-]++)\s*+(?:(=)\s*+(["']?)([\w-]*+)\3\s*+)?]""")
+_NAME = r"[.#]?[\w-]++|\*|\[[\w=-]++]"
+_TEST = re.compile(rf"({_NAME})|:not\(({_NAME})\)")
+_LISTED = re.compile(r"(?:[^,(]|\([^)]*+\)?)++")
 _STEP = re.compile(r"([^\s>]+)\s*(>?)")
-_NAME = re.compile(r"[.#]?[\w-]+")
-# What an id, a class and a style attribute weigh, where a tag weighs 1.
-_WEIGHTS = {"#": 10**6, ".": 10**3}
+_SCREEN = re.compile(r"(?:only\s+)?(?:all|screen)|", re.IGNORECASE)
+# What an id, a class, an attribute and a style attribute weigh, where a tag weighs 1.
+_WEIGHTS = {"#": 10**6, ".": 10**3, "[": 10**3, "*": 0}
 _INLINE_WEIGHT = 10**9
 
-# The tag, the ``.classes`` and the ``#id`` that an element has, or that a selector asks of it.
+# What selects an element: ``*``, its tag, ``.classes``, ``#id``, ``[name]`` and ``[name=value]``.
 Names = frozenset[str]
 
 
@@ -32,7 +36,18 @@ class Style(NamedTuple):
     display: str = "block"
     visibility: str = "visible"
     white_space: str = "normal"
-    lineage: tuple[Names, ...] = (frozenset({"body"}), frozenset({"html"}))
+    lineage: tuple[Names, ...] = ()
+
+
+class _Step(NamedTuple):
+    """What a selector asks of one element, and whether the next step must be its own child."""
+
+    has: Names
+    lacks: Names
+    direct: bool
+
+    def fits(self, names: Names) -> bool:
+        return self.has <= names and self.lacks.isdisjoint(names)
 
 
 def _declarations(css: str) -> list[tuple[bool, str, str]]:
@@ -40,42 +55,85 @@ def _declarations(css: str) -> list[tuple[bool, str, str]]:
     return [(bool(flag), name.replace("-", "_"), value) for name, value, flag in found]
 
 
-def _names_in(step: str) -> Names:
-    return frozenset(name if name[0] in ".#" else name.lower() for name in _NAME.findall(step))
+def _names_of(element: Element) -> Names:
+    attributes = element.attributes
+    classes = (f".{name}" for name in attributes.get("class", "").split())
+    tests = (test for n, value in attributes.items() for test in (f"[{n}]", f"[{n}={value}]"))
+    return frozenset({"*", element.tag, f"#{attributes.get('id', '')}", *classes, *tests})
+
+
+def _steps(selector: str) -> list[_Step]:
+    """The steps of a selector, innermost first; none if it uses anything but names."""
+    plain = _ATTRIBUTE_TEST.sub(lambda m: f"[{m[1].lower()}{m[2] or ''}{m[4] or ''}]", selector)
+    steps = []
+    for step, sign in _STEP.findall(plain):
+        if _TEST.sub("", step):
+            return []
+        has, lacks = (
+            frozenset(name if name[0] in _WEIGHTS else name.lower() for name in names if name)
+            for names in zip(*_TEST.findall(step), strict=True)
+        )
+        steps.append(_Step(has, lacks, bool(sign)))
+    return steps[::-1]
+
 
+def _weight(name: str) -> int:
+    return _WEIGHTS.get(name[0], 1)
 
-def _has_ancestors(lineage: tuple[Names, ...], steps: list[tuple[Names, bool]]) -> bool:
+
+def _has_ancestors(lineage: tuple[Names, ...], steps: list[_Step]) -> bool:
     """Whether each step, outwards, fits an ancestor; a direct step must fit the very next one."""
     depths = [0]
-    for names, direct in steps:
-        above = [depth + 1 for depth in depths] if direct else range(depths[0] + 1, len(lineage))
-        depths = [depth for depth in above if depth < len(lineage) and names <= lineage[depth]]
+    for step in steps:
+        above = [n + 1 for n in depths] if step.direct else range(depths[0] + 1, len(lineage))
+        depths = [depth for depth in above if depth < len(lineage) and step.fits(lineage[depth])]
         if not depths:
             return False
     return True
 
 
+def _on_every_screen(media: str) -> bool:
+    return any(_SCREEN.fullmatch(query.strip()) for query in media.split(","))
+
+
+def _rules_in_force(css: str) -> Iterator[tuple[str, str]]:
+    """The selectors and the body of each rule that holds on a screen of any size."""
+    parts = re.split(r"([{}])", _COMMENT.sub("", css))
+    # Per open block its heading, and whether the rules directly within it are in force.
+    blocks = [("", True)]
+    for text, brace in zip(parts[::2], parts[1::2], strict=False):
+        if brace == "{":
+            heading = text.rpartition(";")[2].strip()
+            for_screens = heading[:6].lower() == "@media" and _on_every_screen(heading[6:])
+            blocks.append((heading, blocks[-1][1] and for_screens))
+        elif len(blocks) > 1:
+            selectors, _ = blocks.pop()
+            if blocks[-1][1]:
+                yield selectors, text
+
+
 class StyleSheet:
-    """The rules of a page that select by tags, classes, ids and ancestors, outside any at-rule."""
+    """The rules of a page that select by the ``Names`` of elements and of their ancestors.
+
+    ``body`` is the style to start from. It is always visible, since a page that hides itself whole
+    does so only until its scripts have run.
+    """
 
-    def __init__(self, sources: list[str]):
+    def __init__(self, page: Page):
+        self.body = Style(lineage=(_names_of(page.body), _names_of(page.root)))
         self._rules: dict[str, list[tuple]] = defaultdict(list)
-        parts = re.split(r"([{}])", "\n".join(_COMMENT.sub("", css) for css in sources))
-        selectors = []
-        for order, (text, brace) in enumerate(zip(parts[::2], parts[1::2], strict=False)):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors and (listed := selectors.pop()) and not selectors:
-                declared = [((order, n), *each) for n, each in enumerate(_declarations(text))]
-                for selector in map(str.strip, listed.split(",")) if declared else ():
-                    if _SELECTOR.fullmatch(selector):
-                        self._add_rule(selector, declared)
-
-    def _add_rule(self, selector: str, declared: list[tuple]) -> None:
-        """File a rule under one name that its element must have: an id or class before a tag."""
-        *outer, (own, _) = ((_names_in(step), bool(sign)) for step, sign in _STEP.findall(selector))
-        weight = sum(_WEIGHTS.get(name[0], 1) for name in _NAME.findall(selector))
-        self._rules[min(own)].append((own, outer[::-1], weight, declared))
+        sources = (css for media, css in page.styles if _on_every_screen(media))
+        rules = chain.from_iterable(map(_rules_in_force, sources))
+        for order, (selectors, text) in enumerate(rules):
+            if declared := [((order, n), *each) for n, each in enumerate(_declarations(text))]:
+                for steps in filter(None, map(_steps, _LISTED.findall(selectors))):
+                    self._add_rule(steps, declared)
+
+    def _add_rule(self, steps: list[_Step], declared: list[tuple]) -> None:
+        """File a rule under the most telling name that its element must have."""
+        own, *outer = steps
+        weight = sum(_weight(name) for step in steps for name in step.has | step.lacks)
+        self._rules[max(own.has, key=_weight, default="*")].append((own, outer, weight, declared))
 
     def style(self, element: Element, parent: Style) -> Style:
         """The element's style: inherited, then default, then declared values by their priority."""
@@ -87,12 +145,11 @@ class StyleSheet:
         found = [(flag, _INLINE_WEIGHT, (0, n), name, value) for n, (flag, name, value) in inline]
         lineage = parent.lineage
         if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            names = frozenset({tag, *classes, f"#{attributes.get('id', '')}"})
+            names = _names_of(element)
             lineage = (names, *lineage)
             for key in names:
                 for own, outer, weight, declared in self._rules.get(key, ()):
-                    if own <= names and _has_ancestors(lineage, outer):
+                    if own.fits(names) and _has_ancestors(lineage, outer):
                         found += [(flag, weight, order, *rest) for order, flag, *rest in declared]
         white_space = "pre" if tag in PREFORMATTED else parent.white_space
         style = Style(display, parent.visibility, white_space, lineage)

@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ INDENTED = frozenset({"blockquote", "dd"})
 MAX_PADDED_WIDTH = 60
 CELL_SEPARATOR = " | "
 
+# The Roman numerals, largest first.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})", re.ASCII)
 
@@ -39,6 +43,35 @@ def _width(text: str) -> int:
     return len(text) + wide - sum(unicodedata.combining(character) > 0 for character in text)
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A number in the letters or Roman numerals of a list's ``type``, if it can be written so."""
+    numeral = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            numeral = ascii_lowercase[letter] + numeral
+    elif kind in ("i", "I") and 0 < number < 4_000:
+        for sign, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            numeral += sign * times
+    return (numeral.upper() if kind.isupper() else numeral) or str(number)
+
+
+class _Numbering:
+    """Hands out the markers of an ordered list."""
+
+    def __init__(self, ordered: Element):
+        items = sum(getattr(child, "tag", "") == "li" for child in ordered.children)
+        first, self._step = (items, -1) if "reversed" in ordered.attributes else (1, 1)
+        self._next = _number(ordered, "start", first)
+        self._kind = ordered.attributes.get("type", "1")
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return _numeral(number, item.attributes.get("type", self._kind)) + ". "
+
+
 class _Flow:
     """Lays the content of one element out as ``lines``."""
 
@@ -47,7 +80,7 @@ class _Flow:
         self._sheet, self._in_item = sheet, element.tag == "li"
         self._line: list[str] = []
         self._space_due = self._gap_due = False
-        self._counter: list[int] | None = None
+        self._numbering: _Numbering | None = None
         self._add_children(element, style)
         self._end_line()
         while self.lines and not self.lines[-1]:
@@ -101,27 +134,20 @@ class _Flow:
         if block.tag == "table":
             self._add_lines(_table_lines(self._sheet, block, style))
         elif block.tag == "li" or block.tag in INDENTED:
-            marker = self._next_marker(block) if block.tag == "li" else "  "
+            marker = self._marker(block) if block.tag == "li" else "  "
             first, *others = _Flow(self._sheet, block, style).lines or [""]
             indented = [line and " " * len(marker) + line for line in others]
             self._add_lines([marker + first, *indented] if first else [])
         elif block.tag in LISTS:
-            outer, self._counter = self._counter, None
-            if block.tag == "ol":
-                items = sum(getattr(child, "tag", "") == "li" for child in block.children)
-                first, step = (items, -1) if "reversed" in block.attributes else (1, 1)
-                self._counter = [_number(block, "start", first), step]
+            outer = self._numbering
+            self._numbering = _Numbering(block) if block.tag == "ol" else None
             self._add_children(block, style)
-            self._counter = outer
+            self._numbering = outer
         else:
             self._add_children(block, style)
 
-    def _next_marker(self, item: Element) -> str:
-        if not self._counter:
-            return "- "
-        number = _number(item, "value", self._counter[0])
-        self._counter[0] = number + self._counter[1]
-        return f"{number}. "
+    def _marker(self, item: Element) -> str:
+        return self._numbering.marker(item) if self._numbering else "- "
 
 
 # The first column of a cell, the column after its last, and its lines.
@@ -187,7 +213,8 @@ def _table_lines(sheet: StyleSheet, table: Element, table_style: Style) -> list[
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = Page(html)
-    return page.title, "\n".join(_Flow(StyleSheet(page.styles), page.body, Style()).lines)
+    sheet = StyleSheet(page)
+    return page.title, "\n".join(_Flow(sheet, page.body, sheet.body).lines)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

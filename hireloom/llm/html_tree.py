@@ -83,13 +83,14 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
 class Page:
     """The ``body`` of a page, with the ``title`` and the ``styles`` that stand anywhere in it.
 
-    Elements of the head are not rendered anyway, so they are simply children of the body.
+    Elements of the head are not rendered anyway, so they are simply children of the body, and the
+    ``root`` has only its attributes. Each style sheet comes after the media that it is meant for.
     """
 
     def __init__(self, html: str):
-        self.body = Element("body")
+        self.root, self.body = Element("html"), Element("body")
         self.title: str | None = None
-        self.styles: list[str] = []
+        self.styles: list[tuple[str, str]] = []
         self._open = [self.body]
         html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
         for kind, tag, content in _tokens(html.replace("\0", "")):
@@ -128,8 +129,8 @@ class Page:
 
     def _text(self, text: str) -> None:
         parent = self._open[-1].tag
-        if parent == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
-            self.styles.append(text)
+        if parent == "style" and not self._find({"template"}, ()):
+            self.styles.append((self._open[-1].attributes.get("media", ""), text))
         elif parent == "title" and self.title is None and not self._find({"svg"}, ()):
             self.title = " ".join(text.split())
         elif parent not in _TABLE_FRAME or text.strip():
@@ -149,6 +150,10 @@ class Page:
     def _start(self, tag: str, source: str) -> None:
         found = reversed(_ATTRIBUTE.findall(source))
         attributes = {name.lower(): _decoded("".join(value)) for name, *value in found}
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self.body
+            for name, value in attributes.items():
+                implied.attributes.setdefault(name, value)
         if tag in ("html", "head", "body") or (tag in TABLE_PARTS and not self._enter_table(tag)):
             return
         if tag in _IMPLIED_ENDS:

@@ -39,6 +39,38 @@ CASES = {
         "<a class=tip><u><s><u><b>d</b></u></s></u><s><u><b>e</b></u></s></a>",
         "bce",
     ),
+    "attribute selectors": (
+        "<style>[DATA-ad], i[aria-hidden = 'true']{display:none} b[hidden]{display:inline}</style>"
+        "<i data-ad>a</i><i aria-hidden=true>b</i><i aria-hidden=false>c</i><b hidden>d</b>",
+        "cd",
+    ),
+    "negation and any child": (
+        "<style>.tab:not(.on), u > *{display:none} .tab{display:inline}</style>"
+        "<i class=tab>a</i><i class='tab on'>b</i><u>c<b>d</b></u>",
+        "bc",
+    ),
+    "unknown selectors hide nothing": (
+        "<style>p:is(.x, i, .y), i[title^=a], i::after, u{display:none}</style>"
+        "<i title=a>a</i><u>b</u>",
+        "a",
+    ),
+    "classes of the page": (
+        "<html class=no-js><style>body, .no-js i, body.home > b, .away u{display:none}</style>"
+        "<body class=home><body class=away><i>a</i><b>b</b><u>c</u>",
+        "c",
+    ),
+    "media": (
+        "<style media='print, Screen'>i{display:none}</style>"
+        "<style media=print>s{display:none}</style>"
+        "<style>@media only screen{b{display:none} @media (max-width:9em){u{display:none}}}</style>"
+        "<i>a</i><b>b</b><u>c</u><s>d</s>",
+        "cd",
+    ),
+    "unfinished and unused style sheets": (
+        "<style>@media print{</style><style>i{display:none}</style>"
+        "<template><style>b{display:none}</style></template><i>a</i><b>b</b>",
+        "b",
+    ),
     "priority": (
         "<style>i{display:none !important} b{display:none; display:inline}</style>"
         "<i style=display:inline>a</i><b>b</b>",
@@ -51,6 +83,8 @@ CASES = {
         "- a\n  9. b\n     c\n  10. d\n- e\n\nf",
     ),
     "reversed list": ("<ol reversed><li>a<li value=7>b<li>c</ol>", "3. a\n7. b\n6. c"),
+    "lettered list": ("<ol type=a start=26><li>x<li>y<li value=0>z", "z. x\naa. y\n0. z"),
+    "roman list": ("<ol type=I start=1994><li>x<li type=i value=4>y", "MCMXCIV. x\niv. y"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d", "a\n  b\nc\n\n  d"),
     "table": (
         "<table>stray<caption>T<tfoot><tr><td>z<td>9"
@@ -91,6 +125,14 @@ def test_any_depth_of_nesting(opening):
     assert render(f"{opening}x" * 3_000)[1].count("x") == 3_000
 
 
+def test_any_text_is_a_style_sheet():
+    rng = random.Random(1)
+    pieces = "{ } { } display:none ; , > * . # [ ] = ' ( ) :not( @media screen /* */ i x".split()
+    for _ in range(3_000):
+        css = "".join(rng.choices([*pieces, " "], k=rng.randrange(40)))
+        assert render(f"<style>{css}</style>a<i class=x>b</i>")[1] in ("a", "ab", "a\nb")
+
+
 def test_odd_rows(spark):
     pages = [None, "", *["<title> A &amp; b </title>c"] * 2, "<p>word" * 100_000]
     table = local_table(spark, [(html, "old") for html in pages], "html string, text string")
