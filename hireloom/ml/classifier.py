@@ -4,11 +4,9 @@ import heapq
 import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +33,7 @@ from hireloom.sources.tables import local_table
 from hireloom.support import files
 from hireloom.support.scratch import materialize
 from hireloom.support.skew import use_all_cores
+from hireloom.support.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -154,12 +153,11 @@ def cross_validate(
     require_several_classes(class_sizes(examples))
     dealt = use_all_cores(materialize(assign_folds(examples, folds, seed)), "posting_id")
 
-    @inheritable_thread_target(examples.sparkSession)
     def score_fold(fold: int) -> DataFrame:
         model = RoleClassifier.fit(dealt.where(F.col("fold") != fold), stop_words)
         own = F.array_position(F.lit(list(model.classes)), F.col(LABEL)).cast("int") - 1
         scored = model.score(dealt.where(F.col("fold") == fold))
         return scored.withColumn("label_probability", F.zeroifnull(F.get("probabilities", own)))
 
-    with ThreadPoolExecutor(folds) as pool:
-        return reduce(DataFrame.unionByName, pool.map(score_fold, range(1, folds + 1)))
+    fits = [partial(score_fold, fold) for fold in range(1, folds + 1)]
+    return reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, fits))

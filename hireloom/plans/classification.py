@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from hireloom.sources.sheets import read_labels, write_sheet
 from hireloom.sources.tables import PREDICTIONS, STAGED_POSTINGS, Warehouse, replace_table
 from hireloom.support.scratch import materialize, temporary_scratch
 from hireloom.support.skew import collect_at_most, use_all_cores
+from hireloom.support.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -136,11 +138,14 @@ def train_role_classifier(
         warehouse.replace(SCORED_EXAMPLES, run.model.score(run.examples))
         scored = warehouse.read(SCORED_EXAMPLES)
         held_out = scored.where(F.col("side") == TEST)
-        summary = splitting.training_summary(scored, test_share, run.sizes)
-        warehouse.replace(CONFUSION_MATRIX, evaluation.confusion_matrix(held_out, run.classes))
-        warehouse.replace(CLASSIFICATION_REPORT, evaluation.classification_report(held_out))
-        warehouse.replace(TRAINING_SUMMARY, summary)
-        write_error_set(held_out, errors_path or warehouse.path(ERROR_SET))
+        reports = {
+            CONFUSION_MATRIX: evaluation.confusion_matrix(held_out, run.classes),
+            CLASSIFICATION_REPORT: evaluation.classification_report(held_out),
+            TRAINING_SUMMARY: splitting.training_summary(scored, test_share, run.sizes),
+        }
+        writes = [partial(warehouse.replace, name, rows) for name, rows in reports.items()]
+        writes.append(partial(write_error_set, held_out, errors_path or warehouse.path(ERROR_SET)))
+        side_by_side(warehouse.spark, writes)
         run.model.save(warehouse.spark, model_path or warehouse.path(MODEL))
 
 
