@@ -87,11 +87,12 @@ def top_terms_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row as predicted by a model that never saw its posting."""
-    inputs = Inputs(spark, data_dir)
-    examples = labeling.checked_examples(inputs.view(), inputs.table(FINAL_LABELS))
+    inputs, path = Inputs(spark, data_dir), scratch_path(spark, "fold-scores")
     columns = ("posting_id", LABEL, "fold", "pred_label", "pred_confidence", "label_probability")
-    scored = cross_validate(examples, inputs.stop_words())
-    return repeat_rows(scored.select(*columns, "copies")).drop("copy")
+    with temporary_scratch(spark):
+        examples = labeling.checked_examples(inputs.view(), inputs.table(FINAL_LABELS))
+        scored = cross_validate(examples, inputs.stop_words()).select(*columns, "copies")
+        return repeat_rows(materialize(scored, path)).drop("copy")
 
 
 def predict_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,8 @@ def label_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on a sample labelled by the title rules alone, and score every posting with it."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    classification.label_train_score(warehouse, inputs.stop_words())
+    with temporary_scratch(spark):
+        classification.label_train_score(warehouse, inputs.stop_words())
     sides = warehouse.read(SCORED_EXAMPLES).select("posting_id", "side")
     return (
         predictions.with_predictions(warehouse.read(STAGED_POSTINGS), warehouse.read(PREDICTIONS))
