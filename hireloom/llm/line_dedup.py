@@ -224,11 +224,12 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     lines = materialize(
         use_all_cores(texts, "doc_id")
         .select("doc_id", F.inline(measured).alias("line_no", "line", "length"))
-        .where(length >= min_chars)
+        .where(length > 0)
         .select(
             *_PLACE,
             fingerprint(line).alias("content"),
-            _segment_keys(line, length, max_edits).alias("segments"),
+            # Without segments a line meets only its exact copies.
+            F.when(length >= min_chars, _segment_keys(line, length, max_edits)).alias("segments"),
         )
     )
     place = F.struct(*_PLACE)
@@ -257,8 +258,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
 
     Earlier means a smaller ``doc_id``, or the same document and a line above; it is judged on the
     input, whether or not that line stays. Lines end at LF and are compared without the ASCII white
-    space around them. Those under ``min_chars`` characters, such as blank lines and headings, take
-    no part and stay. Adds ``n_lines`` and ``n_removed``. A line of n characters has about
+    space around them. Blank lines stay, and exact repeats of all others go, however short. Edits
+    count only between lines of at least ``min_chars`` characters, since "Step 2" is no copy of
+    "Step 1". Adds ``n_lines`` and ``n_removed``. A line of n characters has about
     ``n ** max_edits`` variants, so bounds above 1 suit only short lines.
 
     A null text stays null with no lines, and a text that loses all lines is empty. Texts and lines

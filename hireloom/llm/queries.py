@@ -93,7 +93,7 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines that repeat an earlier one, long lines up to one edit."""
     return dedup_lines(read_table(spark, data_dir)).select("doc_id", "text", "n_lines", "n_removed")
 
 
