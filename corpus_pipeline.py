@@ -23,8 +23,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one, and the documents that this leaves blank.
+    """Remove lines that repeat an earlier one, and the documents that this leaves blank.
 
+    Long lines may differ by one edit. Exact repeats go at any length, so a copied text goes whole.
     ``n_chars`` follows the new text. Texts that lose no line, null and empty ones too, stay.
     """
     untouched = F.col("n_removed") == 0

@@ -40,7 +40,7 @@ def test_every_stage_takes_effect(spark, medium_dir):
     assert ids[0] > ids[1] > ids[2] >= ids[3] > ids[4]
     labels = queries.read_table(spark, medium_dir, "labels").collect()
     assert sum((row.doc_id in ids[1]) != row.quality for row in labels) <= 0.02 * len(labels)
-    lines = [line for row in trimmed for line in row["text"].split("\n") if len(line) > 20]
+    lines = [line for row in trimmed for line in row["text"].split("\n") if line.strip()]
     assert len(lines) == len(set(lines))
     assert all(row["n_chars"] == len(row["text"]) for row in trimmed)
     assert sorted(row["doc_id"] for row in encoded) == sorted(row["doc_id"] for row in mixed)
@@ -57,6 +57,17 @@ def test_a_rewrapped_copy_passes_line_dedup_and_falls_to_near_dedup(spark, small
     assert_same_rows(unique, docs.where("doc_id = 0"))
 
 
+def test_an_exact_copy_with_a_short_line_is_gone_before_mixing(spark, small_dir):
+    original = "The first paragraph is a long one.\n\nRead more\nAnd so is the one that follows it."
+    other = "Another text that shares only its footer."
+    texts = [original, original, f"{other}\nRead more"]
+    docs = local_table(spark, [(n, t, "en", "s", len(t)) for n, t in enumerate(texts)], SCHEMA)
+    trimmed = corpus_pipeline.remove_repeated_lines(spark, docs, small_dir)
+    unique = corpus.records(corpus_pipeline.remove_near_duplicates(spark, trimmed, small_dir))
+    found = sorted((row["doc_id"], row["text"], row["n_chars"]) for row in unique)
+    assert found == [(0, original, len(original)), (2, other, len(other))]
+
+
 def test_odd_rows_and_columns_pass_through_every_stage(spark, small_dir):
     real = queries.read_table(spark, small_dir)
     long = "\n".join(row.text for row in real.where("text NOT RLIKE '[!|#]'").collect())
