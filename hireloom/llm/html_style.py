@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 from hireloom.llm.html_tree import BLOCKS, RAW_TEXT, Element, Page
@@ -31,12 +31,17 @@ Names = frozenset[str]
 
 
 class Style(NamedTuple):
-    """How an element is shown. ``lineage`` has its names and its ancestors', innermost first."""
+    """How an element is shown, and which selectors are under way within it.
+
+    ``for_children`` and ``for_descendants`` number the selector steps that are met so far, and say
+    where the next step may be met. So no element has to look through its ancestors.
+    """
 
     display: str = "block"
     visibility: str = "visible"
     white_space: str = "normal"
-    lineage: tuple[Names, ...] = ()
+    for_children: frozenset[int] = frozenset()
+    for_descendants: frozenset[int] = frozenset()
 
 
 class _Step(NamedTuple):
@@ -63,7 +68,7 @@ def _names_of(element: Element) -> Names:
 
 
 def _steps(selector: str) -> list[_Step]:
-    """The steps of a selector, innermost first; none if it uses anything but names."""
+    """The steps of a selector, outermost first; none if it uses anything but names."""
     plain = _ATTRIBUTE_TEST.sub(lambda m: f"[{m[1].lower()}{m[2] or ''}{m[4] or ''}]", selector)
     steps = []
     for step, sign in _STEP.findall(plain):
@@ -74,24 +79,13 @@ def _steps(selector: str) -> list[_Step]:
             for names in zip(*_TEST.findall(step), strict=True)
         )
         steps.append(_Step(has, lacks, bool(sign)))
-    return steps[::-1]
+    return steps
 
 
 def _weight(name: str) -> int:
     return _WEIGHTS.get(name[0], 1)
 
 
-def _has_ancestors(lineage: tuple[Names, ...], steps: list[_Step]) -> bool:
-    """Whether each step, outwards, fits an ancestor; a direct step must fit the very next one."""
-    depths = [0]
-    for step in steps:
-        above = [n + 1 for n in depths] if step.direct else range(depths[0] + 1, len(lineage))
-        depths = [depth for depth in above if depth < len(lineage) and step.fits(lineage[depth])]
-        if not depths:
-            return False
-    return True
-
-
 def _on_every_screen(media: str) -> bool:
     return any(_SCREEN.fullmatch(query.strip()) for query in media.split(","))
 
@@ -120,7 +114,7 @@ class StyleSheet:
     """
 
     def __init__(self, page: Page):
-        self.body = Style(lineage=(_names_of(page.body), _names_of(page.root)))
+        self._step_numbers = count()
         self._rules: dict[str, list[tuple]] = defaultdict(list)
         sources = (css for media, css in page.styles if _on_every_screen(media))
         rules = chain.from_iterable(map(_rules_in_force, sources))
@@ -128,12 +122,32 @@ class StyleSheet:
             if declared := [((order, n), *each) for n, each in enumerate(_declarations(text))]:
                 for steps in filter(None, map(_steps, _LISTED.findall(selectors))):
                     self._add_rule(steps, declared)
+        root, _ = self._match(page.root, Style())
+        self.body, _ = self._match(page.body, root)
 
     def _add_rule(self, steps: list[_Step], declared: list[tuple]) -> None:
-        """File a rule under the most telling name that its element must have."""
-        own, *outer = steps
+        """File each step of a rule under the most telling name that its element must have."""
         weight = sum(_weight(name) for step in steps for name in step.has | step.lacks)
-        self._rules[max(own.has, key=_weight, default="*")].append((own, outer, weight, declared))
+        weighed = [(flag, weight, order, *rest) for order, flag, *rest in declared]
+        previous = None
+        for step in steps:
+            key, number = max(step.has, key=_weight, default="*"), next(self._step_numbers)
+            self._rules[key].append((step, previous, number, weighed if step is steps[-1] else []))
+            previous = number
+
+    def _match(self, element: Element, parent: Style) -> tuple[Style, list[tuple]]:
+        """A plain style with the steps met up to this element, and the declarations it gets."""
+        names, inherited = _names_of(element), parent.for_descendants
+        direct, distant, found = set(), set(), []
+        for key in names:
+            for step, previous, number, declared in self._rules.get(key, ()):
+                due = previous is None or previous in parent.for_children or previous in inherited
+                if due and number not in inherited and step.fits(names):
+                    found += declared
+                    if not declared:
+                        (direct if step.direct else distant).add(number)
+        met = inherited | distant if distant else inherited
+        return Style(for_children=frozenset(direct), for_descendants=met), found
 
     def style(self, element: Element, parent: Style) -> Style:
         """The element's style: inherited, then default, then declared values by their priority."""
@@ -143,17 +157,12 @@ class StyleSheet:
             display = "none"
         inline = enumerate(_declarations(attributes.get("style", "")))
         found = [(flag, _INLINE_WEIGHT, (0, n), name, value) for n, (flag, name, value) in inline]
-        lineage = parent.lineage
-        if self._rules:
-            names = _names_of(element)
-            lineage = (names, *lineage)
-            for key in names:
-                for own, outer, weight, declared in self._rules.get(key, ()):
-                    if own.fits(names) and _has_ancestors(lineage, outer):
-                        found += [(flag, weight, order, *rest) for order, flag, *rest in declared]
+        met, declared = self._match(element, parent) if self._rules else (parent, [])
         white_space = "pre" if tag in PREFORMATTED else parent.white_space
-        style = Style(display, parent.visibility, white_space, lineage)
-        for *_, name, value in sorted(found):
+        style = Style(
+            display, parent.visibility, white_space, met.for_children, met.for_descendants
+        )
+        for *_, name, value in sorted(found + declared):
             style = style._replace(**{name: getattr(parent, name) if value == "inherit" else value})
         return style
 

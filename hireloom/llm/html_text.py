@@ -2,8 +2,8 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Generator, Iterator
+from itertools import accumulate, chain
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,22 @@ _ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})", re.ASCII)
 
+# A step of the layout. It yields each inner step instead of calling it, and is sent its result.
+Layout = Generator
+
+
+def _finish(layout: Layout) -> list[str]:
+    """Run a layout on a stack of its own, since pages can nest deeper than Python's calls."""
+    waiting, result = [layout], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
 
 def _number(element: Element, attribute: str, default: int) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
@@ -73,18 +89,22 @@ class _Numbering:
 
 
 class _Flow:
-    """Lays the content of one element out as ``lines``."""
+    """Lays the content of one element out as ``lines``, which start with the ``indent``."""
 
-    def __init__(self, sheet: StyleSheet, element: Element, style: Style):
+    def __init__(self, sheet: StyleSheet, element: Element, indent: str = ""):
         self.lines: list[str] = []
         self._sheet, self._in_item = sheet, element.tag == "li"
+        self._element, self._indent = element, indent
         self._line: list[str] = []
         self._space_due = self._gap_due = False
         self._numbering: _Numbering | None = None
-        self._add_children(element, style)
+
+    def lay_out(self, style: Style) -> Layout:
+        yield self._add_children(self._element, style)
         self._end_line()
         while self.lines and not self.lines[-1]:
             self.lines.pop()
+        return self.lines
 
     def _add_lines(self, lines: list[str]) -> None:
         if lines and self._gap_due and self.lines and self.lines[-1]:
@@ -95,7 +115,7 @@ class _Flow:
     def _end_line(self, even_if_empty: bool = False, gap: bool = False) -> None:
         line = "".join(self._line).replace("\xa0", " ").replace("\xad", "").rstrip()
         if line:
-            self._add_lines([line])
+            self._add_lines([self._indent + line])
         elif even_if_empty and self.lines and not self._gap_due:
             self.lines.append("")
         self._line, self._space_due = [], False
@@ -116,35 +136,36 @@ class _Flow:
                 self._line += [" ", words] if self._space_due and self._line else [words]
                 self._space_due = part[-1] != words[-1]
 
-    def _add_children(self, parent: Element, parent_style: Style) -> None:
+    def _add_children(self, parent: Element, parent_style: Style) -> Layout:
         for child, style in self._sheet.shown(parent, parent_style):
             if isinstance(child, str):
                 self._add_text(child, style)
             elif child.tag == "br":
                 self._end_line(even_if_empty=True)
             elif style.display.startswith(("inline", "contents")) and child.tag != "table":
-                self._add_children(child, style)
+                yield self._add_children(child, style)
             else:
                 apart = child.tag in SET_APART and not (self._in_item and child.tag in LISTS)
                 self._end_line(gap=apart)
-                self._add_block(child, style)
+                yield from self._add_block(child, style)
                 self._end_line(gap=apart)
 
-    def _add_block(self, block: Element, style: Style) -> None:
+    def _add_block(self, block: Element, style: Style) -> Layout:
         if block.tag == "table":
-            self._add_lines(_table_lines(self._sheet, block, style))
+            lines = yield _table_lines(self._sheet, block, style)
+            self._add_lines([line and self._indent + line for line in lines])
         elif block.tag == "li" or block.tag in INDENTED:
-            marker = self._marker(block) if block.tag == "li" else "  "
-            first, *others = _Flow(self._sheet, block, style).lines or [""]
-            indented = [line and " " * len(marker) + line for line in others]
-            self._add_lines([marker + first, *indented] if first else [])
+            start = self._indent + (self._marker(block) if block.tag == "li" else "  ")
+            if lines := (yield _Flow(self._sheet, block, " " * len(start)).lay_out(style)):
+                lines[0] = start + lines[0][len(start) :]
+            self._add_lines(lines)
         elif block.tag in LISTS:
             outer = self._numbering
             self._numbering = _Numbering(block) if block.tag == "ol" else None
-            self._add_children(block, style)
+            yield self._add_children(block, style)
             self._numbering = outer
         else:
-            self._add_children(block, style)
+            yield self._add_children(block, style)
 
     def _marker(self, item: Element) -> str:
         return self._numbering.marker(item) if self._numbering else "- "
@@ -154,9 +175,10 @@ class _Flow:
 Cell = tuple[int, int, list[str]]
 
 
-def _place_cells(sheet: StyleSheet, rows: list[tuple[Element, Style]]) -> Iterator[list[Cell]]:
+def _place_cells(sheet: StyleSheet, rows: list[tuple[Element, Style]]) -> Layout:
     """Give the cells of a group of rows their columns, around cells that reach down from above."""
     reaching_down: dict[int, tuple[int, int]] = {}
+    placed: list[list[Cell]] = []
     for number, (row, row_style) in enumerate(rows):
         cells, column = [], 0
         for cell, style in sheet.shown(row, row_style):
@@ -164,15 +186,19 @@ def _place_cells(sheet: StyleSheet, rows: list[tuple[Element, Style]]) -> Iterat
                 column = reaching_down[column][0]
             end = column + max(_number(cell, "colspan", 1), 1)
             reaching_down[column] = end, number + (_number(cell, "rowspan", 1) or len(rows))
-            if lines := _Flow(sheet, cell, style).lines:
+            if lines := (yield _Flow(sheet, cell).lay_out(style)):
                 cells.append((column, end, lines))
             column = end
-        yield cells
+        placed.append(cells)
+    return placed
 
 
 def _align(rows: list[list[Cell]]) -> Iterator[str]:
     """The lines of a table. Columns in which no text starts take no room."""
     starts = sorted({start for row in rows for start, _, _ in row})
+    if len(starts) == 1:
+        yield from chain.from_iterable(lines for row in rows for _, _, lines in row)
+        return
     index = {start: number for number, start in enumerate(starts)}
     widths = [0] * len(starts)
     for start, end, lines in sorted((c for row in rows for c in row), key=lambda c: c[1] - c[0]):
@@ -197,24 +223,26 @@ def _align(rows: list[list[Cell]]) -> Iterator[str]:
             depth += 1
 
 
-def _table_lines(sheet: StyleSheet, table: Element, table_style: Style) -> list[str]:
-    captions, groups = [], [("tbody", [])]
+def _table_lines(sheet: StyleSheet, table: Element, table_style: Style) -> Layout:
+    captions, placed, groups = [], [], [("tbody", [])]
     for part, style in sheet.shown(table, table_style):
         if part.tag == "tr":
             groups[-1][1].append((part, style))
         elif part.tag in ROW_GROUPS:
             groups += [(part.tag, list(sheet.shown(part, style))), ("tbody", [])]
         else:
-            captions += _Flow(sheet, part, style).lines
+            captions += yield _Flow(sheet, part).lay_out(style)
     groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group[0]))
-    return [*captions, *_align([row for _, rows in groups for row in _place_cells(sheet, rows)])]
+    for _, rows in groups:
+        placed += yield _place_cells(sheet, rows)
+    return [*captions, *_align(placed)]
 
 
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = Page(html)
     sheet = StyleSheet(page)
-    return page.title, "\n".join(_Flow(sheet, page.body, sheet.body).lines)
+    return page.title, "\n".join(_finish(_Flow(sheet, page.body).lay_out(sheet.body)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Building an element tree from real-world HTML, in which many tags are only implied."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 
-# Elements below this depth become siblings, which bounds the work per tag and loses no text.
-MAX_DEPTH = 128
-
 # Groups of element names, after the parsing and rendering sections of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -91,7 +89,11 @@ class Page:
         self.root, self.body = Element("html"), Element("body")
         self.title: str | None = None
         self.styles: list[tuple[str, str]] = []
-        self._open = [self.body]
+        # An inline element that ended around an open block leaves None in its place.
+        self._open: list[Element | None] = [self.body]
+        # The depths of the open elements by tag, and of all but blocks, so that no tag walks them.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
         html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
         for kind, tag, content in _tokens(html.replace("\0", "")):
             if kind == "start":
@@ -103,18 +105,29 @@ class Page:
 
     def _find(self, tags: Collection[str], scope: Collection[str]) -> int:
         """The depth of the innermost open element among ``tags`` within the scope, or 0."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in scope:
-                break
-        return 0
+        if len(self._open) > 1 and self._open[-1].tag in tags:
+            return len(self._open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
 
     def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
         if depth := self._find(tags, scope):
-            del self._open[depth:]
+            self._close_from(depth)
         return depth > 0
 
+    def _close_from(self, depth: int, keep_blocks: bool = False) -> None:
+        """End the open elements at this depth and below it."""
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            inner = self._inline_depths.pop()
+            self._depths[self._open[inner].tag].pop()
+            self._open[inner] = None
+        while self._open[-1] is None or (len(self._open) > depth and not keep_blocks):
+            if block := self._open.pop():
+                self._depths[block.tag].pop()
+
     def _insert(self, node: Element | str) -> None:
         """Append to the open element. What stands between the cells of a table moves before it."""
         stray = isinstance(node, str) or node.tag not in TABLE_PARTS
@@ -125,6 +138,9 @@ class Page:
 
     def _push(self, element: Element) -> None:
         self._insert(element)
+        self._depths[element.tag].append(len(self._open))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self._open))
         self._open.append(element)
 
     def _text(self, text: str) -> None:
@@ -142,7 +158,7 @@ class Page:
         parents |= ROW_GROUPS if tag == "tr" or tag in CELLS else set()
         parents |= {"tr"} if tag in CELLS else set()
         if depth := self._find(parents, _TABLE_SCOPE):
-            del self._open[depth + 1 :]
+            self._close_from(depth + 1)
             if tag in CELLS and self._open[-1].tag != "tr":
                 self._push(Element("tr"))
         return depth > 0
@@ -161,14 +177,12 @@ class Page:
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
         if tag == "table":
             self._close({"table"}, _SCOPE)
-        if tag not in TABLE_PARTS:
-            del self._open[MAX_DEPTH:]
         self._push(Element(tag, attributes))
         if tag in VOID or (source.endswith("/") and self._find({"svg", "math"}, ())):
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
 
     def _end(self, tag: str) -> None:
         if tag == "br":
@@ -183,4 +197,4 @@ class Page:
                 self._insert(Element("p"))
         elif depth := self._find({tag}, _SCOPE):
             # A block that began inside an inline element stays open when that element ends.
-            self._open[depth:] = [inner for inner in self._open[depth:] if inner.tag in BLOCKS]
+            self._close_from(depth, keep_blocks=True)

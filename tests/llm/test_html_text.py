@@ -125,6 +125,18 @@ def test_any_depth_of_nesting(opening):
     assert render(f"{opening}x" * 3_000)[1].count("x") == 3_000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>"])
+@pytest.mark.parametrize("case", ["visibility", "ancestors", "folded", "lists", "table"])
+def test_unclosed_tags_do_not_change_the_layout_of_what_follows(opening, case):
+    html, text = CASES[case]
+    assert render(opening * 3_000 + "<div hidden><b>unseen</b></div>" + html)[1] == text
+
+
+def test_every_level_of_a_deep_list_has_its_marker_and_indent():
+    lines = render("<ul><li><b>x</b>" * 500)[1].split("\n")
+    assert lines == ["  " * level + "- x" for level in range(500)]
+
+
 def test_any_text_is_a_style_sheet():
     rng = random.Random(1)
     pieces = "{ } { } display:none ; , > * . # [ ] = ' ( ) :not( @media screen /* */ i x".split()
