@@ -1,8 +1,8 @@
 """Recommending postings of other employers that ask for similar skills.
 
 Each distinct list of skills is filed under a fixed number of MinHash bands, whatever its length.
-A bucket keeps a short list of its postings, and those in the bucket are compared exactly with that
-list only, so the work per posting stays the same however full the buckets get.
+All lists in a bucket are compared exactly. A full bucket is cut into tiles that are spread over the
+cluster, so its work grows with the square of its size, but no task has to hold it.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,8 @@ from hireloom.support.skew import Lookup, use_all_cores
 # The min-hashes in each band. Narrow bands find loose matches where postings are few, and wide ones
 # find close matches where they are many. A band of width 0 is the whole list.
 BAND_WIDTHS = (3,) * 14 + (4,) * 10 + (6,) * 7 + (0,)
+# A tile compares about this many postings of a bucket with as many others.
+TILE_SIDE = 128
 
 
 def _shortlist(
@@ -29,7 +31,7 @@ def _shortlist(
 
 
 def _file_under_bands(lists: DataFrame) -> DataFrame:
-    """One row per list and band, with its ``bucket`` and a random ``rank`` within it."""
+    """One row per list and band, with its ``bucket``."""
 
     def min_hash(number: Column) -> Column:
         return F.array_min(F.transform("codes", lambda code: F.xxhash64(code, "band", number)))
@@ -38,23 +40,34 @@ def _file_under_bands(lists: DataFrame) -> DataFrame:
     bucket = F.xxhash64(F.when(F.col("width") > 0, min_hashes).otherwise(F.col("codes")))
     return (
         lists.select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
-        .withColumns({"bucket": bucket, "rank": F.hash("job_id", "band")})
+        .withColumn("bucket", bucket)
         .drop("band", "width")
     )
 
 
-def _candidates(filed: DataFrame, matches: int, min_similarity: float) -> DataFrame:
-    """For the first posting of each skill list, the ``seeker``, the matches on its short lists."""
-    shortlists = (
-        _shortlist(filed, ["bucket"], ["rank"], matches)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("job_id", "company", "codes")).alias("others"))
+def _tiles(filed: DataFrame) -> DataFrame:
+    """Rows of ``seekers`` and ``others``, in which each seeker meets all of its bucket once."""
+    sizes = Lookup(filed.groupBy("bucket").count().where(F.col("count") > 1), "bucket", "count")
+    blocks = materialize(
+        sizes.join(filed)
+        .withColumn("blocks", F.ceil(F.col("count") / TILE_SIDE))
+        .groupBy("bucket", "blocks", F.pmod(F.xxhash64("job_id"), F.col("blocks")).alias("block"))
+        .agg(F.collect_list(F.struct("job_id", "company", "codes", "place")).alias("others"))
     )
-    holders = filed.groupBy("bucket").count().where(F.col("count") > 1)
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    seekers = F.filter("others", lambda member: member["place"] == 1).alias("seekers")
+    rows = blocks.select("bucket", F.col("block").alias("row"), each_block.alias("block"), seekers)
+    columns = blocks.select("bucket", each_block.alias("row"), "block", "others")
+    # The stored size of the blocks says little about their copies, so they are never broadcast.
+    return rows.join(columns.hint("merge"), ["bucket", "row", "block"])
+
+
+def _candidates(filed: DataFrame, min_similarity: float) -> DataFrame:
+    """For the first posting of each skill list, the ``seeker``, all matches in its buckets."""
     shared = F.size(F.array_intersect("codes", "other.codes"))
     return (
-        Lookup(shortlists.join(holders, "bucket"), "bucket", "count")
-        .join(filed.where(F.col("place") == 1))
+        _tiles(filed)
+        .select(F.inline("seekers"), "others")
         .withColumn("other", F.explode("others"))
         .withColumn("similarity", shared / (F.size("codes") + F.size("other.codes") - shared))
         .where(F.col("similarity") >= min_similarity)
@@ -71,7 +84,7 @@ def similar_postings(
 
     ``similarity`` is the number of skills in both postings over the number in either. Postings
     with fewer than ``min_skills`` skills take no part. Equal skill lists are searched for once.
-    Every similarity is exact, but a few of the best matches are missed.
+    Every similarity is exact, and a match is missed only if the two lists share no band.
     """
     codes = F.transform("skills", lambda skill: F.xxhash64(skill)).alias("codes")
     postings = materialize(tagged.select("job_id", F.xxhash64("company").alias("company"), codes))
@@ -79,7 +92,7 @@ def similar_postings(
     delegates = use_all_cores(materialize(_shortlist(postings, ["codes"], [], matches)), "job_id")
     filed = materialize(_file_under_bands(delegates))
     best = (
-        _shortlist(_candidates(filed, matches, min_similarity), ["seeker"], ["rank"], matches)
+        _shortlist(_candidates(filed, min_similarity), ["seeker"], ["rank"], matches)
         .groupBy("seeker")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "job_id", "company"))).alias("others"))
     )
