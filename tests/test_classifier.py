@@ -130,3 +130,19 @@ def test_the_workflow_resumes_and_keeps_hand_edits(spark, small_dir, tmp_path, m
     with pytest.raises(InputError, match="edited by hand"):
         run()
     assert files("labels") == sheets
+
+
+def test_the_folds_are_fitted_one_at_a_time(spark, monkeypatch):
+    fit, events = RoleClassifier.fit, []
+
+    def watched(*args):
+        events.append("begin")
+        model = fit(*args)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(RoleClassifier, "fit", watched)
+    rows = [("aa bb", "x", 1), ("cc dd", "y", 1)] * 6
+    scored = cross_validate(examples(spark, rows), STOP_WORDS)
+    assert events == ["begin", "end"] * 3
+    assert scored.where(f"pred_label = {LABEL}").count() == len(rows)
