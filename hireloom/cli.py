@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.errors import IncompleteOutputError, InputError
-from hireloom.ml.classifier import MAX_TRAINING_ROWS
 from hireloom.operators import dashboard, labeling, predictions
 from hireloom.operators.labeling import PostingColumns
 from hireloom.operators.skills import taxonomy_table
@@ -264,7 +263,7 @@ _OPTIONS = {
     "--model": {"help": "the stored model (default: the warehouse's)"},
     "--model-out": {"help": "where to store the model instead of in the warehouse"},
     "--errors-out": {"help": "where to write the misclassified rows instead of in the warehouse"},
-    "--max-rows": {"type": int, "default": MAX_TRAINING_ROWS, "help": "most rows to fit on"},
+    "--max-rows": {"type": int, "help": "most rows to fit on (default: all)"},
     "--stop-words": {"help": "a text file of words to ignore (default: Spark's English list)"},
     "--size": {"type": int, "default": labeling.SAMPLE_SIZE},
     "--test-share": {"type": float, "default": TEST_SHARE},

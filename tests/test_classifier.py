@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from hireloom.errors import IncompleteOutputError, InputError
+from hireloom.ml import features, regression
 from hireloom.ml.classifier import RoleClassifier, cross_validate
 from hireloom.plans import classification
 from hireloom.plans.warehouse import stage_postings
@@ -146,3 +147,22 @@ def test_the_folds_are_fitted_one_at_a_time(spark, monkeypatch):
     scored = cross_validate(examples(spark, rows), STOP_WORDS)
     assert events == ["begin", "end"] * 3
     assert scored.where(f"pred_label = {LABEL}").count() == len(rows)
+
+
+def test_the_passes_of_a_fit_shuffle_nothing(spark, monkeypatch):
+    monkeypatch.setattr(features, "_MIN_PARTITION_ROWS", 10)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "passes")
+    try:
+        RoleClassifier.fit(examples(spark, CASES["four classes"]), STOP_WORDS, max_iterations=5)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    passes = sorted(tracker.getJobIdsForGroup("passes"))[-5:]
+    assert [len(tracker.getJobInfo(job).stageIds) for job in passes] == [1] * 5
+
+
+def test_a_fit_over_many_tasks_and_blocks_reaches_the_same_optimum(spark, monkeypatch):
+    monkeypatch.setattr(features, "_MIN_PARTITION_ROWS", 10)
+    monkeypatch.setattr(regression, "_BLOCK_ROWS", 7)
+    monkeypatch.setattr(regression, "MAX_REPORTS", 1)
+    test_the_fit_reaches_the_exact_optimum(spark, CASES["four classes"])
