@@ -1,10 +1,11 @@
 """Clustering the postings that no title rule catches, to discover missing role families.
 
-This is k-means on tables. A vector is one row per ``job_id`` and ``term`` with its ``weight``, and
-the centres are one row per term, so the vocabulary may be of any size.
+This is k-means on tables. The vectors stay in their blocks, and the centres are one row per term,
+so the vocabulary may be of any size. A pass moves only sums per block and term, and the clusters.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,23 +14,31 @@ from pyspark.sql import functions as F
 from hireloom.functions.keys import seeded_draw
 from hireloom.functions.roles import OTHER
 from hireloom.operators.labeling import SEED
-from hireloom.operators.terms import tfidf_features
+from hireloom.operators.terms import tfidf_vectors, with_terms
 from hireloom.sources.tables import local_table
+from hireloom.support.blocks import Block, TermVectors, sum_by_term
 from hireloom.support.scratch import materialize, stores_only_result
-from hireloom.support.skew import Lookup
+from hireloom.support.sparse import send_with_tasks
+
+send_with_tasks(__name__)
 
 # The search ends when at most this share of the postings is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.03
 
 _STARTERS_PER_GROUP = 16
 
+_NO_CLUSTER = -1
+_ASSIGNED = "nearest array<bigint>, sums array<array<double>>"
+_MEASURED = f"cluster array<bigint>, distance array<double>, {_ASSIGNED}"
+
 
-def starting_groups(weights: DataFrame, groups: int, seed: int) -> DataFrame:
-    """A ``cluster`` for a few postings with different unit vectors, for a fit to start from.
+def starting_groups(weights: DataFrame, groups: int, seed: int) -> dict[str, int]:
+    """A group for the ids of a few postings with different unit vectors, for a fit to start from.
 
     Centres are picked among them one by one, each time the one that brings the rest nearest.
     """
-    entry = seeded_draw("start", seed, "term", F.round("weight", 9))
+    # Nine places, without the slow detour through decimals that round takes.
+    entry = seeded_draw("start", seed, "term", F.rint(F.col("weight") * 1e9) / 1e9)
     starters = (
         weights.groupBy("job_id")
         .agg(F.bit_xor(entry).alias("draw"))
@@ -40,7 +49,7 @@ def starting_groups(weights: DataFrame, groups: int, seed: int) -> DataFrame:
     )
     spark, ids = weights.sparkSession, [job_id for _, job_id in starters]
     numbers = F.broadcast(local_table(spark, enumerate(ids), "number int, job_id string"))
-    vectors = weights.join(numbers, "job_id").select("term", "number", "weight")
+    vectors = materialize(weights.join(numbers, "job_id").select("term", "number", "weight"))
     cosines = np.zeros((len(ids), len(ids)))
     for row, column, cosine in (
         vectors.join(vectors.toDF("term", "other", "other_weight"), "term")
@@ -54,55 +63,53 @@ def starting_groups(weights: DataFrame, groups: int, seed: int) -> DataFrame:
         centre = cosines[np.maximum(cosines, nearest).sum(axis=1).argmax()]
         cluster[centre > nearest] = number
         nearest = np.maximum(centre, nearest)
-    return local_table(spark, zip(ids, cluster.tolist(), strict=True), "job_id string, cluster int")
+    return dict(zip(ids, cluster.tolist(), strict=True))
+
+
+def _start(block: Block, starters: Mapping[str, int], clusters: int) -> dict[str, np.ndarray]:
+    nearest = np.array([starters.get(job_id, _NO_CLUSTER) for job_id in block.ids.to_pylist()])
+    members = nearest == np.arange(clusters)[:, None]
+    return {"nearest": nearest, "sums": block.weights().column_sums(members)}
 
 
-def _measure(weights: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+def _measure(block: Block, sizes: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
     """Each posting's ``distance`` to the mean of its ``cluster``, and the ``nearest`` cluster.
 
-    The squared distance of a unit vector x to a mean is 1 - 2 x.mean + mean.mean.
+    The squared distance of a unit vector x to a mean is 1 - 2 x.mean + mean.mean. The ``sums`` are
+    those of the vectors that are nearest to each cluster.
     """
-    numbers, weight = sorted(sizes), F.col("weight")
-    places = range(len(numbers))
-    entries = weights.join(members, "job_id", "left")
-    means = (F.sum(F.when(F.col("cluster") == n, weight).otherwise(0)) / sizes[n] for n in numbers)
-    centres = Lookup(
-        entries.groupBy("term").agg(F.array(*means).alias("mean"), F.count("*").alias("count")),
-        "term",
-        "count",
-    )
-    lengths = centres.table.agg(*(F.sum(F.col("mean")[i] ** 2) for i in places)).first()
-    squares = F.array(*(1 - 2 * F.sum(weight * F.col("mean")[i]) + lengths[i] for i in places))
+    weights, cluster = block.weights(), block["nearest"]
+    means = block["sums"] / np.maximum(sizes, 1)[:, None]
+    squares = 1 - 2 * weights.row_sums(means) + lengths[:, None]
+    squares[sizes == 0] = np.inf
     # Rounding keeps the order of summation from parting equal vectors.
-    offers = (F.struct(F.round(F.col("squares")[i], 9), F.lit(numbers[i])) for i in places)
-    own = F.get("squares", F.array_position(F.lit(numbers), F.col("cluster")) - 1)
-    return (
-        centres.join(entries)
-        .groupBy("job_id", "cluster")
-        .agg(squares.alias("squares"))
-        .select(
-            "job_id",
-            "cluster",
-            F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance"),
-            F.array_min(F.array(*offers))["col2"].alias("nearest"),
-        )
-    )
-
-
-def _k_means(weights: DataFrame, clusters: int, seed: int) -> DataFrame:
-    members = starting_groups(weights, clusters, seed)
-    sizes = dict(members.groupBy("cluster").count().collect())
-    if not sizes:
-        return members.withColumn("distance", F.lit(0.0))
+    nearest = squares.round(9).argmin(axis=0)
+    return {
+        "cluster": cluster,
+        "distance": np.sqrt(np.maximum(squares[cluster, np.arange(len(cluster))], 0)),
+        "nearest": nearest,
+        "sums": weights.column_sums(nearest == np.arange(len(sizes))[:, None]),
+    }
+
+
+def _k_means(vectors: TermVectors, clusters: int, seed: int) -> DataFrame:
+    starters = starting_groups(vectors.entries(), clusters, seed)
+    if not starters:
+        return vectors.postings.limit(0).selectExpr("job_id", "0 AS cluster", "0d AS distance")
+    sizes = np.bincount(list(starters.values()), minlength=clusters)
+    result = vectors.run_pass(partial(_start, starters=starters, clusters=clusters), _ASSIGNED)
     while True:
-        measured = materialize(_measure(weights, members, sizes))
-        moves = ~F.col("cluster").eqNullSafe(F.col("nearest"))
-        counts = measured.groupBy("nearest").agg(F.count("*"), F.count_if(moves)).collect()
-        sizes = {cluster: size for cluster, size, _ in counts}
-        if sum(moving for _, _, moving in counts) <= UNSETTLED_SHARE * sum(sizes.values()):
-            if measured.where("cluster IS NULL").isEmpty():
-                return measured.drop("nearest")
-        members = measured.select("job_id", F.col("nearest").alias("cluster"))
+        centres = sum_by_term(result, clusters)
+        means = (F.col("sums")[n] / max(size, 1) for n, size in enumerate(sizes.tolist()))
+        lengths = np.array(centres.agg(*(F.sum(mean**2) for mean in means)).first())
+        inputs = (result.select("block", "nearest"), vectors.hand_out(result, centres))
+        measure = partial(_measure, sizes=sizes, lengths=lengths)
+        result = vectors.run_pass(measure, _MEASURED, *inputs)
+        measured = result.select(F.inline(F.arrays_zip("ids", "cluster", "distance", "nearest")))
+        old, new, counts = np.array(measured.groupBy("cluster", "nearest").count().collect()).T
+        sizes = np.bincount(new, counts, clusters)
+        if counts[old != new].sum() <= UNSETTLED_SHARE * counts.sum() and _NO_CLUSTER not in old:
+            return measured.selectExpr("ids AS job_id", "int(cluster) AS cluster", "distance")
 
 
 @stores_only_result
@@ -114,6 +121,9 @@ def cluster_unmatched_postings(
     Vectors are weighted by the vocabulary of all postings. A posting without any vocabulary term
     has a null cluster and distance.
     """
-    unmatched = postings.where(F.col("role_family") == OTHER).select("job_id", "title")
-    weights = tfidf_features(postings, stop_words).join(unmatched, "job_id", "left_semi")
-    return unmatched.join(_k_means(materialize(weights), clusters, seed), "job_id", "left")
+    unmatched = postings.where(F.col("role_family") == OTHER)
+    # They are thinly spread over the table, and are gathered so that they fill their blocks.
+    gathered = with_terms(unmatched.repartition("job_id"), stop_words)
+    with tfidf_vectors(gathered, corpus=with_terms(postings, stop_words)).cached() as vectors:
+        members = _k_means(vectors, clusters, seed)
+    return unmatched.select("job_id", "title").join(members, "job_id", "left")

@@ -14,6 +14,7 @@ from hireloom.ml.clustering import starting_groups
 from hireloom.operators.labeling import SEED
 from hireloom.operators.ranking import top_rows
 from hireloom.operators.terms import each_term, select_vocabulary
+from hireloom.sources.tables import local_table
 from hireloom.support.scratch import materialize, stores_only_result
 from hireloom.support.skew import Lookup
 
@@ -66,7 +67,9 @@ def description_topics(
         postings.select("job_id", words("description_full", stop_words).alias("terms"))
     )
     counts, each_topic = materialize(_word_counts(texts)), range(topics)
-    shared = counts.join(F.broadcast(starting_groups(counts, topics, seed)), "job_id", "left")
+    starters = starting_groups(counts, topics, seed).items()
+    groups = local_table(postings.sparkSession, starters, "job_id string, cluster int")
+    shared = counts.join(F.broadcast(groups), "job_id", "left")
     parts = [F.when(F.col("cluster") == n, F.col("count")).otherwise(0.0) for n in each_topic]
     with_mixes = counts.withColumn("mix", F.array_repeat(F.lit(1.0), topics))
     for _ in range(max(passes, 1)):

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.dataset
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from hireloom.queries.catalog import all_queries
 from hireloom.queries.sql import statement
@@ -89,3 +90,15 @@ def stop_on_call(patch, owner, method, call):
         return original(*args, **kwargs)
 
     patch.setattr(owner, method, failing)
+
+
+def count_stored_rows(patch):
+    """A list that is given the number of rows of every Parquet table written from now on."""
+    original, counts = DataFrameWriter.parquet, []
+
+    def counting(writer, path, *args, **kwargs):
+        original(writer, path, *args, **kwargs)
+        counts.append(pyarrow.dataset.dataset(path.removeprefix("file:")).count_rows())
+
+    patch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
