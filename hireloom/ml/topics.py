@@ -1,22 +1,28 @@
 """Recurring themes in the full descriptions, by probabilistic latent semantic analysis.
 
 Each pass of expectation-maximisation shares every word of every description among the topics, and
-sums the shares per word and per posting (Hofmann, 1999). Both sums stay tables.
+sums the shares per word and per posting (Hofmann, 1999). Both sums stay tables. The word counts
+stay in their blocks, so a pass moves only those sums.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import words
 from hireloom.ml.clustering import starting_groups
 from hireloom.operators.labeling import SEED
 from hireloom.operators.ranking import top_rows
-from hireloom.operators.terms import each_term, select_vocabulary
-from hireloom.sources.tables import local_table
-from hireloom.support.scratch import materialize, stores_only_result
-from hireloom.support.skew import Lookup
+from hireloom.operators.terms import tfidf_vectors
+from hireloom.support.blocks import Block, sum_by_term
+from hireloom.support.scratch import stores_only_result
+from hireloom.support.sparse import send_with_tasks
+
+send_with_tasks(__name__)
 
 # A word in more than this share of the descriptions is boilerplate.
 BOILERPLATE_SHARE = 0.3
@@ -24,26 +30,31 @@ BOILERPLATE_SHARE = 0.3
 # As if every word had been seen this often in every topic, so that none is ever ruled out.
 _SMOOTHING = 0.01
 
+_SHARED = "mix array<array<double>>, sums array<array<double>>"
+
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """Per posting and usable ``term``, its ``count`` and its ``weight`` in a unit TF-IDF vector."""
-    counts = materialize(each_term(texts, "job_id").groupBy("job_id", "term").count())
-    frequencies = counts.groupBy("term").agg(F.count("*").alias("postings"))
-    usable = select_vocabulary(frequencies, texts.count(), max_share=BOILERPLATE_SHARE)
-    weight = F.col("count") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("job_id")))
-    weighted = Lookup(usable, "term", "postings").join(counts)
-    return weighted.select("job_id", "term", "count", (weight / length).alias("weight"))
+def _start(block: Block, starters: Mapping[str, int], topics: int) -> dict[str, np.ndarray]:
+    """An even ``mix`` for every posting, and the ``sums`` of the words of each topic's starters."""
+    groups = np.array([starters.get(job_id, -1) for job_id in block.ids.to_pylist()])
+    members = groups == np.arange(topics)[:, None]
+    return {"mix": np.ones(members.shape), "sums": block.counts.column_sums(members)}
 
 
-def _summed(shared: DataFrame, key: str, parts: list[Column], name: str) -> DataFrame:
-    sums = F.array(*map(F.sum, parts)).alias(name)
-    return shared.groupBy(key).agg(sums, F.count("*").alias("entries"))
+def _share_out(block: Block, totals: np.ndarray) -> dict[str, np.ndarray]:
+    """The topics' shares of all occurrences, as a ``mix`` per posting and ``sums`` per word."""
+    counts, mixes = block.counts, block["mix"]
+    chances = (block["sums"] + _SMOOTHING) / totals[:, None]
+    odds = sum(
+        mix.repeat(counts.sizes) * chance.take(counts.columns)
+        for mix, chance in zip(mixes, chances, strict=True)
+    )
+    scaled = replace(counts, values=counts.values / odds)
+    return {"mix": mixes * scaled.row_sums(chances), "sums": chances * scaled.column_sums(mixes)}
 
 
 def _topic_names(by_word: DataFrame, words_shown: int) -> DataFrame:
     """The ``topic_words`` of each topic: those with most occurrences, of at least a whole one."""
-    uses = by_word.select("term", F.posexplode("uses").alias("topic", "uses")).where("uses >= 1")
+    uses = by_word.select("term", F.posexplode("sums").alias("topic", "uses")).where("uses >= 1")
     best = top_rows(uses, [F.round("uses", 6).desc(), "term"], words_shown, ["topic"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
@@ -63,30 +74,24 @@ def description_topics(
     Every posting enters every pass, with all words that are in at least two descriptions and are
     not boilerplate. A posting's shares add up to 1; one without such a word gets one row of nulls.
     """
-    texts = materialize(
-        postings.select("job_id", words("description_full", stop_words).alias("terms"))
-    )
-    counts, each_topic = materialize(_word_counts(texts)), range(topics)
-    starters = starting_groups(counts, topics, seed).items()
-    groups = local_table(postings.sparkSession, starters, "job_id string, cluster int")
-    shared = counts.join(F.broadcast(groups), "job_id", "left")
-    parts = [F.when(F.col("cluster") == n, F.col("count")).otherwise(0.0) for n in each_topic]
-    with_mixes = counts.withColumn("mix", F.array_repeat(F.lit(1.0), topics))
-    for _ in range(max(passes, 1)):
-        by_word = Lookup(_summed(shared, "term", parts, "uses"), "term", "entries")
-        smoothed = [F.col("uses")[n] + _SMOOTHING for n in each_topic]
-        totals = by_word.table.agg(*map(F.sum, smoothed)).first()
-        odds = [F.col("mix")[n] * smoothed[n] / totals[n] for n in each_topic]
-        shared = by_word.join(with_mixes).withColumn("scale", F.col("count") / sum(odds))
-        parts = [odd * F.col("scale") for odd in odds]
-        mixes = materialize(_summed(shared, "job_id", parts, "mix").drop("entries"))
-        with_mixes = counts.join(mixes, "job_id")
-
-    names = dict(_topic_names(by_word.table, words_shown).collect())
+    texts = postings.select("job_id", words("description_full", stop_words).alias("terms"))
+    each_topic = range(topics)
+    smoothed = [F.col("sums")[n] + _SMOOTHING for n in each_topic]
+    with tfidf_vectors(texts, max_share=BOILERPLATE_SHARE).cached() as vectors:
+        starters = starting_groups(vectors.entries(), topics, seed)
+        shared = vectors.run_pass(partial(_start, starters=starters, topics=topics), _SHARED)
+        for _ in range(max(passes, 1)):
+            by_word = sum_by_term(shared, topics)
+            totals = np.array(by_word.agg(*map(F.sum, smoothed)).first(), float)
+            inputs = (shared.select("block", "mix"), vectors.hand_out(shared, by_word))
+            shared = vectors.run_pass(partial(_share_out, totals=totals), _SHARED, *inputs)
+
+    mixes = shared.select(F.inline(F.arrays_zip("ids", "mix")).alias("job_id", "mix"))
+    names = dict(_topic_names(by_word, words_shown).collect())
     name = F.get(F.lit([names.get(n, "") for n in each_topic]), F.col("topic"))
     length = sum(F.col("mix")[n] for n in each_topic)
     return (
-        texts.join(mixes, "job_id", "left")
+        vectors.postings.join(mixes, "job_id", "left")
         .select("job_id", "mix", F.posexplode_outer("mix").alias("topic", "uses"))
         .select(
             "job_id", "topic", name.alias("topic_words"), (F.col("uses") / length).alias("share")
