@@ -157,8 +157,14 @@ def test_the_passes_of_a_fit_shuffle_nothing(spark, monkeypatch):
         RoleClassifier.fit(examples(spark, CASES["four classes"]), STOP_WORDS, max_iterations=5)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    passes = sorted(tracker.getJobIdsForGroup("passes"))[-5:]
-    assert [len(tracker.getJobInfo(job).stageIds) for job in passes] == [1] * 5
+
+    def stages_run(job):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        return sum(stage is not None and stage.numCompletedTasks > 0 for stage in stages)
+
+    # The tracker may not yet have heard of the last job's tasks.
+    passes = sorted(tracker.getJobIdsForGroup("passes"))[-6:-1]
+    assert list(map(stages_run, passes)) == [1] * 5
 
 
 def test_a_fit_over_many_tasks_and_blocks_reaches_the_same_optimum(spark, monkeypatch):
