@@ -54,7 +54,8 @@ def test_replacing_leaves_no_old_rows_or_buckets(spark, tmp_path, postings):
         assert replace_in_buckets(rows, path, "job_id") == rows.count()
         assert tuples(scan_table(spark, path)) == tuples(rows)
     replace_table(postings, path)
-    assert tuples(scan_table(spark, path).groupBy("job_id").count().where("count > 1")) == [("3", 3)]
+    repeated = scan_table(spark, path).groupBy("job_id").count().where("count > 1")
+    assert tuples(repeated) == [("3", 3)]
 
 
 def test_buckets_never_replace_other_files(tmp_path, postings):
